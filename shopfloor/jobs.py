@@ -10,11 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import integrity, reports
-from shopfloor.session import run_folder
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from shopfloor.operators import adjustments, deletes, integrity, reports, sales, shifts, stock_guard
+from shopfloor.plans import changes, snapshots
+from shopfloor.session import join_path, run_folder
+from shopfloor.sources import ingest, layouts
 from shopfloor.sources.tables import Tables
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
@@ -213,3 +223,135 @@ def validate_retail_tables(spark: SparkSession, tables_dir: str, out: str | None
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Admitted and quarantined rows per table, with counts."""
     return integrity.quarantine_invalid_rows(_t(spark, tables_dir), out or run_folder(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------- stock and sales
+
+
+def guard_sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every invoice line against the store stock left at its turn."""
+    return stock_guard.guard_sale_lines(_t(spark, tables_dir))
+
+
+def deduct_sold_stock(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store inventory after the accepted sale lines; written, then read back."""
+    out = out or run_folder(spark, "store_contains_after_sales")
+    stock_guard.deduct_sold_stock(_t(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.schema("store_id long, product_id long, quantity long").parquet(out)
+
+
+def assign_invoice_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice id of every sale request, consecutive after the last issued."""
+    return sales.assign_invoice_ids(_t(spark, tables_dir))
+
+
+def process_sale_requests(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Turn each sale basket into an invoice, all or nothing."""
+    return sales.process_sale_requests(_t(spark, tables_dir), out or run_folder(spark, "sales"), now=_now())
+
+
+def close_shifts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Shifts closed at the time of their pair's latest accepted sale."""
+    return sales.close_shifts(_t(spark, tables_dir), out or run_folder(spark, "closed_shifts"))
+
+
+def resolve_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolve each adjustment's product name to exactly one id."""
+    return adjustments.resolve_product_names(_t(spark, tables_dir))
+
+
+def apply_stock_adjustments(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Subtract named products from a store and a warehouse together."""
+    return adjustments.apply_stock_adjustments(_t(spark, tables_dir), out or run_folder(spark, "adjustments"))
+
+
+# ---------------------------------------------------------------- shifts
+
+
+def audit_shift_changes(spark: SparkSession, tables_dir: str, out: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Log every inserted shift, numbered consecutively."""
+    log = out or run_folder(spark, "operation_log")
+    return shifts.audit_shift_changes(_t(spark, tables_dir)["operates"], log, now or _now())
+
+
+def dedupe_shifts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge re-sent and corrected shift rows; written, then read back."""
+    out = out or run_folder(spark, "operates_merged")
+    shifts.dedupe_shifts(_t(spark, tables_dir)["operates"]).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- deletes
+
+
+def _all_ids(t: Tables, target: str) -> DataFrame:
+    return t[target].select("id").filter(F.col("id").isNotNull())
+
+
+def delete_cascade(spark: SparkSession, tables_dir: str, target: str = "store", ids: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Delete ids with cascades, refusing ids that would break an invoice.
+    By default every store is requested: the stores that can go are purged."""
+    t = _t(spark, tables_dir)
+    return deletes.delete_cascade(t, target, _all_ids(t, target) if ids is None else ids, out or run_folder(spark, "delete"))
+
+
+def delete_blocked(spark: SparkSession, tables_dir: str, target: str = "store", ids: DataFrame | None = None) -> DataFrame:
+    """Requested delete ids refused because an invoice would break.
+    By default every store is requested."""
+    t = _t(spark, tables_dir)
+    return deletes.delete_blocked(t, target, _all_ids(t, target) if ids is None else ids)
+
+
+# ---------------------------------------------------------------- snapshots and layouts
+
+
+def inventory_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the join of stores, inventory and products once."""
+    return snapshots.inventory_snapshot(_t(spark, tables_dir), root or run_folder(spark, "inventory_snapshot"))
+
+
+def refresh_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Recompute the stored snapshot in full and publish it as a whole."""
+    t = _t(spark, tables_dir)
+    root = root or run_folder(spark, "inventory_snapshot")
+    return snapshots.refresh_snapshot(t, root)
+
+
+def well_stocked_inventory(spark: SparkSession, tables_dir: str, above: int = 50, root: str | None = None) -> DataFrame:
+    """Stored snapshot rows above a quantity (builds the snapshot when the
+    folder holds none yet)."""
+    t = _t(spark, tables_dir)
+    store = snapshots.SnapshotStore(spark, root or run_folder(spark, "inventory_snapshot"))
+    if root is None:
+        store.publish(snapshots.inventory_rows(t))
+    return snapshots.well_stocked_inventory(store.read(), above)
+
+
+def capture_inventory_changes(spark: SparkSession, tables_dir: str, log: str | None = None) -> DataFrame:
+    """Inventory changes caused by the sale lines, appended to a change log."""
+    return changes.capture_inventory_changes(_t(spark, tables_dir), log or run_folder(spark, "inventory_changes"))
+
+
+def incremental_snapshot_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Snapshot, then bring it up to date from recorded changes only."""
+    t = _t(spark, tables_dir)
+    base = root or run_folder(spark, "incremental_snapshot")
+    snapshots.inventory_snapshot(t, join_path(base, "snapshot"))
+    log = join_path(base, "changes")
+    changes.capture_inventory_changes(t, log)
+    return changes.incremental_snapshot_refresh(t, join_path(base, "snapshot"), log)
+
+
+def layout_by_name(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The catalog rewritten range-ordered by name."""
+    return layouts.layout_by_name(_t(spark, tables_dir), out or run_folder(spark, "product_by_name"))
+
+
+def layout_by_product_store(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Store inventory saved bucketed by product, sorted by product and store."""
+    return layouts.layout_by_product_store(_t(spark, tables_dir), location or run_folder(spark, "store_contains_by_product"))
+
+
+def ingest_retail_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Typed copies of the twelve raw tables with '' turned into NULL."""
+    return ingest.ingest_retail_tables(_t(spark, tables_dir), out or run_folder(spark, "typed_tables"))
