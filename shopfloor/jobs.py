@@ -355,3 +355,52 @@ def layout_by_product_store(spark: SparkSession, tables_dir: str, location: str
 def ingest_retail_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Typed copies of the twelve raw tables with '' turned into NULL."""
     return ingest.ingest_retail_tables(_t(spark, tables_dir), out or run_folder(spark, "typed_tables"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_out(spark: SparkSession, name: str, out: str | None) -> str:
+    return out or run_folder(spark, name)
+
+
+def stream_sale_lines(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None) -> DataFrame:
+    """Sale lines judged as they arrive, balances kept as streaming state."""
+    from shopfloor.streaming.sale_lines import stream_sale_lines as run
+
+    return run(spark, _t(spark, tables_dir), source or tables_dir, _stream_out(spark, "stream_sale_lines", out))
+
+
+def stream_sale_requests(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None) -> DataFrame:
+    """Sale baskets processed as they arrive."""
+    from shopfloor.streaming.sale_requests import stream_sale_requests as run
+
+    return run(spark, _t(spark, tables_dir), source or tables_dir, _stream_out(spark, "stream_sale_requests", out))
+
+
+def stream_stock_adjustments(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None) -> DataFrame:
+    """Stock adjustments applied as they arrive."""
+    from shopfloor.streaming.adjustments import stream_stock_adjustments as run
+
+    return run(spark, _t(spark, tables_dir), source or tables_dir, _stream_out(spark, "stream_stock_adjustments", out))
+
+
+def stream_shift_audit(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None) -> DataFrame:
+    """Shift audit rows logged as operates rows arrive."""
+    from shopfloor.streaming.shift_audit import stream_shift_audit as run
+
+    return run(spark, source or tables_dir, _stream_out(spark, "stream_shift_audit", out))
+
+
+def stream_store_revenue(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None) -> DataFrame:
+    """Store revenue and class kept current as lines arrive."""
+    from shopfloor.streaming.revenue import stream_store_revenue as run
+
+    return run(spark, _t(spark, tables_dir), source or tables_dir, _stream_out(spark, "stream_store_revenue", out))
+
+
+def stream_quarantine_invoices(spark: SparkSession, tables_dir: str, source: str | None = None, out: str | None = None) -> DataFrame:
+    """Invoices validated as they arrive and routed by outcome."""
+    from shopfloor.streaming.quarantine import stream_quarantine_invoices as run
+
+    return run(spark, _t(spark, tables_dir), source or tables_dir, _stream_out(spark, "stream_quarantine_invoices", out))
