@@ -176,16 +176,20 @@ def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = N
     return decisions, lines
 
 
-def close_shift_rows(operates: DataFrame, accepted: DataFrame) -> DataFrame:
+def close_shift_rows(operates: DataFrame, accepted: DataFrame, already_distinct: bool = False) -> DataFrame:
     """Every distinct shift row with its finish time after the sales.
 
     ``accepted`` has seq, employee_id, cash_register_id, ts.  The finish time
-    of all shifts of a pair becomes the ts of the pair's highest-seq sale."""
+    of all shifts of a pair becomes the ts of the pair's highest-seq sale.
+    ``already_distinct`` says ``operates`` is a table these jobs wrote (one
+    row per original shift row, where closing may have made two rows equal)
+    and must not be de-duplicated again."""
     closing = accepted.groupBy(F.col("employee_id").alias("person_id"), "cash_register_id").agg(
         F.max_by("ts", "seq").alias("_ts")
     )
+    shifts = operates if already_distinct else operates.distinct()
     return (
-        operates.distinct()
+        shifts
         .join(closing, ["person_id", "cash_register_id"], "left")
         .select(
             "person_id", "cash_register_id", "start_time",
@@ -195,10 +199,11 @@ def close_shift_rows(operates: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def shift_update_log(operates: DataFrame, accepted: DataFrame, first_log_id: int, now: dt.datetime) -> DataFrame:
+def shift_update_log(operates: DataFrame, accepted: DataFrame, first_log_id: int, now: dt.datetime,
+                     already_distinct: bool = False) -> DataFrame:
     """One log row per accepted sale per shift of its pair, numbered after
     ``first_log_id`` in (seq, start_time, person, register, finish) order."""
-    shifts = operates.distinct()
+    shifts = operates if already_distinct else operates.distinct()
     hits = accepted.select("seq", F.col("employee_id").alias("person_id"), "cash_register_id").join(
         shifts, ["person_id", "cash_register_id"]
     )
@@ -219,11 +224,16 @@ def process_sale_requests(
     first_invoice_id: int | None = None,
     first_log_id: int = 0,
     opening: DataFrame | None = None,
+    operates_distinct: bool = False,
 ) -> DataFrame:
     """Process sale baskets and write the five changed tables under ``out``:
     ``invoice`` and ``invoice_contains`` (new rows), ``store_contains``
     (after the sales), ``operates`` (with closed shifts) and
-    ``operation_log`` (new rows).  Returns one outcome row per seq."""
+    ``operation_log`` (new rows).  Returns one outcome row per seq.
+
+    ``opening`` and ``operates_distinct`` let a caller continue from tables
+    an earlier run wrote: the balances it left, and its shift table, whose
+    rows stand for distinct original shifts even where they now look alike."""
     spark = t.spark
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     resolved = resolve_requests(t, t["sale_request"] if requests is None else requests, first_invoice_id)
@@ -264,10 +274,10 @@ def process_sale_requests(
         "store_id", "product_id",
         (F.col("opening") - F.coalesce(F.col("_used"), F.lit(0))).cast("long").alias("quantity"),
     )
-    shifts = close_shift_rows(t["operates"], accepted).select(
+    shifts = close_shift_rows(t["operates"], accepted, operates_distinct).select(
         "person_id", "cash_register_id", "start_time", "finish_time"
     )
-    log = shift_update_log(t["operates"], accepted, first_log_id, now)
+    log = shift_update_log(t["operates"], accepted, first_log_id, now, operates_distinct)
 
     outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
     new_invoices.write.mode("overwrite").parquet(f"{out}/invoice")
