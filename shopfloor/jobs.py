@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shopfloor.operators import adjustments, deletes, integrity, reports, sales, shifts, stock_guard
+from shopfloor.operators import adjustments, deletes, integrity, reports, sales, sessions, shifts, stock_guard
 from shopfloor.plans import changes, snapshots
 from shopfloor.session import join_path, run_folder
 from shopfloor.sources import ingest, layouts
@@ -265,6 +265,13 @@ def apply_stock_adjustments(spark: SparkSession, tables_dir: str, out: str | Non
     return adjustments.apply_stock_adjustments(_t(spark, tables_dir), out or run_folder(spark, "adjustments"))
 
 
+def concurrent_sale_sessions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Sale baskets and stock adjustments applied together in one commit
+    order (seq, then the till session before the back office on a tie), so
+    neither session's changes to a store balance are lost."""
+    return sessions.run_sessions(_t(spark, tables_dir), out or run_folder(spark, "sessions"))
+
+
 # ---------------------------------------------------------------- shifts
 
 

@@ -150,3 +150,62 @@ def sales_from_folder(tables_dir: str):
         rows(read(tables_dir, "store_contains"), ["store_id", "product_id", "quantity"]),
         int(invoice["id"].max()) if len(invoice) else 0,
     )
+
+
+def sessions_from_folder(tables_dir: str):
+    """Baskets and adjustments applied one at a time in (seq, session)
+    order, tills before the back office on a tie.  Returns the outcomes
+    (session, seq, status) and the final store balances."""
+    req = read(tables_dir, "sale_request")
+    sales = {}
+    for s, r, e, b, ts in req[["seq", "cash_register_id", "employee_id", "product_ids", "ts"]].itertuples(index=False, name=None):
+        sales.setdefault(int(s), (_none(r), (None if b is None else [None if pd.isna(x) else int(x) for x in b]), _none(ts)))
+    products = read(tables_dir, "product")
+    prices = dict(rows(products, ["id", "price"]))
+    names: dict = {}
+    for pid, name in set(rows(products, ["id", "name"])):
+        if name is not None:
+            names.setdefault(name, set()).add(pid)
+    stores = {s for (s,) in rows(read(tables_dir, "store"), ["id"])}
+    regs = register_store(rows(read(tables_dir, "cash_register"), ["id", "store_id"]), stores)
+    on_hand = opening_stock(rows(read(tables_dir, "store_contains"), ["store_id", "product_id", "quantity"]))
+    adjs = rows(read(tables_dir, "stock_adjustment"), ["seq", "product_name", "store_id", "stock_id", "quantity"])
+    events = [(seq, 0, "sale") for seq in sales] + [(a[0], 1, "adjustment", a) for a in adjs]
+    outcomes = []
+    for ev in sorted(events, key=lambda e: (e[0], e[1])):
+        seq = ev[0]
+        if ev[2] == "adjustment":
+            _, name, store_id, _, q = ev[3]
+            ids = names.get(name, set())
+            if not ids:
+                status = "unknown_product"
+            elif len(ids) > 1:
+                status = "ambiguous_product"
+            elif q is None:
+                status = "constraint_violation"
+            else:
+                status = "accepted"
+                key = (store_id, next(iter(ids)))
+                if key in on_hand:
+                    on_hand[key] -= q
+            outcomes.append(("adjustment", seq, status))
+            continue
+        reg, basket, ts = sales[seq]
+        if ts is None or reg is None or reg not in regs:
+            outcomes.append(("sale", seq, "constraint_violation"))
+            continue
+        store_id = regs[reg]
+        ids = sorted({p for p in (basket or []) if p is not None and p in prices})
+        status = "accepted"
+        for p in ids:
+            if (store_id, p) not in on_hand:
+                status = "not_stocked"
+                break
+            if on_hand[(store_id, p)] < 1:
+                status = "insufficient_stock"
+                break
+        if status == "accepted":
+            for p in ids:
+                on_hand[(store_id, p)] -= 1
+        outcomes.append(("sale", seq, status))
+    return outcomes, on_hand
