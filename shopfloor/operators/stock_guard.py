@@ -3,8 +3,10 @@
 A rejected line consumes nothing, so the decision for a line depends on every
 earlier decision for the same (store, product): this is a fold, not a
 running sum.  The plan keeps everything that does not need the fold in the
-JVM (unknown ids, order invoices, unstocked products are decided by joins)
-and sends only candidate lines through the fold:
+JVM: unknown ids, order invoices and unstocked products are decided by joins,
+and keys whose whole demand fits their opening stock are decided by a
+distributed running sum (every first line of a pair is accepted there).  Only
+lines of keys whose demand exceeds their stock go through the fold:
 
 * candidates are hash-partitioned by (store_id, product_id) and sorted within
   partitions, so each key's lines arrive contiguously and in replay order;
@@ -21,9 +23,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.functions.ids import running_sum
+
 from shopfloor.operators.reports import opening_stock
 from shopfloor.session import ship_package
 from shopfloor.sources.tables import Tables
@@ -136,6 +140,26 @@ def fold_candidates(candidates: DataFrame, partitions: int | None = None) -> Dat
     return ordered.mapInPandas(_fold_lines, _FOLD_SCHEMA)
 
 
+def split_by_demand(candidates: DataFrame) -> DataFrame:
+    """Mark each candidate line with ``_rep`` (the first line of its
+    (invoice, product) pair in replay order, i.e. the lowest quantity) and
+    ``_safe`` (its key's total positive demand over first lines does not
+    exceed the opening stock).
+
+    On a safe key every first line is accepted: before any line at least
+    opening minus the positive demand so far is left, which covers it.  The
+    later lines of a pair are then duplicates of an accepted line.  Only
+    unsafe keys need the ordered fold."""
+    pair = Window.partitionBy("store_id", "product_id", "invoice_id")
+    marked = candidates.withColumn("_rep", F.col("quantity") == F.min("quantity").over(pair))
+    demand = (
+        marked.filter(F.col("_rep"))
+        .groupBy("store_id", "product_id")
+        .agg((F.sum(F.greatest(F.col("quantity"), F.lit(0))) <= F.max("opening")).alias("_safe"))
+    )
+    return marked.join(demand, ["store_id", "product_id"])
+
+
 def judge_lines(t: Tables, lines: DataFrame) -> DataFrame:
     """Status of each distinct line of ``lines`` (invoice_id, product_id,
     quantity), replayed in (invoice_id, product_id, quantity) order against
@@ -144,10 +168,23 @@ def judge_lines(t: Tables, lines: DataFrame) -> DataFrame:
     decided = ctx.filter(F.col("status").isNotNull()).select(
         "invoice_id", "product_id", "quantity", "store_id", "status", F.lit(None).cast("long").alias("on_hand_after")
     )
+    candidates = ctx.filter(F.col("status").isNull()).select("invoice_id", "product_id", "quantity", "store_id", "opening")
+    flagged = split_by_demand(candidates).checkpoint(eager=True)
+    safe = flagged.filter(F.col("_safe"))
+    firsts = running_sum(
+        safe.filter(F.col("_rep")), ["store_id", "product_id"], ["invoice_id"], "quantity", "_used"
+    ).select(
+        "invoice_id", "product_id", "quantity", "store_id", F.lit(ACCEPTED).alias("status"),
+        (F.col("opening") - F.col("_used")).cast("long").alias("on_hand_after"),
+    )
+    repeats = safe.filter(~F.col("_rep")).select(
+        "invoice_id", "product_id", "quantity", "store_id", F.lit(CONSTRAINT).alias("status"),
+        F.lit(None).cast("long").alias("on_hand_after"),
+    )
     folded = fold_candidates(
-        ctx.filter(F.col("status").isNull()).select("invoice_id", "product_id", "quantity", "store_id", "opening")
+        flagged.filter(~F.col("_safe")).select("invoice_id", "product_id", "quantity", "store_id", "opening")
     )
-    return decided.unionByName(folded)
+    return decided.unionByName(firsts).unionByName(repeats).unionByName(folded)
 
 
 def guard_sale_lines(t: Tables) -> DataFrame:

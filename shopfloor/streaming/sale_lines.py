@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,19 @@ STATE_SCHEMA = "on_hand long, accepted array<long>"
 
 
 def _fold_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["invoice_id", "quantity"], kind="stable")
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    invoices = pdf["invoice_id"].to_numpy()
+    quantities = pdf["quantity"].to_numpy()
+    order = np.lexsort((quantities, invoices))
     if state.exists:
         on_hand, accepted = state.get
         accepted = set(accepted or [])
     else:
-        on_hand, accepted = int(pdf["opening"].iloc[0]), set()
+        on_hand, accepted = int(pdf["opening"].iat[0]), set()
     status, after = [], []
-    for inv, q in zip(pdf["invoice_id"].tolist(), pdf["quantity"].tolist()):
-        q = int(q)
+    for i in order.tolist():
+        inv, q = int(invoices[i]), int(quantities[i])
         if inv in accepted:
             status.append(CONSTRAINT)
             after.append(None)
@@ -57,10 +62,10 @@ def _fold_key(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterat
     state.update((on_hand, sorted(accepted)))
     yield pd.DataFrame(
         {
-            "invoice_id": pdf["invoice_id"].to_numpy(),
-            "product_id": pdf["product_id"].to_numpy(),
-            "quantity": pdf["quantity"].to_numpy(),
-            "store_id": pdf["store_id"].to_numpy(),
+            "invoice_id": invoices[order],
+            "product_id": np.full(len(order), key[1], dtype="int64"),
+            "quantity": quantities[order],
+            "store_id": np.full(len(order), key[0], dtype="int64"),
             "status": status,
             "on_hand_after": pd.array(after, dtype="Int64"),
         }
