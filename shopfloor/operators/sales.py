@@ -13,11 +13,14 @@ Semantics are those of applying the requests one at a time in ``seq`` order:
   (employee, register) pair at the sale time and logs each closed shift.
 
 Baskets couple the products of one store, so the store is the unit of the
-ordered fold.  Lines are hash-partitioned by store and sorted by
-(store, seq, product); ``mapInPandas`` walks them with the store's balances
-as state, seeded lazily from the opening stock each line carries.  All other
-steps (numbering, pricing, shift closing, log numbering) are joins and
-aggregations.
+ordered fold.  A (store, product) wanted by no more baskets than its stock
+covers can never fail, so baskets made only of such lines are decided by
+aggregation, and the fold sees only the lines that can fail: those of
+products in short supply, and unstocked ones.  The fold input is
+hash-partitioned by store and sorted by (store, seq, product);
+``mapInPandas`` walks it with the store's balances as state, seeded lazily
+from the opening stock each line carries.  All other steps (numbering,
+pricing, shift closing, log numbering) are joins and aggregations.
 """
 
 from __future__ import annotations
@@ -140,6 +143,22 @@ def resolve_requests(t: Tables, requests: DataFrame, first_invoice_id: int | Non
     return resolved.drop("_reg_store", "_reg_ok", "_store_ok")
 
 
+def mark_unsafe_lines(lines: DataFrame) -> DataFrame:
+    """Add ``_unsafe`` to stocked basket lines (store_id, seq, product_id,
+    stocked, opening): the (store, product) is wanted by more baskets than
+    its opening stock covers.  A safe line can never fail, whatever the
+    order, since even if every basket that wants it succeeded the stock
+    would last; so only unsafe and unstocked lines can decide a basket."""
+    demand = (
+        lines.filter(F.col("stocked"))
+        .groupBy("store_id", "product_id")
+        .agg((F.count(F.lit(1)) > F.max("opening")).alias("_unsafe"))
+    )
+    return lines.join(demand, ["store_id", "product_id"], "left").withColumn(
+        "_unsafe", F.coalesce(F.col("_unsafe"), F.lit(False))
+    )
+
+
 def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Statuses of resolved requests and their priced lines.
 
@@ -161,18 +180,31 @@ def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = N
     storeless = shaped.filter(F.col("_lines").isNotNull() & F.col("store_id").isNull()).select(
         "seq", F.lit(NOT_STOCKED).alias("status")
     )
-    fold_input = (
+    marked = mark_unsafe_lines(
         lines.filter(F.col("store_id").isNotNull())
         .join(opening, ["store_id", "product_id"], "left")
         .select("store_id", "seq", "product_id", F.col("opening").isNotNull().alias("stocked"), "opening")
+    ).checkpoint(eager=True)
+    per_basket = marked.groupBy("seq").agg(
+        F.max(F.col("_unsafe").cast("int")).alias("_any_unsafe"),
+        F.max((~F.col("stocked")).cast("int")).alias("_any_unstocked"),
+    )
+    # Without an unsafe line a basket is decided now: its safe lines cannot
+    # fail, so it fails exactly when it has an unstocked line.
+    settled = per_basket.filter(F.col("_any_unsafe") == 0).select(
+        "seq", F.when(F.col("_any_unstocked") == 1, F.lit(NOT_STOCKED)).otherwise(F.lit(ACCEPTED)).alias("status")
+    )
+    fold_input = marked.filter(F.col("_unsafe") | ~F.col("stocked")).join(
+        per_basket.filter(F.col("_any_unsafe") == 1).select("seq"), "seq", "left_semi"
     )
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folded = (
-        fold_input.repartition(n, "store_id")
+        fold_input.select("store_id", "seq", "product_id", "stocked", "opening")
+        .repartition(n, "store_id")
         .sortWithinPartitions("store_id", "seq", "product_id")
         .mapInPandas(_fold_baskets, "seq long, status string")
     )
-    decisions = fixed.unionByName(empty).unionByName(storeless).unionByName(folded)
+    decisions = fixed.unionByName(empty).unionByName(storeless).unionByName(settled).unionByName(folded)
     return decisions, lines
 
 
