@@ -139,3 +139,26 @@ def test_stream_store_revenue_matches_report(spark, scratch):
     want = jobs.store_performance(spark, tables)
     assert spark_rows(got) == spark_rows(want)
     assert got.filter(F.col("store_id").isNull()).count() == 0
+
+
+def test_stream_quarantine_reports_the_batch_rules(spark, scratch):
+    from shopfloor.streaming.quarantine import stream_quarantine_invoices
+
+    tables = sf_dir(FOLDER)
+    out = os.path.join(scratch, "out")
+    got = run_in_two_sittings(
+        tables, "invoice", "id", scratch,
+        lambda src: stream_quarantine_invoices(spark, Tables(spark, tables), src, out, max_files_per_trigger=1),
+    )
+    checks = [jobs.check_not_null, jobs.check_enums, jobs.check_invoice_subtype, jobs.check_foreign_keys,
+              jobs.check_column_domains]
+    want: dict = {}
+    for check in checks:
+        for r in check(spark, tables).filter(F.col("table_name") == "invoice").collect():
+            want.setdefault(int(r["row_key"]), set()).add(r["rule"])
+    rows = got.collect()
+    assert len(rows) == len(brute.read(tables, "invoice"))
+    for r in rows:
+        rules = want.get(r["id"], set())
+        assert r["failed_rules"] == sorted(rules), r["id"]
+        assert r["admitted"] == (not rules)
