@@ -3,9 +3,10 @@
 Every check returns violation rows ``(table_name, rule, row_key)`` where
 ``row_key`` is the offending row's primary key as text ('|'-joined, NULL
 written as '').  A CHECK-style rule fails only when its predicate is FALSE;
-NULL passes.  Each check is a set of independent scans and anti joins, so the
-union of all of them is a single Spark job that reads each table a few times
-and never collects anything.
+NULL passes.  Each single check is a set of scans and anti joins; the full
+validation evaluates all row-level rules of a table in one scan, so a table
+is read once for its row rules, once for its key and once per reference,
+and nothing is collected.
 """
 
 from __future__ import annotations
@@ -172,17 +173,6 @@ def width_pieces(t: Tables, tables: list[str] | None = None) -> list[Piece]:
     return out
 
 
-ALL_RULES = [
-    primary_key_pieces,
-    not_null_pieces,
-    foreign_key_pieces,
-    non_negative_pieces,
-    format_pieces,
-    enum_pieces,
-    person_subtype_pieces,
-    invoice_subtype_pieces,
-    width_pieces,
-]
 
 
 # ---------------------------------------------------------------- checks
@@ -224,9 +214,56 @@ def check_column_domains(t: Tables) -> DataFrame:
     return _merge(width_pieces(t), t.spark)
 
 
+def row_rules(table: str) -> list[tuple[str, Column]]:
+    """(rule name, failing condition) of every rule that looks at one row of
+    ``table`` alone: required columns, signs, formats, allowed values,
+    subtype rules and text widths."""
+    rules: list[tuple[str, Column]] = []
+    for tab, col in REQUIRED:
+        if tab == table:
+            rules.append((f"not_null:{col}", is_missing(F.col(col))))
+    if table == "product":
+        rules += [(f"non_negative:{c}", F.col(c) < 0) for c in ("price", "weight")]
+    for tab, col, pattern in FORMAT_PATTERNS:
+        if tab == table:
+            rules.append((f"format:{col}", ~is_missing(F.col(col)) & ~F.col(col).rlike(pattern)))
+    for tab, col, allowed in ENUMS:
+        if tab == table:
+            rules.append((f"enum:{col}", ~is_missing(F.col(col)) & ~F.col(col).isin(*allowed)))
+    if table == "person":
+        rules += [(name, fails(check)) for name, check in person_checks().items()]
+    if table == "invoice":
+        rules += [(name, fails(check)) for name, check in invoice_checks().items()]
+    if table in WIDTH_TABLES:
+        for field in SCHEMAS[table].fields:
+            if isinstance(field.dataType, T.StringType):
+                width = NARROW_WIDTHS.get((table, field.name), DEFAULT_WIDTH)
+                rules.append((f"width:{field.name}", F.char_length(F.col(field.name)) > width))
+    return rules
+
+
+def row_rule_pieces(t: Tables, tables: list[str] | None = None) -> list[Piece]:
+    """All row-level rules of a table in one scan: each row yields the names
+    of the rules it fails (NULL conditions pass), exploded to violations."""
+    out = []
+    for table in tables or REFERENCE_TABLES:
+        rules = row_rules(table)
+        if not rules:
+            continue
+        failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+        rows = t[table].select(row_key(table).alias("_key"), F.explode(failed).alias("_rule"))
+        out.append((table, violations(rows, table, F.col("_rule"), F.col("_key"))))
+    return out
+
+
 def validate(t: Tables, tables: list[str] | None = None) -> DataFrame:
-    """Every rule at once, repeated rows removed."""
-    pieces = [p for rule in ALL_RULES for p in rule(t, tables)]
+    """Every rule at once, repeated rows removed.  Each table is read once
+    for its row-level rules, once for its key and once per reference."""
+    pieces = [
+        p
+        for rule in (row_rule_pieces, primary_key_pieces, foreign_key_pieces)
+        for p in rule(t, tables)
+    ]
     return _merge(pieces, t.spark)
 
 
