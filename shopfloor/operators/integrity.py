@@ -276,35 +276,33 @@ def validate_retail_tables(t: Tables, out_path: str) -> DataFrame:
 def quarantine_invalid_rows(t: Tables, out_path: str) -> DataFrame:
     """Split each reference table into admitted and quarantined rows.
 
-    Copies are dropped first; rules then run on the de-duplicated tables, so
-    references are checked against every de-duplicated target row.  Writes
-    ``admitted/<table>`` and ``quarantined/<table>`` (with ``failed_rules``)
-    and returns one count row per table.
+    Copies are dropped first and the de-duplicated tables are checkpointed,
+    so the rules (which check references against every de-duplicated target
+    row) and the split read them without recomputing.  Each table is written
+    once to ``<out>/<table>/``, partitioned by ``outcome``: ``admitted`` rows
+    and ``quarantined`` rows with ``failed_rules`` (NULL for admitted rows).
+    Returns one count row per table; copies dropped are the rows read less
+    the rows written.
     """
     spark = t.spark
-    deduped = t.with_tables(**{name: t[name].distinct() for name in REFERENCE_TABLES})
-    found = validate(deduped).groupBy("table_name", "row_key").agg(F.array_sort(F.collect_set("rule")).alias("failed_rules"))
+    deduped = t.with_tables(**{name: t[name].distinct().checkpoint(eager=True) for name in REFERENCE_TABLES})
+    found = (
+        validate(deduped)
+        .groupBy("table_name", "row_key")
+        .agg(F.array_sort(F.collect_set("rule")).alias("failed_rules"))
+        .checkpoint(eager=True)
+    )
     summaries = []
     for table in REFERENCE_TABLES:
         rules = found.filter(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "failed_rules")
         rows = deduped[table].withColumn("_row_key", row_key(table)).join(rules, "_row_key", "left").drop("_row_key")
-        bad = rows.filter(F.col("failed_rules").isNotNull())
-        good = rows.filter(F.col("failed_rules").isNull()).drop("failed_rules")
-        admitted_path = f"{out_path}/admitted/{table}"
-        quarantined_path = f"{out_path}/quarantined/{table}"
-        good.write.mode("overwrite").parquet(admitted_path)
-        bad.write.mode("overwrite").parquet(quarantined_path)
-        def count_of(df: DataFrame) -> Column:
-            return df.select(F.count(F.lit(1))).scalar()
-
-        rows_read = count_of(t[table])
-        summaries.append(
-            spark.range(1).select(
-                F.lit(table).alias("table_name"),
-                rows_read.alias("rows_read"),
-                (rows_read - count_of(deduped[table])).alias("copies_dropped"),
-                count_of(spark.read.parquet(admitted_path)).alias("admitted"),
-                count_of(spark.read.parquet(quarantined_path)).alias("quarantined"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), summaries)
+        outcome = F.when(F.col("failed_rules").isNull(), F.lit("admitted")).otherwise(F.lit("quarantined"))
+        path = f"{out_path}/{table}"
+        rows.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+        counts = dict(spark.read.parquet(path).groupBy("outcome").count().collect())
+        rows_read = t[table].count()
+        admitted, quarantined = counts.get("admitted", 0), counts.get("quarantined", 0)
+        summaries.append((table, rows_read, rows_read - admitted - quarantined, admitted, quarantined))
+    return spark.createDataFrame(
+        summaries, "table_name string, rows_read long, copies_dropped long, admitted long, quarantined long"
+    )

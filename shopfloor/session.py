@@ -69,15 +69,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``shopfloor`` importable in Python workers (as ``--py-files``
-    would): zip the installed package once per SparkContext and add it with
-    ``addPyFile``, which Spark distributes to every executor."""
+    """Make ``shopfloor`` importable in the Python workers of a local session:
+    zip the package once per SparkContext and add it with ``addPyFile``.
+
+    On a cluster the package is deployed with the application (``--py-files``
+    or an installed wheel), so nothing is built on the driver's local disk and
+    this does nothing."""
     import tempfile
     import zipfile
 
     sc = spark.sparkContext
     app_key = sc.applicationId
-    if app_key in _SHIPPED:
+    if app_key in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
