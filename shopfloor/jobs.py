@@ -265,6 +265,26 @@ def apply_stock_adjustments(spark: SparkSession, tables_dir: str, out: str | Non
     return adjustments.apply_stock_adjustments(_t(spark, tables_dir), out or run_folder(spark, "adjustments"))
 
 
+def insert_validated(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Append the sale invoices and lines made by the sale procedure to the
+    invoice tables, admitting only rows that pass every rule against the
+    current tables; one summary row per table (offered, admitted, rejected)."""
+    t = _t(spark, tables_dir)
+    base = out or run_folder(spark, "validated_inserts")
+    sales.process_sale_requests(t, join_path(base, "sales"), now=_now())
+    new_invoices = spark.read.parquet(join_path(base, "sales", "invoice"))
+    new_lines = spark.read.parquet(join_path(base, "sales", "invoice_contains"))
+    tables = join_path(base, "tables")
+    _, bad_invoices = integrity.insert_validated(t, "invoice", new_invoices, tables)
+    admitted = new_invoices.join(bad_invoices.select("id"), "id", "left_anti")
+    _, bad_lines = integrity.insert_validated(t, "invoice_contains", new_lines, tables, also={"invoice": admitted})
+    rows = []
+    for name, offered, rejected in (("invoice", new_invoices, bad_invoices), ("invoice_contains", new_lines, bad_lines)):
+        n, r = offered.count(), rejected.count()
+        rows.append((name, n, n - r, r))
+    return spark.createDataFrame(rows, "table_name string, rows_offered long, admitted long, rejected long")
+
+
 def concurrent_sale_sessions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Sale baskets and stock adjustments applied together in one commit
     order (seq, then the till session before the back office on a tie), so

@@ -306,3 +306,61 @@ def quarantine_invalid_rows(t: Tables, out_path: str) -> DataFrame:
     return spark.createDataFrame(
         summaries, "table_name string, rows_read long, copies_dropped long, admitted long, quarantined long"
     )
+
+
+# ---------------------------------------------------------------- validated inserts
+
+
+def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` by column name; columns they omit become NULL and
+    columns the table lacks are refused."""
+    extra = set(rows.columns) - set(table.columns)
+    if extra:
+        raise ValueError(f"columns not in the table: {sorted(extra)}")
+    return table.unionByName(rows, allowMissingColumns=True).select(*table.columns)
+
+
+def judge_inserts(t: Tables, table: str, rows: DataFrame, also: dict[str, DataFrame] | None = None) -> DataFrame:
+    """New ``rows`` of ``table`` with ``failed_rules`` (sorted names, empty
+    when admitted), judged against the current tables of ``t``.
+
+    Row rules are the same as the table checks.  The key must have no NULL
+    part, occur once among the new rows and not exist in the table.  A
+    non-NULL reference must resolve to a current row or to a row of ``also``
+    (new rows of the referenced table admitted in the same batch)."""
+    schema_cols = [f.name for f in SCHEMAS[table].fields]
+    new = insert_rows(t.spark.createDataFrame([], SCHEMAS[table]), rows).checkpoint(eager=True)
+    key = PRIMARY_KEYS[table]
+    checks = [F.when(cond, F.lit(name)) for name, cond in row_rules(table)]
+    any_missing = reduce(lambda a, b: a | b, [is_missing(F.col(c)) for c in key])
+    checks.append(F.when(any_missing, F.lit("primary_key")))
+    repeated = new.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
+    existing = t[table].select(*key).distinct().withColumn("_exists", F.lit(True))
+    judged = new.join(repeated, key, "left").join(existing, key, "left")
+    checks.append(F.when((F.col("_copies") > 1) | F.col("_exists").isNotNull(), F.lit("primary_key")))
+    for tab, col, target in FOREIGN_KEYS:
+        if tab != table:
+            continue
+        ids = t[target].select("id")
+        if also and target in also:
+            ids = ids.unionByName(also[target].select("id"))
+        flag = f"_ok_{col}"
+        judged = judged.join(ids.distinct().select(F.col("id").alias(col), F.lit(True).alias(flag)), col, "left")
+        checks.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{col}")))
+    failed = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+    return judged.select(*schema_cols, failed.alias("failed_rules"))
+
+
+def insert_validated(
+    t: Tables, table: str, rows: DataFrame, out: str, also: dict[str, DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``<out>/<table>``, the table with the admitted new rows appended,
+    and ``<out>/<table>_rejected``, the refused rows with their failed rules;
+    return both as read back.  The current table is read, never
+    overwritten."""
+    judged = judge_inserts(t, table, rows, also).checkpoint(eager=True)
+    admitted = judged.filter(F.size("failed_rules") == 0).drop("failed_rules")
+    insert_rows(t[table], admitted).write.mode("overwrite").parquet(f"{out}/{table}")
+    judged.filter(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{out}/{table}_rejected")
+    spark = t.spark
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{out}/{table}"), spark.read.parquet(f"{out}/{table}_rejected")

@@ -236,3 +236,48 @@ def test_audit_numbers_distinct_shifts_in_order(spark, scratch, folder):
         (i, p, r, "Started operating at " + (start or ""), now) for i, (p, r, start, _) in enumerate(ordered, start=1)
     ]
     assert spark_rows(got) == normalize(want)
+
+
+# ------------------------------------------------------------------ validated inserts
+
+
+def test_insert_validated_refuses_bad_rows(spark, scratch):
+    from shopfloor.operators import integrity
+
+    t = Tables(spark, sf_dir("sf0.001"))
+    first = t["invoice"].agg(F.max("id")).first()[0]
+    register = t["cash_register"].select("id").first()[0]
+    customer = t["person"].filter(F.col("type") == "customer").select("id").first()[0]
+    # Made-up new invoices: one good sale, one good order, and one fault each.
+    rows = spark.createDataFrame(
+        [
+            (first + 1, "2026-01-02T10:00:00Z", "2026-01-02", "sale", None, None, None, register),
+            (first + 2, "2026-01-02T10:00:00Z", "2026-01-02", "order", customer, "Pending", "Main St 1", None),
+            (first + 3, "2026-01-02T10:00:00Z", "2026-01-02", "sale", None, None, None, 10**15),
+            (first + 4, None, "2026-01-02", "sale", None, None, None, register),
+            (first + 5, "2026-01-02T10:00:00Z", "2026-01-02", "refund", None, None, None, register),
+            (first + 6, "2026-01-02T10:00:00Z", "2026-01-02", "sale", customer, None, None, register),
+            (first, "2026-01-02T10:00:00Z", "2026-01-02", "sale", None, None, None, register),
+            (first + 7, "2026-01-02T10:00:00Z", "2026-01-02", "sale", None, None, None, register),
+            (first + 7, "2026-01-03T10:00:00Z", "2026-01-03", "sale", None, None, None, register),
+        ],
+        SCHEMAS["invoice"],
+    )
+    table, rejected = integrity.insert_validated(t, "invoice", rows, os.path.join(scratch, "ins"))
+    got = {r["id"]: r["failed_rules"] for r in rejected.collect()}
+    assert got[first + 3] == ["foreign_key:cash_register_id"]
+    assert got[first + 4] == ["not_null:time"]
+    assert "enum:type" in got[first + 5]
+    assert got[first + 6] == ["invoice_order_check"]
+    assert got[first] == ["primary_key"]
+    assert got[first + 7] == ["primary_key"]
+    assert set(got) == {first, first + 3, first + 4, first + 5, first + 6, first + 7}
+    assert table.count() == t["invoice"].count() + 2
+    assert table.filter(F.col("id").isin(first + 1, first + 2)).count() == 2
+
+
+def test_insert_validated_admits_the_sale_procedure_output(spark, scratch):
+    got = {r["table_name"]: r for r in jobs.insert_validated(spark, sf_dir("sf0.001"), os.path.join(scratch, "i")).collect()}
+    for name in ("invoice", "invoice_contains"):
+        assert got[name]["rows_offered"] > 0
+        assert got[name]["rejected"] == 0, name
