@@ -3,10 +3,12 @@
 A rejected line consumes nothing, so the decision for a line depends on every
 earlier decision for the same (store, product): this is a fold, not a
 running sum.  The plan keeps everything that does not need the fold in the
-JVM: unknown ids, order invoices and unstocked products are decided by joins,
-and keys whose whole demand fits their opening stock are decided by a
-distributed running sum (every first line of a pair is accepted there).  Only
-lines of keys whose demand exceeds their stock go through the fold:
+JVM: unknown ids, order invoices and unstocked products are decided by joins.
+A key holding more than one task's share of the lines is hot: for it, a
+distributed running sum of demand decides the prefix of lines that fit the
+opening stock and the later lines too large for what is left (see
+:func:`scan_hot_keys`), so only the few lines that may still fit after the
+first refusal go through the fold.  Everything else goes through the fold:
 
 * candidates are hash-partitioned by (store_id, product_id) and sorted within
   partitions, so each key's lines arrive contiguously and in replay order;
@@ -143,53 +145,120 @@ def fold_candidates(candidates: DataFrame, partitions: int | None = None) -> Dat
 def split_by_demand(candidates: DataFrame) -> DataFrame:
     """Mark each candidate line with ``_rep`` (the first line of its
     (invoice, product) pair in replay order, i.e. the lowest quantity) and
-    ``_safe`` (its key's total positive demand over first lines does not
-    exceed the opening stock).
+    ``_scan`` (its key can be decided by a running sum of first lines).
 
-    On a safe key every first line is accepted: before any line at least
-    opening minus the positive demand so far is left, which covers it.  The
-    later lines of a pair are then duplicates of an accepted line.  Only
-    unsafe keys need the ordered fold."""
+    The later lines of a pair follow their first line directly: they are
+    duplicates when it was accepted, and too large when it was refused.  A
+    key can be scanned when its total positive demand fits its opening stock
+    (every first line is then accepted) or when every first line asks for a
+    positive quantity (the running demand then only grows, so the accepted
+    lines are exactly a prefix up to the opening stock, and the balance left
+    after it only falls)."""
     pair = Window.partitionBy("store_id", "product_id", "invoice_id")
     marked = candidates.withColumn("_rep", F.col("quantity") == F.min("quantity").over(pair))
-    demand = (
+    keys = (
         marked.filter(F.col("_rep"))
         .groupBy("store_id", "product_id")
-        .agg((F.sum(F.greatest(F.col("quantity"), F.lit(0))) <= F.max("opening")).alias("_safe"))
+        .agg(
+            ((F.sum(F.greatest(F.col("quantity"), F.lit(0))) <= F.max("opening")) | (F.min("quantity") > 0))
+            .alias("_scan")
+        )
+    )
+    return marked.join(keys, ["store_id", "product_id"])
+
+
+_KEY = ["store_id", "product_id"]
+_LINE = ["invoice_id", "product_id", "quantity", "store_id"]
+
+
+def _outcome(df: DataFrame, status: str, after=None) -> DataFrame:
+    after_col = F.lit(None).cast("long") if after is None else after.cast("long")
+    return df.select(*_LINE, F.lit(status).alias("status"), after_col.alias("on_hand_after"))
+
+
+def hot_keys(candidates: DataFrame, hot_lines: int | None = None) -> DataFrame:
+    """(store_id, product_id) keys holding more than ``hot_lines`` candidate
+    lines; by default more than one task's fair share (all candidates over
+    the shuffle partitions), so there are at most as many hot keys as
+    partitions and the result is small enough to broadcast."""
+    spark = candidates.sparkSession
+    per_key = candidates.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    if hot_lines is None:
+        total = per_key.agg(F.sum("_n")).first()[0] or 0
+        hot_lines = max(total // int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    return per_key.filter(F.col("_n") > hot_lines).select(*_KEY)
+
+
+def scan_hot_keys(hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decide the candidate lines of hot keys without walking them in one
+    task: (decided outcomes, lines that still need the fold with the
+    balance they start from as ``opening``).
+
+    A distributed running sum of first-line quantities decides the accepted
+    prefix of scanned keys; the balance left after it (``_left``) only
+    falls, so later first lines asking for more are refused at once and only
+    those asking for at most ``_left`` are folded, starting from ``_left``.
+    Keys with a zero or negative first line are folded whole."""
+    flagged = split_by_demand(hot).checkpoint(eager=True)
+    scan = flagged.filter(F.col("_scan"))
+    firsts = running_sum(scan.filter(F.col("_rep")), _KEY, ["invoice_id"], "quantity", "_used")
+    in_prefix = F.col("_used") <= F.col("opening")
+    left = firsts.groupBy(*_KEY).agg(
+        (F.max("opening") - F.coalesce(F.max(F.when(in_prefix, F.col("_used"))), F.lit(0))).alias("_left")
+    )
+    firsts = firsts.join(left, _KEY).checkpoint(eager=True)
+    prefix = _outcome(firsts.filter(in_prefix), ACCEPTED, F.col("opening") - F.col("_used"))
+    residual = firsts.filter(~in_prefix)
+    short = _outcome(residual.filter(F.col("quantity") > F.col("_left")), INSUFFICIENT)
+    # Later lines of a pair take their first line's fate, or join it in the fold.
+    repeats = scan.filter(~F.col("_rep")).select(*_LINE).join(
+        firsts.select("invoice_id", *_KEY, F.col("quantity").alias("_first_q"), in_prefix.alias("_first_in_prefix"),
+                      "_left"),
+        ["invoice_id", *_KEY],
+    )
+    repeats_decided = (
+        repeats.filter(F.col("_first_in_prefix") | (F.col("_first_q") > F.col("_left")))
+        .withColumn("status", F.when(F.col("_first_in_prefix"), F.lit(CONSTRAINT)).otherwise(F.lit(INSUFFICIENT)))
+        .select(*_LINE, "status", F.lit(None).cast("long").alias("on_hand_after"))
+    )
+    to_fold = (
+        residual.filter(F.col("quantity") <= F.col("_left")).select(*_LINE, F.col("_left").alias("opening"))
+        .unionByName(
+            repeats.filter(~F.col("_first_in_prefix") & (F.col("_first_q") <= F.col("_left")))
+            .select(*_LINE, F.col("_left").alias("opening"))
+        )
+        .unionByName(flagged.filter(~F.col("_scan")).select(*_LINE, "opening"))
     )
-    return marked.join(demand, ["store_id", "product_id"])
+    return prefix.unionByName(short).unionByName(repeats_decided), to_fold
 
 
-def judge_lines(t: Tables, lines: DataFrame) -> DataFrame:
+def judge_lines(t: Tables, lines: DataFrame, hot_lines: int | None = None) -> DataFrame:
     """Status of each distinct line of ``lines`` (invoice_id, product_id,
     quantity), replayed in (invoice_id, product_id, quantity) order against
-    the opening store stock of ``t``."""
+    the opening store stock of ``t``.
+
+    Lines of ordinary keys are folded key by key, keys spread over all tasks.
+    Lines of hot keys (see :func:`hot_keys`) are first cut down by
+    :func:`scan_hot_keys`, so what reaches the fold for them is only what
+    may still fit once their stock has run short."""
     ctx = _stateless_status(line_context(t, lines.distinct()))
     decided = ctx.filter(F.col("status").isNotNull()).select(
-        "invoice_id", "product_id", "quantity", "store_id", "status", F.lit(None).cast("long").alias("on_hand_after")
-    )
-    candidates = ctx.filter(F.col("status").isNull()).select("invoice_id", "product_id", "quantity", "store_id", "opening")
-    flagged = split_by_demand(candidates).checkpoint(eager=True)
-    safe = flagged.filter(F.col("_safe"))
-    firsts = running_sum(
-        safe.filter(F.col("_rep")), ["store_id", "product_id"], ["invoice_id"], "quantity", "_used"
-    ).select(
-        "invoice_id", "product_id", "quantity", "store_id", F.lit(ACCEPTED).alias("status"),
-        (F.col("opening") - F.col("_used")).cast("long").alias("on_hand_after"),
-    )
-    repeats = safe.filter(~F.col("_rep")).select(
-        "invoice_id", "product_id", "quantity", "store_id", F.lit(CONSTRAINT).alias("status"),
-        F.lit(None).cast("long").alias("on_hand_after"),
-    )
-    folded = fold_candidates(
-        flagged.filter(~F.col("_safe")).select("invoice_id", "product_id", "quantity", "store_id", "opening")
+        *_LINE, "status", F.lit(None).cast("long").alias("on_hand_after")
     )
-    return decided.unionByName(firsts).unionByName(repeats).unionByName(folded)
+    candidates = ctx.filter(F.col("status").isNull()).select(*_LINE, "opening")
+    hot = hot_keys(candidates, hot_lines).withColumn("_hot", F.lit(True))
+    # Under the default fair-share rule there are at most as many hot keys as
+    # partitions, so broadcasting them is bounded; a caller's own threshold
+    # may select more, and then the join is left to adaptive execution.
+    routed = candidates.join(F.broadcast(hot) if hot_lines is None else hot, _KEY, "left")
+    scanned, rest = scan_hot_keys(routed.filter(F.col("_hot").isNotNull()).drop("_hot"))
+    folded = fold_candidates(routed.filter(F.col("_hot").isNull()).drop("_hot").unionByName(rest))
+    return decided.unionByName(scanned).unionByName(folded)
 
 
-def guard_sale_lines(t: Tables) -> DataFrame:
+def guard_sale_lines(t: Tables, hot_lines: int | None = None) -> DataFrame:
     """Judge every distinct invoice line against the store stock."""
-    return judge_lines(t, t["invoice_contains"])
+    return judge_lines(t, t["invoice_contains"], hot_lines)
 
 
 def stock_after(store_contains: DataFrame, outcomes: DataFrame) -> DataFrame:

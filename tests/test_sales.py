@@ -45,7 +45,6 @@ def test_guard_is_a_fold_not_a_running_sum(spark):
             (5, 1, 1), (6, 9, 1), (6, 1, -2), (6, 2, 0),
         ],
     )
-    got = spark_rows(stock_guard.guard_sale_lines(t))
     want = normalize([
         (1, 1, 6, 10, "accepted", 4),
         (1, 2, None, 10, "constraint_violation", None),
@@ -58,13 +57,16 @@ def test_guard_is_a_fold_not_a_running_sum(spark):
         (6, 2, 0, 10, "accepted", 0),
         (6, 9, 1, 10, "constraint_violation", None),
     ])
-    assert got == want
+    for hot_lines in (None, 0):
+        assert spark_rows(stock_guard.guard_sale_lines(t, hot_lines)) == want
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_guard_equals_serial_replay(spark, folder):
+@pytest.mark.parametrize("hot_lines", [None, 0])
+def test_guard_equals_serial_replay(spark, folder, hot_lines):
+    # hot_lines=0 sends every key through the hot-key scan.
     tables = sf_dir(folder)
-    got = spark_rows(jobs.guard_sale_lines(spark, tables))
+    got = spark_rows(stock_guard.guard_sale_lines(Tables(spark, tables), hot_lines))
     assert got == normalize(brute.guard_from_folder(tables))
 
 
@@ -186,3 +188,30 @@ def test_close_shifts_use_latest_accepted_sale(spark, scratch, folder):
         new = hit[1].strftime("%Y-%m-%dT%H:%M:%SZ") if hit else finish
         want.append((p, r, start, finish, new))
     assert got == normalize(want)
+
+
+def test_guard_after_the_stock_runs_short(spark):
+    # Positive quantities only: 9 on hand, requests 4, 4, 2, 1, 3, 1 (and a
+    # repeated pair after a refusal).  The prefix 4, 4 fits; 1 is left, so
+    # the 2 and the 3 are refused, the first 1 takes the last unit and the
+    # second 1 finds nothing.
+    t = built(
+        spark,
+        product=[(1, "a", decimal.Decimal("1.00"), None, None)],
+        store=[(10, "X")],
+        cash_register=[(100, 10)],
+        invoice=[(i, None, None, "sale", None, None, None, 100) for i in range(1, 8)],
+        store_contains=[(10, 1, 9)],
+        invoice_contains=[(1, 1, 4), (2, 1, 4), (3, 1, 2), (3, 1, 5), (4, 1, 1), (4, 1, 2), (5, 1, 3), (6, 1, 1)],
+    )
+    got = spark_rows(stock_guard.guard_sale_lines(t, hot_lines=0))
+    assert got == normalize([
+        (1, 1, 4, 10, "accepted", 5),
+        (2, 1, 4, 10, "accepted", 1),
+        (3, 1, 2, 10, "insufficient_stock", None),
+        (3, 1, 5, 10, "insufficient_stock", None),
+        (4, 1, 1, 10, "accepted", 0),
+        (4, 1, 2, 10, "constraint_violation", None),
+        (5, 1, 3, 10, "insufficient_stock", None),
+        (6, 1, 1, 10, "insufficient_stock", None),
+    ])
