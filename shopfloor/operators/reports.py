@@ -127,7 +127,12 @@ def sellable_products(t: Tables) -> DataFrame:
 
 
 def _prefix_matches(t: Tables, prefix: str) -> DataFrame:
-    named = products(t, "name").filter(F.col("name").startswith(prefix)).select(F.col("id").alias("product_id"))
+    # Rows sharing a product id are copies, so the prefix filter may run
+    # before de-duplication, where it reaches the Parquet scan.
+    named = (
+        t["product"].filter(F.col("name").startswith(prefix))
+        .select(F.col("id").alias("product_id")).distinct()
+    )
     held = t["store_contains"].distinct().join(named, "product_id", "left_semi")
     stores = t["store"].select(F.col("id").alias("store_id"), "location")
     return held.join(stores, "store_id")

@@ -32,3 +32,16 @@ def test_store_performance_is_ordered_highest_first(spark):
 def test_ambiguous_product_name_is_an_error(spark):
     with pytest.raises(Exception, match="ambiguous"):
         jobs.store_product_quantity(spark, sf_dir("odd"), 1, "Laptop").collect()
+
+
+def _pushed(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_filters_reach_the_scan(spark):
+    tables = sf_dir("sf0.001")
+    assert "StringStartsWith(name,Laptop)" in _pushed(jobs.inventory_by_name_prefix(spark, tables))
+    assert "StringStartsWith(name,Laptop)" in _pushed(jobs.approx_inventory_by_name_prefix(spark, tables))
+    assert "EqualTo(stock_id,1)" in _pushed(jobs.warehouse_products(spark, tables))
+    assert "EqualTo(type,sale)" in _pushed(jobs.store_performance(spark, tables))
+    assert "EqualTo(type,order)" in _pushed(jobs.order_status_counts(spark, tables))
