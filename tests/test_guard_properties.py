@@ -1,0 +1,58 @@
+"""Random line sets: the stock guard equals the serial replay whether keys
+take the hot-key scan or the plain fold."""
+
+import decimal
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from shopfloor.operators import stock_guard
+from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import Tables
+from tests import brute
+from tests.helpers import normalize, spark_rows
+
+PRODUCTS = [1, 2, 3]
+STORES = [10, 20]
+
+lines_strategy = st.lists(
+    st.tuples(
+        st.integers(min_value=1, max_value=30),  # invoice
+        st.sampled_from(PRODUCTS),
+        st.one_of(st.integers(min_value=1, max_value=6), st.integers(min_value=-3, max_value=0), st.none()),
+    ),
+    min_size=1,
+    max_size=60,
+)
+stock_strategy = st.lists(
+    st.tuples(st.sampled_from(STORES), st.sampled_from(PRODUCTS), st.integers(min_value=-2, max_value=25)),
+    min_size=1,
+    max_size=6,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=lines_strategy, stock=stock_strategy, positive_only=st.booleans())
+def test_guard_matches_replay_on_random_lines(spark, lines, stock, positive_only):
+    if positive_only:
+        lines = [(i, p, None if q is None else abs(q) + 1) for i, p, q in lines]
+    invoices = [(i, None, None, "sale", None, None, None, 100 if i % 2 else 200) for i in range(1, 31)]
+    data = {
+        "product": [(p, f"p{p}", decimal.Decimal("1.00"), None, None) for p in PRODUCTS],
+        "store": [(s, "X") for s in STORES],
+        "cash_register": [(100, 10), (200, 20)],
+        "invoice": invoices,
+        "store_contains": stock,
+        "invoice_contains": lines,
+    }
+    t = Tables(spark, None, {n: spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in data.items()})
+    want = normalize(brute.guard_lines(
+        lines,
+        [(i, typ, reg) for i, _, _, typ, _, _, _, reg in invoices],
+        data["cash_register"],
+        [(s,) for s, _ in data["store"]],
+        stock,
+        [(p,) for p in PRODUCTS],
+    ))
+    assert spark_rows(stock_guard.guard_sale_lines(t, hot_lines=0)) == want
+    assert spark_rows(stock_guard.guard_sale_lines(t)) == want
