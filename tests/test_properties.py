@@ -1,5 +1,5 @@
-"""Random line sets: the stock guard equals the serial replay whether keys
-take the hot-key scan or the plain fold."""
+"""Random inputs: the stock guard and the sale procedure equal their serial
+replays, whichever route (hot-key scan or plain fold) the work takes."""
 
 import decimal
 
@@ -56,3 +56,44 @@ def test_guard_matches_replay_on_random_lines(spark, lines, stock, positive_only
     ))
     assert spark_rows(stock_guard.guard_sale_lines(t, hot_lines=0)) == want
     assert spark_rows(stock_guard.guard_sale_lines(t)) == want
+
+
+baskets_strategy = st.lists(
+    st.tuples(
+        st.sampled_from([100, 200, 300, None]),  # register; 300 belongs to no known store
+        st.one_of(st.none(), st.lists(st.one_of(st.sampled_from(PRODUCTS + [9]), st.none()), max_size=4)),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(baskets=baskets_strategy, stock=stock_strategy)
+def test_baskets_match_replay_on_random_requests(spark, tmp_path, baskets, stock):
+    import datetime as dt
+
+    from shopfloor.operators import sales
+
+    ts = dt.datetime(2026, 1, 5, 9, 0, 0)
+    requests = [(seq, reg, 7, basket, ts) for seq, (reg, basket) in enumerate(baskets, start=1)]
+    data = {
+        "product": [(p, f"p{p}", decimal.Decimal(f"{p}.50"), None, None) for p in PRODUCTS],
+        "store": [(s, "X") for s in STORES],
+        "cash_register": [(100, 10), (200, 20), (300, 99)],
+        "invoice": [(5, None, None, "sale", None, None, None, 100)],
+        "store_contains": stock,
+        "operates": [(7, 100, "2025-01-01T08:00:00Z", None)],
+        "sale_request": requests,
+    }
+    t = Tables(spark, None, {n: spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in data.items()})
+    outcomes, on_hand, _ = brute.process_sales(
+        requests, [(p, decimal.Decimal(f"{p}.50")) for p in PRODUCTS], data["cash_register"],
+        [(s,) for s in STORES], stock, 5,
+    )
+    out = str(tmp_path / f"run{abs(hash((tuple(map(str, baskets)), tuple(stock))))}")
+    got = spark_rows(sales.process_sale_requests(t, out, now=ts))
+    assert got == normalize(outcomes)
+    assert spark_rows(spark.read.parquet(f"{out}/store_contains")) == normalize(
+        (s, p, q) for (s, p), q in on_hand.items()
+    )
