@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopfloor.functions.exprs import (
     money_product,
@@ -393,5 +392,3 @@ def opening_stock(store_contains: DataFrame) -> DataFrame:
         sum_non_null_or_zero(F.col("quantity")).alias("opening")
     )
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "F", "T", "Tables", "TOTAL"}]
