@@ -11,6 +11,7 @@ and nothing is collected.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -285,15 +286,16 @@ def quarantine_invalid_rows(t: Tables, out_path: str) -> DataFrame:
     the rows written.
     """
     spark = t.spark
-    deduped = t.with_tables(**{name: t[name].distinct().checkpoint(eager=True) for name in REFERENCE_TABLES})
+    with ThreadPoolExecutor(max_workers=len(REFERENCE_TABLES)) as pool:
+        copies_once = dict(zip(REFERENCE_TABLES, pool.map(lambda n: t[n].distinct().checkpoint(eager=True), REFERENCE_TABLES)))
+    deduped = t.with_tables(**copies_once)
     found = (
         validate(deduped)
         .groupBy("table_name", "row_key")
         .agg(F.array_sort(F.collect_set("rule")).alias("failed_rules"))
         .checkpoint(eager=True)
     )
-    summaries = []
-    for table in REFERENCE_TABLES:
+    def split(table: str) -> tuple:
         rules = found.filter(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "failed_rules")
         rows = deduped[table].withColumn("_row_key", row_key(table)).join(rules, "_row_key", "left").drop("_row_key")
         outcome = F.when(F.col("failed_rules").isNull(), F.lit("admitted")).otherwise(F.lit("quarantined"))
@@ -302,7 +304,12 @@ def quarantine_invalid_rows(t: Tables, out_path: str) -> DataFrame:
         counts = dict(spark.read.parquet(path).groupBy("outcome").count().collect())
         rows_read = t[table].count()
         admitted, quarantined = counts.get("admitted", 0), counts.get("quarantined", 0)
-        summaries.append((table, rows_read, rows_read - admitted - quarantined, admitted, quarantined))
+        return (table, rows_read, rows_read - admitted - quarantined, admitted, quarantined)
+
+    # The ten splits are independent jobs; submitting them together lets
+    # the scheduler fill idle executors with the small tables' tasks.
+    with ThreadPoolExecutor(max_workers=len(REFERENCE_TABLES)) as pool:
+        summaries = list(pool.map(split, REFERENCE_TABLES))
     return spark.createDataFrame(
         summaries, "table_name string, rows_read long, copies_dropped long, admitted long, quarantined long"
     )
