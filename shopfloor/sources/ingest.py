@@ -8,6 +8,7 @@ merged, so repeated runs leave identical tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,12 +38,19 @@ def empty_string_count(schema: T.StructType) -> F.Column:
 
 def ingest_retail_tables(t: Tables, out: str, tables: list[str] | None = None) -> DataFrame:
     spark = t.spark
+    names = list(tables or RAW_TABLES)
+
+    def write(name: str) -> None:
+        typed(t[name], SCHEMAS[name]).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+
+    # The tables are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        list(pool.map(write, names))
     rows = []
-    for name in tables or RAW_TABLES:
+    for name in names:
         schema = SCHEMAS[name]
         raw = t[name]
         target = f"{out.rstrip('/')}/{name}"
-        typed(raw, schema).write.mode("overwrite").parquet(target)
         stats = raw.agg(F.count(F.lit(1)).alias("rows_read"), empty_string_count(schema).alias("empty_strings_nulled"))
         written = spark.read.schema(schema).parquet(target).select(F.count(F.lit(1))).scalar()
         rows.append(
