@@ -9,6 +9,8 @@ the work is proportional to the tables, never to a per-id loop.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,12 +119,11 @@ def delete_cascade(t: Tables, target: str, ids: DataFrame, out: str) -> DataFram
     flagged = spark.read.parquet(f"{out}/_invoice_flagged")
     after["invoice"] = flagged.drop("_nulled")
 
+    # The ten new tables are independent: write them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(REFERENCE_TABLES)) as pool:
+        list(pool.map(lambda name: after[name].write.mode("overwrite").parquet(f"{out}/{name}"), REFERENCE_TABLES))
     summaries = []
     for name in REFERENCE_TABLES:
-        if name != "invoice":
-            after[name].write.mode("overwrite").parquet(f"{out}/{name}")
-        else:
-            after[name].write.mode("overwrite").parquet(f"{out}/invoice")
         before_n = tables[name].select(F.count(F.lit(1))).scalar()
         after_n = spark.read.parquet(f"{out}/{name}").select(F.count(F.lit(1))).scalar()
         nulled_n = (
