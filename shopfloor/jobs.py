@@ -250,6 +250,12 @@ def process_sale_requests(spark: SparkSession, tables_dir: str, out: str | None
     return sales.process_sale_requests(_t(spark, tables_dir), out or run_folder(spark, "sales"), now=_now())
 
 
+def basket_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and product, the sale baskets that product's line caused to
+    fail (out of stock, or not carried by the store), with the error text."""
+    return sales.basket_failure_reasons(_t(spark, tables_dir))
+
+
 def close_shifts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Shifts closed at the time of their pair's latest accepted sale."""
     return sales.close_shifts(_t(spark, tables_dir), out or run_folder(spark, "closed_shifts"))

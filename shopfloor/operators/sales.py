@@ -71,26 +71,34 @@ def _fold_baskets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     pending: list = []
 
     def decide(lines):
-        failure = None
+        """(status, product that decided a failure or None)."""
         for product, stocked, opening in lines:
             if not stocked:
-                failure = NOT_STOCKED
-                break
+                return NOT_STOCKED, product
             have = balance.get(product)
             if have is None:
                 have = int(opening)
             if have < 1:
-                failure = INSUFFICIENT
-                break
-        if failure is not None:
-            return failure
+                return INSUFFICIENT, product
         for product, _, opening in lines:
             have = balance.get(product)
             balance[product] = (int(opening) if have is None else have) - 1
-        return ACCEPTED
+        return ACCEPTED, None
 
     out_seq: list = []
     out_status: list = []
+    out_product: list = []
+
+    def emit(seq, lines):
+        status, product = decide(lines)
+        out_seq.append(seq)
+        out_status.append(status)
+        out_product.append(product)
+
+    def frame():
+        return pd.DataFrame(
+            {"seq": out_seq, "status": out_status, "failed_product_id": pd.array(out_product, dtype="Int64")}
+        )
     for pdf in batches:
         for s, q, p, st, op in zip(
             pdf["store_id"].tolist(), pdf["seq"].tolist(), pdf["product_id"].tolist(),
@@ -98,8 +106,7 @@ def _fold_baskets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ):
             if s != store or q != pending_seq:
                 if pending_seq is not None:
-                    out_seq.append(pending_seq)
-                    out_status.append(decide(pending))
+                    emit(pending_seq, pending)
                 if s != store:
                     store = s
                     balance = {}
@@ -107,10 +114,13 @@ def _fold_baskets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 pending = []
             pending.append((p, bool(st), op))
         if out_seq:
-            yield pd.DataFrame({"seq": out_seq, "status": out_status})
-            out_seq, out_status = [], []
+            yield frame()
+            out_seq.clear()
+            out_status.clear()
+            out_product.clear()
     if pending_seq is not None:
-        yield pd.DataFrame({"seq": [pending_seq], "status": [decide(pending)]})
+        emit(pending_seq, pending)
+        yield frame()
 
 
 def basket_lines(t: Tables, requests: DataFrame) -> DataFrame:
@@ -164,21 +174,23 @@ def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = N
 
     ``opening`` is (store_id, product_id, opening); by default the opening
     stock of ``t``.  Returns (decisions: seq, status; lines: seq, store_id,
-    product_id, price).
+    product_id, price).  Decisions also carry ``failed_product_id``, the
+    product whose line decided a failure (the lowest failing product id).
     """
     spark = resolved.sparkSession
     ship_package(spark)
     opening = opening_stock(t["store_contains"]) if opening is None else opening
     live = resolved.filter(F.col("pre_status").isNull())
     lines = basket_lines(t, live)
-    counted = lines.groupBy("seq").agg(F.count(F.lit(1)).alias("_lines"))
+    counted = lines.groupBy("seq").agg(F.count(F.lit(1)).alias("_lines"), F.min("product_id").alias("_first_product"))
     shaped = live.join(counted, "seq", "left")
     # Decided without stock: constraint failures, empty baskets (accepted) and
     # baskets whose register belongs to no known store (every line unstocked).
-    fixed = resolved.filter(F.col("pre_status").isNotNull()).select("seq", F.col("pre_status").alias("status"))
-    empty = shaped.filter(F.col("_lines").isNull()).select("seq", F.lit(ACCEPTED).alias("status"))
+    none = F.lit(None).cast("long").alias("failed_product_id")
+    fixed = resolved.filter(F.col("pre_status").isNotNull()).select("seq", F.col("pre_status").alias("status"), none)
+    empty = shaped.filter(F.col("_lines").isNull()).select("seq", F.lit(ACCEPTED).alias("status"), none)
     storeless = shaped.filter(F.col("_lines").isNotNull() & F.col("store_id").isNull()).select(
-        "seq", F.lit(NOT_STOCKED).alias("status")
+        "seq", F.lit(NOT_STOCKED).alias("status"), F.col("_first_product").alias("failed_product_id")
     )
     marked = mark_unsafe_lines(
         lines.filter(F.col("store_id").isNotNull())
@@ -188,11 +200,14 @@ def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = N
     per_basket = marked.groupBy("seq").agg(
         F.max(F.col("_unsafe").cast("int")).alias("_any_unsafe"),
         F.max((~F.col("stocked")).cast("int")).alias("_any_unstocked"),
+        F.min(F.when(~F.col("stocked"), F.col("product_id"))).alias("_first_unstocked"),
     )
     # Without an unsafe line a basket is decided now: its safe lines cannot
     # fail, so it fails exactly when it has an unstocked line.
     settled = per_basket.filter(F.col("_any_unsafe") == 0).select(
-        "seq", F.when(F.col("_any_unstocked") == 1, F.lit(NOT_STOCKED)).otherwise(F.lit(ACCEPTED)).alias("status")
+        "seq",
+        F.when(F.col("_any_unstocked") == 1, F.lit(NOT_STOCKED)).otherwise(F.lit(ACCEPTED)).alias("status"),
+        F.col("_first_unstocked").alias("failed_product_id"),
     )
     fold_input = marked.filter(F.col("_unsafe") | ~F.col("stocked")).join(
         per_basket.filter(F.col("_any_unsafe") == 1).select("seq"), "seq", "left_semi"
@@ -202,7 +217,7 @@ def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = N
         fold_input.select("store_id", "seq", "product_id", "stocked", "opening")
         .repartition(n, "store_id")
         .sortWithinPartitions("store_id", "seq", "product_id")
-        .mapInPandas(_fold_baskets, "seq long, status string")
+        .mapInPandas(_fold_baskets, "seq long, status string, failed_product_id long")
     )
     decisions = fixed.unionByName(empty).unionByName(storeless).unionByName(settled).unionByName(folded)
     return decisions, lines
@@ -331,3 +346,33 @@ def close_shifts(t: Tables, out: str) -> DataFrame:
     written.select("person_id", "cash_register_id", "start_time", "finish_time").write.mode("overwrite").parquet(f"{out}/operates")
     return written
 
+
+
+# Error text of the sale procedure for a line whose store does not carry the
+# product (reported as an invalid product or register).  A line whose store
+# lacks stock reads "Insufficient stock for product ID <p> in store ID <s>".
+NOT_STOCKED_MESSAGE = "Invalid product or cash register ID"
+
+
+def basket_failure_reasons(t: Tables) -> DataFrame:
+    """Per store and deciding product: how many sale baskets failed, by
+    status, with the procedure's error text.  The deciding product is the
+    lowest product id whose line failed; a basket refused for its register
+    (constraint_violation) has none and is not counted here."""
+    resolved = resolve_requests(t, t["sale_request"]).checkpoint(eager=True)
+    decisions, _ = decide_baskets(t, resolved)
+    failed = decisions.filter(F.col("status").isin(NOT_STOCKED, INSUFFICIENT)).join(
+        resolved.select("seq", "store_id"), "seq"
+    )
+    message = F.when(
+        F.col("status") == INSUFFICIENT,
+        F.concat_ws(
+            "", F.lit("Insufficient stock for product ID "), F.col("product_id").cast("string"),
+            F.lit(" in store ID "), F.col("store_id").cast("string"),
+        ),
+    ).otherwise(F.lit(NOT_STOCKED_MESSAGE))
+    return (
+        failed.groupBy("store_id", F.col("failed_product_id").alias("product_id"), "status")
+        .agg(F.count(F.lit(1)).alias("failed_baskets"))
+        .withColumn("message", message)
+    )

@@ -91,6 +91,11 @@ def guard_from_folder(tables_dir: str):
     )
 
 
+# (seq, store_id, deciding product, status) of the failed baskets of the
+# last process_sales call.
+failures: list = []
+
+
 def process_sales(sale_request, product, cash_register, store, store_contains, last_invoice_id):
     """Outcomes (seq, invoice_id, status, total) of the sale baskets applied
     one at a time in seq order, plus the stock left and the accepted
@@ -106,6 +111,7 @@ def process_sales(sale_request, product, cash_register, store, store_contains, l
         seen.setdefault(r[0], r)
     outcomes = []
     accepted = []
+    failures.clear()
     for k, seq in enumerate(sorted(seen), start=1):
         _, reg, emp, basket, ts = seen[seq]
         invoice_id = last_invoice_id + k
@@ -124,6 +130,7 @@ def process_sales(sale_request, product, cash_register, store, store_contains, l
                 break
         if failure:
             outcomes.append((seq, invoice_id, failure, None))
+            failures.append((seq, store_id, p, failure))
             continue
         total = decimal.Decimal("0.00")
         for p in ids:

@@ -215,3 +215,21 @@ def test_guard_after_the_stock_runs_short(spark):
         (5, 1, 3, 10, "insufficient_stock", None),
         (6, 1, 1, 10, "insufficient_stock", None),
     ])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_failure_reasons_equal_serial_replay(spark, folder):
+    tables = sf_dir(folder)
+    got = jobs.basket_failure_reasons(spark, tables)
+    brute.sales_from_folder(tables)
+    counts = {}
+    for _, store, product, status in brute.failures:
+        counts[(store, product, status)] = counts.get((store, product, status), 0) + 1
+    assert spark_rows(got.select("store_id", "product_id", "status", "failed_baskets")) == normalize(
+        (s, p, st, n) for (s, p, st), n in counts.items()
+    )
+    for r in got.collect():
+        if r["status"] == "insufficient_stock":
+            assert r["message"] == f"Insufficient stock for product ID {r['product_id']} in store ID {r['store_id']}"
+        else:
+            assert r["message"] == "Invalid product or cash register ID"
