@@ -13,7 +13,9 @@ exactly one ordered fold that applies both kinds of request in that order:
   the batch adjustment job does, so their outcome is fixed before the fold;
   accepted ones enter the fold as plain balance changes of their store;
 * baskets are judged in the fold against balances that include every
-  earlier adjustment and accepted basket;
+  earlier adjustment and accepted basket; only baskets holding a product in
+  short supply (wanted by more baskets than stock minus adjustments covers)
+  need it, the rest are decided by aggregation;
 * warehouse subtractions come only from adjustments and commute, so they
   are one aggregation with no ordering at all.
 
@@ -157,15 +159,50 @@ def run_sessions(t: Tables, out: str, sales_first_on_tie: bool = True) -> DataFr
         sale_events.unionByName(adj_events)
         .join(opening, ["store_id", "product_id"], "left")
         .withColumn("stocked", F.col("opening").isNotNull())
+        .checkpoint(eager=True)
+    )
+    # A stocked (store, product) is safe when even every basket that wants it
+    # succeeding, after every positive adjustment, leaves a unit for each:
+    # its lines can never fail, so baskets made only of safe lines (and no
+    # unstocked ones) are accepted without the fold, and adjustments of safe
+    # pairs cannot change any decision.
+    is_sale = F.col("kind") == SALE
+    demand = (
+        events.filter(F.col("stocked"))
+        .groupBy("store_id", "product_id")
+        .agg(
+            (
+                F.sum(F.when(is_sale, 1).otherwise(0))
+                > F.max("opening") - F.sum(F.when(~is_sale, F.greatest(F.col("amount"), F.lit(0))).otherwise(0))
+            ).alias("_unsafe")
+        )
+    )
+    marked = events.join(demand, ["store_id", "product_id"], "left").withColumn(
+        "_unsafe", F.coalesce(F.col("_unsafe"), F.lit(False))
+    )
+    per_basket = marked.filter(is_sale).groupBy("seq").agg(
+        F.max(F.col("_unsafe").cast("int")).alias("_any_unsafe"),
+        F.max((~F.col("stocked")).cast("int")).alias("_any_unstocked"),
+    )
+    settled = per_basket.filter(F.col("_any_unsafe") == 0).select(
+        "seq", F.when(F.col("_any_unstocked") == 1, F.lit(NOT_STOCKED)).otherwise(F.lit(ACCEPTED)).alias("status")
+    )
+    fold_input = (
+        marked.filter(is_sale & (F.col("_unsafe") | ~F.col("stocked")))
+        .join(per_basket.filter(F.col("_any_unsafe") == 1).select("seq"), "seq", "left_semi")
+        .unionByName(marked.filter(~is_sale & F.col("_unsafe")))
     )
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folded = (
-        events.repartition(n, "store_id")
+        fold_input.repartition(n, "store_id")
         .sortWithinPartitions("store_id", "position", "rank", "seq", "product_id")
         .select("store_id", "kind", "seq", "product_id", "stocked", "opening", "amount")
         .mapInPandas(_fold_store_events, _FOLD_OUT)
     )
-    decisions = fixed.unionByName(empty).unionByName(storeless).unionByName(folded).checkpoint(eager=True)
+    decisions = (
+        fixed.unionByName(empty).unionByName(storeless).unionByName(settled).unionByName(folded)
+        .checkpoint(eager=True)
+    )
 
     totals = lines.groupBy("seq").agg(poisoned_sum(F.col("price")).alias("_total"), F.lit(True).alias("_has_lines"))
     sale_outcomes = decisions.join(totals, "seq", "left").select(
