@@ -97,3 +97,43 @@ def test_baskets_match_replay_on_random_requests(spark, tmp_path, baskets, stock
     assert spark_rows(spark.read.parquet(f"{out}/store_contains")) == normalize(
         (s, p, q) for (s, p), q in on_hand.items()
     )
+
+
+adjustments_strategy = st.lists(
+    st.tuples(
+        st.sampled_from(["p1", "p2", "p3", "nope", None]),
+        st.sampled_from(STORES + [None]),
+        st.one_of(st.integers(min_value=-4, max_value=6), st.none()),
+    ),
+    max_size=12,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(baskets=baskets_strategy, stock=stock_strategy, adjustments=adjustments_strategy)
+def test_sessions_match_replay_on_random_requests(spark, tmp_path_factory, baskets, stock, adjustments):
+    import datetime as dt
+
+    from shopfloor import jobs
+
+    folder = tmp_path_factory.mktemp("tables")
+    ts = dt.datetime(2026, 1, 5, 9, 0, 0)
+    # Sale seqs are odd and adjustment seqs even, so the two feeds interleave.
+    data = {
+        "product": [(p, f"p{p}", decimal.Decimal(f"{p}.50"), None, None) for p in PRODUCTS],
+        "store": [(s, "X") for s in STORES],
+        "cash_register": [(100, 10), (200, 20), (300, 99)],
+        "store_contains": stock,
+        "stock_contains": [(1, p, 5) for p in PRODUCTS],
+        "sale_request": [(2 * i + 1, reg, 7, basket, ts) for i, (reg, basket) in enumerate(baskets)],
+        "stock_adjustment": [(2 * i + 2, name, store, 1, q) for i, (name, store, q) in enumerate(adjustments)],
+    }
+    for name, rows in data.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    outcomes, on_hand = brute.sessions_from_folder(str(folder))
+    out = str(folder / "out")
+    got = jobs.concurrent_sale_sessions(spark, str(folder), out)
+    assert spark_rows(got.select("session", "seq", "status")) == normalize(outcomes)
+    assert spark_rows(spark.read.parquet(f"{out}/store_contains")) == normalize(
+        (s, p, q) for (s, p), q in on_hand.items()
+    )
