@@ -176,17 +176,21 @@ def _outcome(df: DataFrame, status: str, after=None) -> DataFrame:
     return df.select(*_LINE, F.lit(status).alias("status"), after_col.alias("on_hand_after"))
 
 
-def hot_keys(candidates: DataFrame, hot_lines: int | None = None) -> DataFrame:
+def hot_keys(candidates: DataFrame, hot_lines: int) -> DataFrame:
     """(store_id, product_id) keys holding more than ``hot_lines`` candidate
-    lines; by default more than one task's fair share (all candidates over
-    the shuffle partitions), so there are at most as many hot keys as
-    partitions and the result is small enough to broadcast."""
-    spark = candidates.sparkSession
-    per_key = candidates.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-    if hot_lines is None:
-        total = per_key.agg(F.sum("_n")).first()[0] or 0
-        hot_lines = max(total // int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return per_key.filter(F.col("_n") > hot_lines).select(*_KEY)
+    lines."""
+    return (
+        candidates.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > hot_lines).select(*_KEY)
+    )
+
+
+def fair_share(lines: DataFrame) -> int:
+    """One task's fair share of ``lines``: their count over the shuffle
+    partitions.  Candidates are a subset of the lines, so at most as many
+    keys as partitions can exceed it."""
+    spark = lines.sparkSession
+    return max(lines.count() // int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
 def scan_hot_keys(hot: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -238,7 +242,8 @@ def judge_lines(t: Tables, lines: DataFrame, hot_lines: int | None = None) -> Da
     the opening store stock of ``t``.
 
     Lines of ordinary keys are folded key by key, keys spread over all tasks.
-    Lines of hot keys (see :func:`hot_keys`) are first cut down by
+    Lines of hot keys (more than ``hot_lines``, by default one task's
+    :func:`fair_share` of the input lines) are first cut down by
     :func:`scan_hot_keys`, so what reaches the fold for them is only what
     may still fit once their stock has run short."""
     ctx = _stateless_status(line_context(t, lines.distinct()))
@@ -246,7 +251,7 @@ def judge_lines(t: Tables, lines: DataFrame, hot_lines: int | None = None) -> Da
         *_LINE, "status", F.lit(None).cast("long").alias("on_hand_after")
     )
     candidates = ctx.filter(F.col("status").isNull()).select(*_LINE, "opening")
-    hot = hot_keys(candidates, hot_lines).withColumn("_hot", F.lit(True))
+    hot = hot_keys(candidates, fair_share(lines) if hot_lines is None else hot_lines).withColumn("_hot", F.lit(True))
     # Under the default fair-share rule there are at most as many hot keys as
     # partitions, so broadcasting them is bounded; a caller's own threshold
     # may select more, and then the join is left to adaptive execution.
