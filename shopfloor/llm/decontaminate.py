@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,18 +142,21 @@ def item_blocks(items: DataFrame, item_id: str, text: str, limit: int) -> Iterat
         yield block
 
 
+def _matcher(index: Broadcast):
+    """An Arrow function that looks texts up in one broadcast index."""
+
+    @F.arrow_udf(LEAK_TYPE)
+    def match(column: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("overlap", pa.float64())]))
+        return pa.array([index.value.leaks(t.as_py() or "") for t in column], kind)
+
+    return match
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", leaks: str = "leaks", block_chars: int = 8_000_000) -> DataFrame:
     """``docs`` with the test items that each whole text contains in column
     ``leaks``, which replaces a column of that name.  The items are indexed in
     blocks of ``block_chars``; each block is matched with all documents."""
-    found = []
-    for block in item_blocks(items, item_id, item_text, block_chars):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block))
-        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("overlap", pa.float64())]))
-
-        def match(column: pa.Array, index=index, kind=kind) -> pa.Array:
-            return pa.array([index.value.leaks(t.as_py() or "") for t in column], kind)
-
-        match.__annotations__ = {"column": pa.Array, "return": pa.Array}
-        found.append(F.arrow_udf(match, LEAK_TYPE)(F.col(text)))
+    spark = docs.sparkSession.sparkContext
+    found = [_matcher(spark.broadcast(ItemIndex(block)))(F.col(text)) for block in item_blocks(items, item_id, item_text, block_chars)]
     return docs.withColumn(leaks, F.concat(*found) if found else F.array().cast(LEAK_TYPE))
