@@ -102,6 +102,6 @@ def mask_secrets(docs: DataFrame, text: str = "text", placeholder: str = "[secre
     @F.arrow_udf("string")
     def clean(column: pa.Array) -> pa.Array:
         scanner = NoveltyScanner(novelty)
-        return pa.array([mask(t, scanner.spans(t or ""), placeholder) for t in map(pa.Scalar.as_py, column)], pa.string())
+        return pa.array([mask(t, scanner.spans(t or ""), placeholder) for t in column.to_pylist()], pa.string())
 
     return docs.withColumn(text, clean(F.col(text)))
