@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.session import checkpoint_root
+from shopfloor.session import checkpoint_root, checkpointed
 
 _LOCAL_BITS = 33
 
@@ -38,7 +38,7 @@ def number_rows(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).transform(checkpointed)
     mono = F.monotonically_increasing_id()
     located = ordered.select(
         "*",
@@ -79,7 +79,7 @@ def running_sum(
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *keys, *order).checkpoint(eager=True)
+    ordered = df.repartitionByRange(n, *keys, *order).transform(checkpointed)
     parted = ordered.withColumn("_piece", F.spark_partition_id())
     sums = parted.groupBy("_piece", *keys).agg(F.sum(value).alias("_piece_sum"))
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

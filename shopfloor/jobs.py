@@ -370,9 +370,8 @@ def incremental_snapshot_refresh(spark: SparkSession, tables_dir: str, root: str
     t = _t(spark, tables_dir)
     base = root or run_folder(spark, "incremental_snapshot")
     snapshots.inventory_snapshot(t, join_path(base, "snapshot"))
-    log = join_path(base, "changes")
-    changes.capture_inventory_changes(t, log)
-    return changes.incremental_snapshot_refresh(t, join_path(base, "snapshot"), log)
+    recorded = changes.capture_inventory_changes(t, join_path(base, "changes"))
+    return changes.incremental_snapshot_refresh(t, join_path(base, "snapshot"), recorded)
 
 
 def layout_by_name(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.session import checkpointed
 from shopfloor.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -90,7 +91,7 @@ def apply_stock_adjustments(t: Tables, out: str, requests: DataFrame | None = No
     """Apply the accepted adjustments to both inventories, write
     ``store_contains`` and ``stock_contains`` under ``out`` and return one
     outcome row per seq."""
-    judged = judge_adjustments(t["stock_adjustment"] if requests is None else requests, t["product"]).checkpoint(eager=True)
+    judged = judge_adjustments(t["stock_adjustment"] if requests is None else requests, t["product"]).transform(checkpointed)
     accepted = judged.filter(F.col("status") == ACCEPTED)
     stores, store_changed = _apply(t["store_contains"], accepted, "store_id")
     stocks, stock_changed = _apply(t["stock_contains"], accepted, "stock_id")

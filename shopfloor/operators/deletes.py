@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.exprs import fails
 from shopfloor.operators.integrity import invoice_checks
+from shopfloor.session import checkpointed
 from shopfloor.sources.schemas import REFERENCE_TABLES
 from shopfloor.sources.tables import Tables
 
@@ -77,7 +78,7 @@ def delete_cascade(t: Tables, target: str, ids: DataFrame, out: str) -> DataFram
     spark = t.spark
     known = ids.select("id").distinct().join(t[target].select("id"), "id", "left_semi")
     blocked = delete_blocked(t, target, known).select("id")
-    doomed = known.join(blocked, "id", "left_anti").checkpoint(eager=True)
+    doomed = known.join(blocked, "id", "left_anti").transform(checkpointed)
 
     tables = {name: t[name].distinct() for name in REFERENCE_TABLES}
     removed: dict[str, DataFrame] = {target: doomed}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.exprs import blank_to_null, fails, is_missing, key_text, violations
+from shopfloor.session import checkpointed
 from shopfloor.sources.schemas import (
     DEFAULT_WIDTH,
     ENUMS,
@@ -287,13 +288,13 @@ def quarantine_invalid_rows(t: Tables, out_path: str) -> DataFrame:
     """
     spark = t.spark
     with ThreadPoolExecutor(max_workers=len(REFERENCE_TABLES)) as pool:
-        copies_once = dict(zip(REFERENCE_TABLES, pool.map(lambda n: t[n].distinct().checkpoint(eager=True), REFERENCE_TABLES)))
+        copies_once = dict(zip(REFERENCE_TABLES, pool.map(lambda n: t[n].distinct().transform(checkpointed), REFERENCE_TABLES)))
     deduped = t.with_tables(**copies_once)
     found = (
         validate(deduped)
         .groupBy("table_name", "row_key")
         .agg(F.array_sort(F.collect_set("rule")).alias("failed_rules"))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     def split(table: str) -> tuple:
         rules = found.filter(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "failed_rules")
@@ -336,7 +337,7 @@ def judge_inserts(t: Tables, table: str, rows: DataFrame, also: dict[str, DataFr
     non-NULL reference must resolve to a current row or to a row of ``also``
     (new rows of the referenced table admitted in the same batch)."""
     schema_cols = [f.name for f in SCHEMAS[table].fields]
-    new = insert_rows(t.spark.createDataFrame([], SCHEMAS[table]), rows).checkpoint(eager=True)
+    new = insert_rows(t.spark.createDataFrame([], SCHEMAS[table]), rows).transform(checkpointed)
     key = PRIMARY_KEYS[table]
     checks = [F.when(cond, F.lit(name)) for name, cond in row_rules(table)]
     any_missing = reduce(lambda a, b: a | b, [is_missing(F.col(c)) for c in key])
@@ -365,7 +366,7 @@ def insert_validated(
     and ``<out>/<table>_rejected``, the refused rows with their failed rules;
     return both as read back.  The current table is read, never
     overwritten."""
-    judged = judge_inserts(t, table, rows, also).checkpoint(eager=True)
+    judged = judge_inserts(t, table, rows, also).transform(checkpointed)
     admitted = judged.filter(F.size("failed_rules") == 0).drop("failed_rules")
     insert_rows(t[table], admitted).write.mode("overwrite").parquet(f"{out}/{table}")
     judged.filter(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{out}/{table}_rejected")

@@ -206,15 +206,12 @@ def stock_value_by_warehouse(t: Tables) -> DataFrame:
 
 def store_product_quantity(t: Tables, store_id: int = 1, name: str = "Laptop") -> DataFrame:
     """On-hand quantity of a named product in a store.  A name carried by two
-    or more products makes the query fail when it runs."""
+    or more products is an error, whichever store is asked for."""
     ids = t["product"].filter(F.col("name") == name).select(F.col("id").alias("product_id")).distinct()
-    matches = ids.select(F.count(F.lit(1))).scalar()
-    held = t["store_contains"].filter(F.col("store_id") == store_id).distinct().join(ids, "product_id", "left_semi")
-    guarded = F.when(
-        matches >= 2,
-        F.raise_error(F.lit(f"product name {name!r} is ambiguous: several products carry it")),
-    ).otherwise(F.col("quantity"))
-    return held.select(guarded.cast("long").alias("quantity"))
+    if ids.limit(2).count() > 1:
+        raise ValueError(f"product name {name!r} is ambiguous: several products carry it")
+    held = t["store_contains"].filter(F.col("store_id") == store_id).distinct()
+    return held.join(ids, "product_id", "left_semi").select(F.col("quantity").cast("long").alias("quantity"))
 
 
 def well_stocked_inventory(snapshot: DataFrame, above: int = 50) -> DataFrame:

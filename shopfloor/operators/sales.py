@@ -37,7 +37,7 @@ from shopfloor.functions.exprs import iso_date, iso_instant, poisoned_sum
 from shopfloor.functions.ids import number_rows
 from shopfloor.operators.reports import opening_stock
 from shopfloor.operators.stock_guard import ACCEPTED, CONSTRAINT, INSUFFICIENT, NOT_STOCKED
-from shopfloor.session import ship_package
+from shopfloor.session import checkpointed, ship_package
 from shopfloor.sources.schemas import TOTAL
 from shopfloor.sources.tables import Tables
 
@@ -196,7 +196,7 @@ def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = N
         lines.filter(F.col("store_id").isNotNull())
         .join(opening, ["store_id", "product_id"], "left")
         .select("store_id", "seq", "product_id", F.col("opening").isNotNull().alias("stocked"), "opening")
-    ).checkpoint(eager=True)
+    ).transform(checkpointed)
     per_basket = marked.groupBy("seq").agg(
         F.max(F.col("_unsafe").cast("int")).alias("_any_unsafe"),
         F.max((~F.col("stocked")).cast("int")).alias("_any_unstocked"),
@@ -284,9 +284,9 @@ def process_sale_requests(
     spark = t.spark
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     resolved = resolve_requests(t, t["sale_request"] if requests is None else requests, first_invoice_id)
-    resolved = resolved.checkpoint(eager=True)
+    resolved = resolved.transform(checkpointed)
     decisions, lines = decide_baskets(t, resolved, opening)
-    decisions = decisions.checkpoint(eager=True)
+    decisions = decisions.transform(checkpointed)
 
     totals = lines.groupBy("seq").agg(poisoned_sum(F.col("price")).alias("_total"), F.lit(True).alias("_has_lines"))
     outcomes = (
@@ -338,7 +338,7 @@ def process_sale_requests(
 def close_shifts(t: Tables, out: str) -> DataFrame:
     """Shifts closed by the accepted sales: one row per distinct shift with
     its old and new finish time; writes the new operates table to ``out``."""
-    resolved = resolve_requests(t, t["sale_request"]).checkpoint(eager=True)
+    resolved = resolve_requests(t, t["sale_request"]).transform(checkpointed)
     decisions, _ = decide_baskets(t, resolved)
     accepted = resolved.join(decisions.filter(F.col("status") == ACCEPTED), "seq")
     close_shift_rows(t["operates"], accepted).write.mode("overwrite").parquet(f"{out}/closed_shifts")
@@ -359,7 +359,7 @@ def basket_failure_reasons(t: Tables) -> DataFrame:
     status, with the procedure's error text.  The deciding product is the
     lowest product id whose line failed; a basket refused for its register
     (constraint_violation) has none and is not counted here."""
-    resolved = resolve_requests(t, t["sale_request"]).checkpoint(eager=True)
+    resolved = resolve_requests(t, t["sale_request"]).transform(checkpointed)
     decisions, _ = decide_baskets(t, resolved)
     failed = decisions.filter(F.col("status").isin(NOT_STOCKED, INSUFFICIENT)).join(
         resolved.select("seq", "store_id"), "seq"

@@ -37,7 +37,7 @@ from shopfloor.operators.adjustments import _apply, judge_adjustments
 from shopfloor.operators.reports import opening_stock
 from shopfloor.operators.sales import basket_lines, distinct_requests
 from shopfloor.operators.stock_guard import ACCEPTED, CONSTRAINT, INSUFFICIENT, NOT_STOCKED
-from shopfloor.session import ship_package
+from shopfloor.session import checkpointed, ship_package
 from shopfloor.sources.schemas import TOTAL
 from shopfloor.sources.tables import Tables
 
@@ -131,7 +131,7 @@ def run_sessions(t: Tables, out: str, sales_first_on_tie: bool = True) -> DataFr
             F.when(F.col("_store_ok"), F.col("_reg_store")).alias("store_id"),
             F.when(F.col("ts").isNull() | F.col("_reg_ok").isNull(), F.lit(CONSTRAINT)).alias("pre_status"),
         )
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     live = reqs.filter(F.col("pre_status").isNull())
     lines = basket_lines(t, live)
@@ -144,7 +144,7 @@ def run_sessions(t: Tables, out: str, sales_first_on_tie: bool = True) -> DataFr
     )
 
     # Back-office session: adjustments judged alone.
-    judged = judge_adjustments(t["stock_adjustment"], t["product"]).checkpoint(eager=True)
+    judged = judge_adjustments(t["stock_adjustment"], t["product"]).transform(checkpointed)
     accepted_adj = judged.filter(F.col("status") == ADJ_ACCEPTED)
 
     sale_events = lines.filter(F.col("store_id").isNotNull()).select(
@@ -159,7 +159,7 @@ def run_sessions(t: Tables, out: str, sales_first_on_tie: bool = True) -> DataFr
         sale_events.unionByName(adj_events)
         .join(opening, ["store_id", "product_id"], "left")
         .withColumn("stocked", F.col("opening").isNotNull())
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     # A stocked (store, product) is safe when even every basket that wants it
     # succeeding, after every positive adjustment, leaves a unit for each:
@@ -201,7 +201,7 @@ def run_sessions(t: Tables, out: str, sales_first_on_tie: bool = True) -> DataFr
     )
     decisions = (
         fixed.unionByName(empty).unionByName(storeless).unionByName(settled).unionByName(folded)
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
 
     totals = lines.groupBy("seq").agg(poisoned_sum(F.col("price")).alias("_total"), F.lit(True).alias("_has_lines"))

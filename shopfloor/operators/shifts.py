@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.ids import number_rows
+from shopfloor.session import path_exists
 
 AUDIT_ORDER = ("start_time", "person_id", "cash_register_id", "finish_time")
 
@@ -35,8 +36,13 @@ def started_log(shifts: DataFrame, first_log_id: int, now: dt.datetime) -> DataF
     )
 
 
-def audit_shift_changes(operates: DataFrame, out: str, now: dt.datetime, first_log_id: int = 0) -> DataFrame:
-    """Append the log rows of every inserted shift to the log at ``out``."""
-    log = started_log(operates, first_log_id, now)
+def audit_shift_changes(operates: DataFrame, out: str, now: dt.datetime) -> DataFrame:
+    """Append the log rows of every inserted shift to the log at ``out`` and
+    return them.  Ids continue after the highest one in the log."""
+    spark = operates.sparkSession
+    last = 0
+    if path_exists(spark, out):
+        last = spark.read.schema("log_id long").parquet(out).agg(F.max("log_id")).first()[0] or 0
+    log = started_log(operates, last, now)
     log.write.mode("append").parquet(out)
-    return operates.sparkSession.read.parquet(out).filter(F.col("log_id") > first_log_id)
+    return spark.read.schema(log.schema).parquet(out).filter(F.col("log_id") > last)

@@ -3,7 +3,7 @@ SELECT DISTINCT * FROM (
   UNION ALL
   SELECT 'person' AS table_name, 'format:contact' AS rule, concat_ws('|', coalesce(CAST(id AS VARCHAR), '')) AS row_key FROM person WHERE NOT (contact IS NULL OR CAST(contact AS VARCHAR) = '') AND NOT regexp_matches(contact, '^\+[0-9]{12}\z')
   UNION ALL
-  SELECT 'person' AS table_name, 'format:email' AS rule, concat_ws('|', coalesce(CAST(id AS VARCHAR), '')) AS row_key FROM person WHERE NOT (email IS NULL OR CAST(email AS VARCHAR) = '') AND NOT regexp_matches(email, '^[A-Za-z0-9._%+-]+@gmail.com\z')
+  SELECT 'person' AS table_name, 'format:email' AS rule, concat_ws('|', coalesce(CAST(id AS VARCHAR), '')) AS row_key FROM person WHERE NOT (email IS NULL OR CAST(email AS VARCHAR) = '') AND NOT regexp_matches(email, '^[A-Za-z0-9._%+-]+@gmail(?s:.)com\z')
   UNION ALL
   SELECT 'person' AS table_name, 'format:salary' AS rule, concat_ws('|', coalesce(CAST(id AS VARCHAR), '')) AS row_key FROM person WHERE NOT (salary IS NULL OR CAST(salary AS VARCHAR) = '') AND NOT regexp_matches(salary, '^[0-9]+\.[0-9]{2}€\z')
   UNION ALL

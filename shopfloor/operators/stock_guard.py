@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.ids import running_sum
 
 from shopfloor.operators.reports import opening_stock
-from shopfloor.session import ship_package
+from shopfloor.session import checkpointed, ship_package
 from shopfloor.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -203,14 +203,14 @@ def scan_hot_keys(hot: DataFrame) -> tuple[DataFrame, DataFrame]:
     falls, so later first lines asking for more are refused at once and only
     those asking for at most ``_left`` are folded, starting from ``_left``.
     Keys with a zero or negative first line are folded whole."""
-    flagged = split_by_demand(hot).checkpoint(eager=True)
+    flagged = split_by_demand(hot).transform(checkpointed)
     scan = flagged.filter(F.col("_scan"))
     firsts = running_sum(scan.filter(F.col("_rep")), _KEY, ["invoice_id"], "quantity", "_used")
     in_prefix = F.col("_used") <= F.col("opening")
     left = firsts.groupBy(*_KEY).agg(
         (F.max("opening") - F.coalesce(F.max(F.when(in_prefix, F.col("_used"))), F.lit(0))).alias("_left")
     )
-    firsts = firsts.join(left, _KEY).checkpoint(eager=True)
+    firsts = firsts.join(left, _KEY).transform(checkpointed)
     prefix = _outcome(firsts.filter(in_prefix), ACCEPTED, F.col("opening") - F.col("_used"))
     residual = firsts.filter(~in_prefix)
     short = _outcome(residual.filter(F.col("quantity") > F.col("_left")), INSUFFICIENT)

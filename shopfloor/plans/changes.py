@@ -3,12 +3,15 @@ incremental snapshot refresh it drives."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.reports import opening_stock
 from shopfloor.operators.stock_guard import deduct_sold_stock
 from shopfloor.plans.snapshots import SnapshotStore, inventory_rows
+from shopfloor.session import join_path
 from shopfloor.sources.tables import Tables
 
 CHANGE_SCHEMA = "store_id long, product_id long, op string, old_quantity long, new_quantity long"
@@ -39,42 +42,30 @@ def inventory_versions(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def capture_inventory_changes(t: Tables, log_path: str) -> DataFrame:
-    """Append inventory changes caused by the sale lines to a change log and
-    return them.  Store locations and product names are compared by id the
-    same way; they are unchanged by sales, so they add rows only when given
-    changed tables."""
+    """Append the inventory changes caused by the sale lines to a change log, as
+    a run of their own, and return them."""
     before, after = inventory_versions(t)
     changes = capture_changes(before, after, ["store_id", "product_id"], "quantity").select(
         "store_id", "product_id", "op", F.col("old_quantity").cast("long"), F.col("new_quantity").cast("long")
     )
-    changes.write.mode("append").parquet(log_path)
-    return t.spark.read.schema(CHANGE_SCHEMA).parquet(log_path)
+    run = join_path(log_path, f"run={uuid.uuid4().hex}")
+    changes.write.parquet(run)
+    return t.spark.read.schema(CHANGE_SCHEMA).parquet(run)
 
 
-def incremental_snapshot_refresh(t: Tables, root: str, log_path: str) -> DataFrame:
-    """Bring the stored snapshot up to date from the change log.
+def incremental_snapshot_refresh(t: Tables, root: str, changes: DataFrame) -> DataFrame:
+    """Bring the stored snapshot up to date from recorded changes.
 
-    Only keys named in the change log, plus keys whose stored rows are not
-    already the single per-pair value the refreshed snapshot holds (pairs
-    stored as several rows, or as a NULL that now reads 0), are rebuilt from
-    the new inventory; every other stored row is kept.  The result is
-    published as a new version as a whole.
-    """
-    spark = t.spark
-    store = SnapshotStore(spark, root)
-    stored = store.read()
-    before, after = inventory_versions(t)
-    changed = spark.read.schema(CHANGE_SCHEMA).parquet(log_path).select("store_id", "product_id").distinct()
-    per_key = stored.groupBy("store_id", "product_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("quantity", ignorenulls=False).alias("_q")
-    )
-    unclean = (
-        per_key.join(before.withColumnRenamed("quantity", "_b"), ["store_id", "product_id"], "left")
-        .filter((F.col("_rows") != 1) | ~F.col("_q").eqNullSafe(F.col("_b")))
-        .select("store_id", "product_id")
-    )
-    rebuild = changed.unionByName(unclean).distinct()
-    kept = stored.join(rebuild, ["store_id", "product_id"], "left_anti")
-    fresh = inventory_rows(t, after.join(rebuild, ["store_id", "product_id"], "left_semi"))
-    store.publish(kept.unionByName(fresh))
+    A changed pair takes its new quantity from the record; any other keeps the
+    sum of its stored rows, so a pair stored as several rows becomes one and an
+    unknown quantity 0.  Only inserted pairs need their store and product looked
+    up.  The result is published as a new version as a whole."""
+    keys = ["store_id", "product_id"]
+    store = SnapshotStore(t.spark, root)
+    stored = store.read().groupBy("store_id", "location", "product_id", "name").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
+    recorded = changes.select(*keys, "op", "new_quantity")
+    updated = stored.join(recorded, keys, "left").where("op IS NULL OR op != 'delete'")
+    quantity = F.when(F.col("op").isNull(), F.col("quantity")).otherwise(F.col("new_quantity")).alias("quantity")
+    inserted = recorded.where("op = 'insert'").select(*keys, F.col("new_quantity").alias("quantity"))
+    store.publish(updated.select("store_id", "location", "product_id", "name", quantity).unionByName(inventory_rows(t, inserted)))
     return store.read()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shopfloor.functions.exprs import blank_to_null
 from shopfloor.sources.schemas import RAW_TABLES, SCHEMAS
-from shopfloor.sources.tables import Tables
+from shopfloor.sources.tables import Tables, table_path
 
 
 def typed(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -41,7 +41,7 @@ def ingest_retail_tables(t: Tables, out: str, tables: list[str] | None = None) -
     names = list(tables or RAW_TABLES)
 
     def write(name: str) -> None:
-        typed(t[name], SCHEMAS[name]).write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+        typed(t[name], SCHEMAS[name]).write.mode("overwrite").parquet(table_path(out, name))
 
     # The tables are independent: write them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
@@ -50,7 +50,7 @@ def ingest_retail_tables(t: Tables, out: str, tables: list[str] | None = None) -
     for name in names:
         schema = SCHEMAS[name]
         raw = t[name]
-        target = f"{out.rstrip('/')}/{name}"
+        target = table_path(out, name)
         stats = raw.agg(F.count(F.lit(1)).alias("rows_read"), empty_string_count(schema).alias("empty_strings_nulled"))
         written = spark.read.schema(schema).parquet(target).select(F.count(F.lit(1))).scalar()
         rows.append(

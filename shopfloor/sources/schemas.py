@@ -116,7 +116,7 @@ DEFAULT_WIDTH = 100
 FORMAT_PATTERNS: list[tuple[str, str, str]] = [
     ("product", "size", r"^[0-9]{1,10}x[0-9]{1,10}x[0-9]{1,10}(mm|cm|dm|m)\z"),
     ("person", "contact", r"^\+[0-9]{12}\z"),
-    ("person", "email", r"^[A-Za-z0-9._%+-]+@gmail.com\z"),
+    ("person", "email", r"^[A-Za-z0-9._%+-]+@gmail(?s:.)com\z"),
     ("person", "salary", r"^[0-9]+\.[0-9]{2}€\z"),
     ("operates", "start_time", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"),
     ("operates", "finish_time", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"),

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopfloor.session import path_exists
 from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import table_path
 
 
 def stream_table(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one table.  ``source`` is either a folder of Parquet
-    files of that table, or the folder holding ``<table>.parquet``."""
+    files of that table, or the folder holding ``<table>.parquet``, which may
+    be one file or a folder of part files."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    single = os.path.join(source.replace("file:", ""), f"{table}.parquet")
-    if os.path.isfile(single):
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+    if path_exists(spark, table_path(source, table)):
+        # As a pattern, the path may name a single file too.
+        return reader.parquet(table_path(source, f"{{{table}}}"))
     return reader.parquet(source)
 
 
@@ -31,12 +32,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The rows at ``path``, or None if nothing was written there yet."""
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         df = reader.parquet(path)
         df.limit(0).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from shopfloor.functions.exprs import fails, is_missing
 from shopfloor.operators.integrity import invoice_checks
+from shopfloor.session import checkpointed
 from shopfloor.sources.schemas import DEFAULT_WIDTH, ENUMS, NARROW_WIDTHS, REQUIRED, SCHEMAS
 from shopfloor.sources.tables import Tables
 from shopfloor.streaming.common import BatchLog, run_available, stream_table
@@ -54,7 +55,7 @@ def stream_quarantine_invoices(spark: SparkSession, tables: Tables, source: str,
     def route(batch: DataFrame, batch_id: int) -> None:
         folder = log.folder(batch_id)
         checked = invoice_rule_failures(batch, people, regs).withColumn("admitted", F.size("failed_rules") == 0)
-        checked = checked.checkpoint(eager=True)
+        checked = checked.transform(checkpointed)
         checked.filter("admitted").drop("admitted", "failed_rules").write.mode("overwrite").parquet(f"{folder}/admitted")
         checked.filter(~F.col("admitted")).drop("admitted").write.mode("overwrite").parquet(f"{folder}/quarantined")
         checked.select("id", "admitted", "failed_rules").write.mode("overwrite").parquet(f"{folder}/results")

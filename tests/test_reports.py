@@ -45,3 +45,12 @@ def test_report_filters_reach_the_scan(spark):
     assert "EqualTo(stock_id,1)" in _pushed(jobs.warehouse_products(spark, tables))
     assert "EqualTo(type,sale)" in _pushed(jobs.store_performance(spark, tables))
     assert "EqualTo(type,order)" in _pushed(jobs.order_status_counts(spark, tables))
+
+
+def test_product_quantity_by_name(spark, scratch):
+    spark.createDataFrame([(1, "pen"), (2, "cup"), (3, "cup")], "id long, name string").write.parquet(f"{scratch}/product.parquet")
+    spark.createDataFrame([(1, 1, 7), (1, 1, 7), (1, 1, None), (2, 1, 9)], "store_id long, product_id long, quantity long").write.parquet(f"{scratch}/store_contains.parquet")
+    assert sorted(jobs.store_product_quantity(spark, scratch, 1, "pen").collect(), key=str) == [(7,), (None,)]
+    assert jobs.store_product_quantity(spark, scratch, 1, "hat").count() == 0
+    with pytest.raises(ValueError, match="ambiguous"):
+        jobs.store_product_quantity(spark, scratch, 1, "cup")

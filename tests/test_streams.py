@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from shopfloor import jobs
+from shopfloor.sources.schemas import RAW_TABLES, SCHEMAS
 from shopfloor.sources.tables import Tables
 from shopfloor.streaming.adjustments import final_inventories, stream_stock_adjustments
 from shopfloor.streaming.sale_lines import stream_sale_lines
@@ -162,3 +163,16 @@ def test_stream_quarantine_reports_the_batch_rules(spark, scratch):
         rules = want.get(r["id"], set())
         assert r["failed_rules"] == sorted(rules), r["id"]
         assert r["admitted"] == (not rules)
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    """Part files as Spark writes them, beside the other tables."""
+    tables = os.path.join(scratch, "tables")
+    for name in RAW_TABLES:
+        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{sf_dir(FOLDER)}/{name}.parquet")
+        rows.repartition(2).write.parquet(f"{tables}/{name}.parquet")
+    audit = jobs.stream_shift_audit(spark, tables, out=os.path.join(scratch, "audit")).drop("log_time")
+    assert spark_rows(audit) == spark_rows(jobs.audit_shift_changes(spark, tables, os.path.join(scratch, "log")).drop("log_time"))
+    revenue = jobs.stream_store_revenue(spark, tables, out=os.path.join(scratch, "revenue"))
+    assert revenue.count() == jobs.store_performance(spark, tables).count() > 0
+

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor import jobs
+from shopfloor.plans.changes import capture_changes
 from shopfloor.operators import deletes
 from shopfloor.plans import snapshots
 from shopfloor.sources.schemas import RAW_TABLES, REFERENCE_TABLES, SCHEMAS
@@ -198,12 +199,12 @@ def test_ingest_is_typed_and_repeatable(spark, scratch):
         assert (first[name]["rows_read"], first[name]["rows_written"], first[name]["empty_strings_nulled"]) == (
             len(raw), len(raw), empties
         ), name
-        typed = spark.read.parquet(os.path.join(out, name))
+        typed = spark.read.parquet(os.path.join(out, f"{name}.parquet"))
         assert typed.schema == SCHEMAS[name], name
-    snapshot = {name: spark_rows(spark.read.parquet(os.path.join(out, name))) for name in ("person", "product")}
+    snapshot = {name: spark_rows(spark.read.parquet(os.path.join(out, f"{name}.parquet"))) for name in ("person", "product")}
     jobs.ingest_retail_tables(spark, tables, out)
     for name, rows in snapshot.items():
-        assert spark_rows(spark.read.parquet(os.path.join(out, name))) == rows
+        assert spark_rows(spark.read.parquet(os.path.join(out, f"{name}.parquet"))) == rows
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -281,3 +282,30 @@ def test_insert_validated_admits_the_sale_procedure_output(spark, scratch):
     for name in ("invoice", "invoice_contains"):
         assert got[name]["rows_offered"] > 0
         assert got[name]["rejected"] == 0, name
+
+
+def test_a_second_audit_continues_the_log(spark, scratch):
+    log = os.path.join(scratch, "log")
+    first = jobs.audit_shift_changes(spark, sf_dir("odd"), log).count()
+    ids = sorted(r["log_id"] for r in jobs.audit_shift_changes(spark, sf_dir("odd"), log).select("log_id").collect())
+    assert ids == list(range(first + 1, 2 * first + 1))
+
+
+def test_a_second_capture_returns_only_its_own_changes(spark, scratch):
+    log = os.path.join(scratch, "changes")
+    runs = [spark_rows(jobs.capture_inventory_changes(spark, sf_dir("odd"), log)) for _ in range(2)]
+    assert runs[0] == runs[1]
+    assert spark.read.parquet(log).count() == 2 * len(runs[0])
+
+
+def test_changes_of_every_kind_are_captured(spark):
+    old = spark.createDataFrame([(1, 5), (2, 6), (3, None), (4, 7), (6, None)], "id long, q long")
+    new = spark.createDataFrame([(1, 5), (2, 8), (3, None), (5, 9), (6, 1)], "id long, q long")
+    got = {tuple(r) for r in capture_changes(old, new, ["id"], "q").collect()}
+    assert got == {(2, "update", 6, 8), (4, "delete", 7, None), (5, "insert", None, 9), (6, "update", None, 1)}
+
+
+def test_reports_run_on_ingested_tables(spark, scratch):
+    out = os.path.join(scratch, "typed")
+    jobs.ingest_retail_tables(spark, sf_dir("odd"), out)
+    assert spark_rows(jobs.store_performance(spark, out)) == spark_rows(jobs.store_performance(spark, sf_dir("odd")))
