@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.texts import spread, text_slices
 
 SPACE = "▁"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _NONE = np.iinfo(np.int32).max
 
 
@@ -196,29 +196,38 @@ def load_codec(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the ids of every whole text in column ``ids``, which
-    replaces a column of that name."""
+def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the ids of every whole text in column ``ids`` and, if a name
+    is given, what these ids decode to in column ``decoded``.  Both replace
+    columns of their names."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(column: pa.Array) -> pa.Array:
         codec = load_codec(model_file)
-        parts = [codec.encode(texts) for texts in text_slices(column)]
-        flat = np.concatenate([np.empty(0, np.int32), *(p[0] for p in parts)])
-        lengths = np.concatenate([np.empty(0, np.int64), *(p[1] for p in parts)])
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(flat))
+        lists, back = [], []
+        for texts in text_slices(column):
+            flat, lengths = codec.encode(texts)
+            lists.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(flat)))
+            back.append(pa.array(codec.decode(flat, lengths) if decoded else [None] * len(texts), pa.string()))
+        lists, back = pa.chunked_array(lists, pa.list_(pa.int32())), pa.chunked_array(back, pa.string())
+        return pa.StructArray.from_arrays([lists.combine_chunks(), back.combine_chunks()], ["ids", "decoded"])
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    made = {ids: "_pieces.ids"} | ({decoded: "_pieces.decoded"} if decoded else {})
+    coded = docs.withColumn("_pieces", encode(F.col(text)))
+    return coded.select(*[F.col(f"`{c}`") for c in docs.columns if c not in made], *[F.col(x).alias(c) for c, x in made.items()])
 
 
-def decode_ids(docs: DataFrame, model_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+def decode_ids(docs: DataFrame, model_file: str, ids: str = "token_ids", text: str = "decoded", batch: int = 1_000_000) -> DataFrame:
     """``docs`` with the text of every id sequence (null: empty) in column
-    ``text``, which replaces a column of that name."""
+    ``text``, which replaces a column of that name.  About ``batch`` ids are
+    decoded at a time."""
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        flat = column.flatten().to_numpy(zero_copy_only=False)
-        return pa.array(load_codec(model_file).decode(flat, lengths.astype(np.int64)), pa.string())
+        lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        flat, ends = column.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(lengths))
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] + batch, batch)).clip(max=len(lengths)))
+        parts = [load_codec(model_file).decode(flat[ends[a] : ends[b]], lengths[a:b]) for a, b in pairwise([*cuts, len(lengths)])]
+        return pa.array([t for part in parts for t in part], pa.string())
 
     return docs.withColumn(text, decode(F.col(ids)))

@@ -13,7 +13,7 @@ from shopfloor.llm.language_id import fit_languages, identify_languages
 from shopfloor.llm.language_model import score_texts
 from shopfloor.llm.main_text import extract_main_text
 from shopfloor.llm.near_duplicates import near_duplicates
-from shopfloor.llm.piece_codec import decode_ids, encode_texts
+from shopfloor.llm.piece_codec import encode_texts
 from shopfloor.llm.quality_rules import STATS, judge, measure_texts
 from shopfloor.llm.secret_scan import find_secrets
 from shopfloor.llm.token_counts import count_tokens
@@ -42,7 +42,7 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
     """SentencePiece ids of every document and what they decode to, as digests."""
     model_file = model_file or tokenizer_path("piece_bpe_32k.model")
-    coded = decode_ids(encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file), model_file)
+    coded = encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), model_file, decoded="decoded")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
