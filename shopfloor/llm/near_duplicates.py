@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import connected_components, saved
+from shopfloor.llm.tables import connected_components, maybe_among, saved
 from shopfloor.llm.texts import run_hashes, spread, word_hashes
 
 POINT_GROUPS = 64
@@ -233,7 +233,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         first, links = match_sets(own, copies, piece, table["task"][0].as_py()["across"], percent)
         return pa.table({"a": node, "b": node[first], "links": links})
 
-    members = clustered.join(rows.select(F.col("row").alias("node"), "text"), "node")
+    texts = rows.select(F.col("row").alias("node"), "text")
+    members = clustered.join(texts.where(maybe_among(texts, "node", clustered, "node")), "node")
     found = saved(members.groupBy("root", "task").applyInArrow(verify, "a long, b long, links long"), "links")
     joined = connected_components(found.select("a", "b"))
     linked = sets.join(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -252,5 +253,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the one of the smallest
     key.  Documents without words all stay."""
-    gone = near_duplicates(docs, key, text, shingle, percent).where(~F.col("stays")).select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(gone, "_row", "left_anti").drop("_row")
+    gone = saved(near_duplicates(docs, key, text, shingle, percent).where(~F.col("stays")).select(F.col("row").alias("_row")), "copies")
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    open_rows = maybe_among(rows, "_row", gone, "_row")
+    return rows.where(~open_rows).union(rows.where(open_rows).join(gone, "_row", "left_anti").select(*rows.columns)).drop("_row")

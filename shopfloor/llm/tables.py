@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.session import run_folder
 
+#: 64-bit words of the filter that spares rows a shuffle: 8 MB.
+FILTER_WORDS = 1 << 20
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder and read
@@ -16,6 +21,30 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def maybe_among(rows: DataFrame, row: str, keys: DataFrame, key: str) -> Column:
+    """A condition on ``rows`` that holds for every ``row`` that occurs as a
+    ``key``, and for few others: a Bloom filter of fixed size.  It keeps wide rows
+    out of a shuffle before the exact join.  With more keys than the filter can
+    tell apart it lets more rows through, and the join stays right."""
+
+    def spots(column: str) -> Column:
+        return F.array(*[F.pmod(F.xxhash64(F.col(column), F.lit(k)), F.lit(FILTER_WORDS * 64)) for k in range(3)])
+
+    bits = keys.select(F.explode(spots(key)).alias("spot")).groupBy(F.floor(F.col("spot") / 64).alias("word"))
+    words = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(spot % 64 as int))")).alias("bits")).toArrow()
+    data = np.zeros(FILTER_WORDS, np.int64)
+    data[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(data)
+
+    @F.arrow_udf("boolean")
+    def held(column: pa.Array) -> pa.Array:
+        spot = column.flatten().to_numpy()
+        found = shared.value[spot >> 6] >> (spot & 63) & 1
+        return pa.array(found.reshape(-1, 3).all(axis=1))
+
+    return held(spots(row))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b: long), where root is the
     smallest node that can be reached.
