@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.decontaminate import find_leaks
 from shopfloor.llm.language_id import fit_languages, identify_languages
 from shopfloor.llm.near_duplicates import drop_near_duplicates
-from shopfloor.llm.piece_codec import decode_ids, encode_texts
+from shopfloor.llm.piece_codec import encode_texts
 from shopfloor.llm.queries import tokenizer_path
 from shopfloor.llm.secret_scan import mask_secrets
 from shopfloor.session import run_folder
@@ -43,8 +43,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they restore its text.  Space
     marks in a text come back as spaces."""
-    model_file = tokenizer_path("piece_bpe_32k.model")
-    coded = decode_ids(encode_texts(docs, model_file), model_file)
+    coded = encode_texts(docs, tokenizer_path("piece_bpe_32k.model"), decoded="decoded")
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("▁"), F.lit(" "))
     return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), (F.col("decoded") == text).alias("restored"))
 
