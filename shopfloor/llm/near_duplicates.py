@@ -27,6 +27,7 @@ order, as a stored table does.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.tables import connected_components, maybe_among, saved
-from shopfloor.llm.texts import run_hashes, spread, word_hashes
+from shopfloor.llm.texts import run_hashes, spread, text_slices, word_hashes
 
 POINT_GROUPS = 64
 LEAF_POINTS = 32
@@ -104,6 +105,24 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+def meetings(rows: np.ndarray, signs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(row, signature) with each signature once, for its smallest row.
+
+    Every other row with a signature is joined to that smallest row by a code
+    that only the two of them carry.  So a signature that a large part of all
+    documents have leaves here once, and the same rows hang together."""
+    sign = np.concatenate(signs)
+    row = np.repeat(rows, [len(s) for s in signs])
+    order = np.lexsort((row, sign))
+    sign, row = sign[order], row[order]
+    first = np.append(True, sign[1:] != sign[:-1])[: len(sign)]
+    least = row[first][np.cumsum(first) - 1]
+    met = row != least
+    pair = _mixed(_mixed(row[met].view(np.uint64)) + least[met].view(np.uint64)).view(np.int64)
+    own, at = np.unique(pair, return_index=True)
+    return np.concatenate([row[first], row[met][at], least[met][at]]), np.concatenate([sign[first], own, own])
+
+
 class CountTree:
     """Token sets as points of group counts, packed into leaves."""
 
@@ -214,15 +233,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         sets = (token_set(t.as_py(), shingle) for t in column)
         return pa.array([{"n_shingles": len(s), "code": set_code(s)} for s in sets], shape)
 
-    @F.arrow_udf("array<bigint>")
-    def signed(column: pa.Array) -> pa.Array:
-        found = (token_set(t.as_py(), shingle) for t in column)
-        return pa.array([signatures(s, percent) if len(s) else [] for s in found], pa.list_(pa.int64()))
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, done = batch["row"].to_numpy(), 0
+            for texts in text_slices(batch["text"]):
+                sets = [token_set(t, shingle) for t in texts]
+                signs = [signatures(s, percent) if len(s) else s.view(np.int64) for s in sets]
+                row, sign = meetings(own[done : done + len(texts)], signs)
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(sign)], ["row", "sign"])
 
     sizes = saved(rows.select("row", "key", measured("text").alias("m")).select("row", "key", "m.*"), "shingles")
     sets = saved(sizes.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("row").alias("node"), F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
 
-    signs = rows.select("row", F.explode(signed("text")).alias("sign")).withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)"))
+    signs = rows.select("row", "text").mapInArrow(signed, "row long, sign long").withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)"))
     clusters = connected_components(signs.where("row != least").select(F.col("row").alias("a"), F.col("least").alias("b")).distinct())
     clustered = saved(_pieces(sets.join(clusters, "node"), percent), "clusters")
 
