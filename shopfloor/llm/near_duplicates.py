@@ -7,7 +7,9 @@ link when their sets reach the similarity; linked documents form components.
    tokens, so with one group more than that, some group holds the same tokens in
    both.  Documents of about the same size use the same number of groups; each
    group's content is a signature, and equal signatures join documents into
-   candidate clusters.  Small sets use single tokens instead of groups.
+   candidate clusters.  Small sets use single tokens instead of groups.  Meetings
+   in very few signatures, as by a shared passage, are dropped where linked sets
+   have many more in common (see :func:`spare_links`).
 2. *Count-vector R-tree.*  In a cluster, the token counts of 64 groups make each
    set a point.  Points are packed into leaves with upper corners.  The summed
    coordinate minima of two corners, then of two points, bound the overlap.
@@ -32,7 +34,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.tables import connected_components, maybe_among, saved
@@ -42,6 +44,7 @@ POINT_GROUPS = 64
 LEAF_POINTS = 32
 TASK_TOKENS = 2_000_000
 SMALL_SET = 64
+CLASS_MASK = 127
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -86,8 +89,9 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
 
     A small set gives its lowest tokens, one more than a linked set can lack.
     A larger one gives the codes of its groups' contents, for its own size class
-    and for smaller ones from which a set may still link."""
-    out = []
+    and for smaller ones from which a set may still link.  The lowest bits of a
+    code number its size class."""
+    out, classes = [], []
     for k, (high, groups, spare) in enumerate(size_classes(percent)):
         if high * 100 >= len(tokens) * percent:
             if not groups:
@@ -100,27 +104,37 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
                 if groups - len(starts) > spare:
                     empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), group[starts])
                     out.append(_mixed(_mixed(empty + label) + np.uint64(1)))
+        classes += [k] * (len(out) - len(classes))
         if high >= len(tokens):
             break
-    return np.concatenate(out).view(np.int64)
+    codes = np.concatenate(out) & ~np.uint64(CLASS_MASK)
+    return (codes | np.repeat(np.array(classes, np.uint64), [len(x) for x in out])).view(np.int64)
 
 
-def meetings(rows: np.ndarray, signs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(row, signature) with each signature once, for its smallest row.
+def spare_links(percent: int) -> list[int]:
+    """For each size class, how many signatures a document may lose.
 
-    Every other row with a signature is joined to that smallest row by a code
-    that only the two of them carry.  So a signature that a large part of all
-    documents have leaves here once, and the same rows hang together."""
-    sign = np.concatenate(signs)
-    row = np.repeat(rows, [len(s) for s in signs])
-    order = np.lexsort((row, sign))
-    sign, row = sign[order], row[order]
-    first = np.append(True, sign[1:] != sign[:-1])[: len(sign)]
-    least = row[first][np.cumsum(first) - 1]
-    met = row != least
-    pair = _mixed(_mixed(row[met].view(np.uint64)) + least[met].view(np.uint64)).view(np.int64)
-    own, at = np.unique(pair, return_index=True)
-    return np.concatenate([row[first], row[met][at], least[met][at]]), np.concatenate([sign[first], own, own])
+    Linked sets are alike in at least ``e ** -1`` of their groups on average, less
+    the few groups without tokens, with a deviation of about 0.3 times the root of
+    the number of groups.  Six deviations below that, half of the rest may go on
+    either side, and a signature that both keep still remains."""
+    alike = [0.35 * groups - 1.9 * math.sqrt(groups) for _, groups, _ in size_classes(percent)]
+    return [max(0, int((a - 1) / 2)) for a in alike]
+
+
+def _clusters(signs: DataFrame, percent: int) -> DataFrame:
+    """(node, root): documents that may link, given their signatures (row, sign).
+
+    A signature joins its documents to the smallest of them.  Documents that only
+    share a passage meet in few signatures.  Each document drops its weakest such
+    meetings, as many as it can spare, so that passages do not chain unlike
+    documents into one huge cluster."""
+    least = signs.withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)")).where("row != least")
+    met = least.groupBy("row", "least", F.col("sign").bitwiseAND(CLASS_MASK).cast("int").alias("class")).agg(F.count(F.lit(1)).alias("shared"))
+    weakest_first = Window.partitionBy("row", "class").orderBy("shared", "least").rowsBetween(Window.unboundedPreceding, 0)
+    spare = F.array(*map(F.lit, spare_links(percent)))[F.col("class")]
+    kept = met.withColumn("upto", F.sum("shared").over(weakest_first)).where(F.col("upto") > spare)
+    return connected_components(kept.select(F.col("row").alias("a"), F.col("least").alias("b")))
 
 
 class CountTree:
@@ -239,15 +253,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
             for texts in text_slices(batch["text"]):
                 sets = [token_set(t, shingle) for t in texts]
                 signs = [signatures(s, percent) if len(s) else s.view(np.int64) for s in sets]
-                row, sign = meetings(own[done : done + len(texts)], signs)
+                row = np.repeat(own[done : done + len(texts)], [len(x) for x in signs])
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(sign)], ["row", "sign"])
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.concatenate(signs))], ["row", "sign"])
 
     sizes = saved(rows.select("row", "key", measured("text").alias("m")).select("row", "key", "m.*"), "shingles")
     sets = saved(sizes.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("row").alias("node"), F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
 
-    signs = rows.select("row", "text").mapInArrow(signed, "row long, sign long").withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)"))
-    clusters = connected_components(signs.where("row != least").select(F.col("row").alias("a"), F.col("least").alias("b")).distinct())
+    clusters = _clusters(rows.select("row", "text").mapInArrow(signed, "row long, sign long"), percent)
     clustered = saved(_pieces(sets.join(clusters, "node"), percent), "clusters")
 
     def verify(table: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from shopfloor.llm import near_duplicates as nd
@@ -52,6 +53,18 @@ def test_equals_all_pairs(spark, scratch, monkeypatch, shingle, percent, task_to
     assert kept == sorted({component for _, _, component, _ in want})
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_more_signatures_than_both_may_drop(percent):
+    rng = np.random.default_rng(percent)
+    spare = np.array(nd.spare_links(percent))
+    for size in np.repeat([70, 150, 400, 1000, 5000], 60):
+        lost = size * (100 - percent) // (100 + percent)
+        tokens = rng.integers(0, 1 << 63, size + lost, dtype=np.uint64)
+        a, b = (nd.signatures(np.sort(x), percent) for x in (tokens[:size], tokens[lost:]))
+        shared = np.bincount(np.intersect1d(a, b) & nd.CLASS_MASK, minlength=len(spare))
+        assert (shared > 2 * spare)[shared > 0].any()
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/docs")
     assert nd.near_duplicates(spark.read.parquet(f"{scratch}/docs")).count() == 0
