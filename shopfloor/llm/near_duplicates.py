@@ -42,7 +42,7 @@ from shopfloor.llm.texts import run_hashes, spread, text_slices, word_hashes
 
 POINT_GROUPS = 64
 LEAF_POINTS = 32
-TASK_TOKENS = 2_000_000
+TASK_TOKENS = 1_000_000
 SMALL_SET = 64
 CLASS_MASK = 127
 _MIX = np.uint64(0xD6E8FEB86659FD93)

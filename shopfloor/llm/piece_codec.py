@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopfloor.llm.texts import spread, text_slices
 
 SPACE = "▁"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _NONE = np.iinfo(np.int32).max
 
 
