@@ -3,13 +3,13 @@
 A document is the set of its distinct runs of ``shingle`` words.  Two documents
 link when their sets reach the similarity; linked documents form components.
 
-1. *Candidates.*  Tokens are hashed into groups.  Linked sets differ in few
-   tokens, so with one group more than that, some group holds the same tokens in
-   both.  Documents of about the same size use the same number of groups; each
-   group's content is a signature, and equal signatures join documents into
-   candidate clusters.  Small sets use single tokens instead of groups.  Meetings
-   in very few signatures, as by a shared passage, are dropped where linked sets
-   have many more in common (see :func:`spare_links`).
+1. *Candidates.*  A set of n tokens that links can lack only a few of them in the
+   other set.  Of its rarest tokens, one more than that, at least one is then
+   among the rarest of the other set too.  Documents that have such a token in
+   common form candidate clusters.  Passages that many documents repeat are never
+   rare, so they do not chain unlike documents.  What counts as rare comes from a
+   table of token counts (see :func:`token_levels`).  Any order of the tokens finds
+   every link; a good one keeps the clusters small.
 2. *Count-vector R-tree.*  In a cluster, the token counts of 64 groups make each
    set a point.  Points are packed into leaves with upper corners.  The summed
    coordinate minima of two corners, then of two points, bound the overlap.
@@ -30,11 +30,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.tables import connected_components, maybe_among, saved
@@ -43,8 +42,9 @@ from shopfloor.llm.texts import run_hashes, spread, text_slices, word_hashes
 POINT_GROUPS = 64
 LEAF_POINTS = 32
 TASK_TOKENS = 1_000_000
-SMALL_SET = 64
-CLASS_MASK = 127
+#: The table of token counts has at most ``2 ** COUNTER_BITS`` bytes, in pages.
+COUNTER_BITS = 26
+PAGE_BITS = 16
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -63,78 +63,66 @@ def set_code(tokens: np.ndarray) -> int:
     return int(_mixed(_mixed(tokens).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-@lru_cache(maxsize=8)
-def size_classes(percent: int) -> list[tuple[int, int, int]]:
-    """(largest size, groups, spare groups) for growing set sizes.
-
-    Sets of a and b tokens that link differ in at most (a + b) * (100 - percent)
-    / (100 + percent) tokens, and b is at most a * 100 / percent.  One group
-    more is alike in both.  The spare groups allow for groups without tokens, so
-    that a group with tokens is alike too, unless both sets leave even more empty."""
-    out, low = [(SMALL_SET, 0, 0)], SMALL_SET + 1
-    while low < 1 << 40:
-        high = int(low * 1.35)
-        apart = (high + high * 100 // percent) * (100 - percent) // (100 + percent)
-        spare = 2
-        for _ in range(30):
-            empty = (apart + 1 + spare) * math.exp(-low / (apart + 1 + spare))
-            spare = min(apart, math.ceil(empty + 3 * math.sqrt(empty) + 2))
-        out.append((high, apart + 1 + spare, spare))
-        low = high + 1
-    return out
-
-
-def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Codes of which linked sets have one in common.
-
-    A small set gives its lowest tokens, one more than a linked set can lack.
-    A larger one gives the codes of its groups' contents, for its own size class
-    and for smaller ones from which a set may still link.  The lowest bits of a
-    code number its size class."""
-    out, classes = [], []
-    for k, (high, groups, spare) in enumerate(size_classes(percent)):
-        if high * 100 >= len(tokens) * percent:
-            if not groups:
-                out.append(_mixed(tokens[: len(tokens) - -(-len(tokens) * percent // 100) + 1]))
-            else:
-                group = ((tokens >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)
-                starts = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-                label = np.uint64(k << 40)
-                out.append(_mixed(np.add.reduceat(_mixed(tokens), starts) + _mixed(group[starts] + label)))
-                if groups - len(starts) > spare:
-                    empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), group[starts])
-                    out.append(_mixed(_mixed(empty + label) + np.uint64(1)))
-        classes += [k] * (len(out) - len(classes))
-        if high >= len(tokens):
-            break
-    codes = np.concatenate(out) & ~np.uint64(CLASS_MASK)
-    return (codes | np.repeat(np.array(classes, np.uint64), [len(x) for x in out])).view(np.int64)
-
-
-def spare_links(percent: int) -> list[int]:
-    """For each size class, how many signatures a document may lose.
-
-    Linked sets are alike in at least ``e ** -1`` of their groups on average, less
-    the few groups without tokens, with a deviation of about 0.3 times the root of
-    the number of groups.  Six deviations below that, half of the rest may go on
-    either side, and a signature that both keep still remains."""
-    alike = [0.35 * groups - 1.9 * math.sqrt(groups) for _, groups, _ in size_classes(percent)]
-    return [max(0, int((a - 1) / 2)) for a in alike]
-
-
-def _clusters(signs: DataFrame, percent: int) -> DataFrame:
-    """(node, root): documents that may link, given their signatures (row, sign).
-
-    A signature joins its documents to the smallest of them.  Documents that only
-    share a passage meet in few signatures.  Each document drops its weakest such
-    meetings, as many as it can spare, so that passages do not chain unlike
-    documents into one huge cluster."""
-    least = signs.withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)")).where("row != least")
-    met = least.groupBy("row", "least", F.col("sign").bitwiseAND(CLASS_MASK).cast("int").alias("class")).agg(F.count(F.lit(1)).alias("shared"))
-    weakest_first = Window.partitionBy("row", "class").orderBy("shared", "least").rowsBetween(Window.unboundedPreceding, 0)
-    spare = F.array(*map(F.lit, spare_links(percent)))[F.col("class")]
-    kept = met.withColumn("upto", F.sum("shared").over(weakest_first)).where(F.col("upto") > spare)
-    return connected_components(kept.select(F.col("row").alias("a"), F.col("least").alias("b")))
+def counter_spots(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """Where the tokens are counted in a table of ``2 ** bits`` counters."""
+    return (tokens >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def token_levels(texts: DataFrame, shingle: int, bits: int) -> np.ndarray:
+    """How common tokens are: for each of ``2 ** bits`` counters, which tokens
+    share by hash, the logarithm of the number of sets that hold them, as a byte.
+
+    ``texts`` has one column, text.  Two bytes a token are shuffled, by page of
+    the table.  A page is counted as a stream, so memory does not follow the data."""
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                spots = np.sort(counter_spots(np.concatenate([token_set(t, shingle) for t in part]), bits))
+                page = spots >> PAGE_BITS
+                starts = np.flatnonzero(np.diff(page, prepend=-1))
+                ends = pa.py_buffer(np.append(starts, len(page)).astype(np.int32) * np.int32(2))
+                inside = pa.py_buffer((spots & ((1 << PAGE_BITS) - 1)).astype(np.uint16))
+                yield pa.RecordBatch.from_arrays([pa.array(page[starts]), pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, inside])], ["page", "spots"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        page, counts = None, np.zeros(1 << PAGE_BITS, np.int64)
+
+        def level() -> pa.RecordBatch:
+            levels = np.minimum(16 * np.log2(1 + counts), 255).astype(np.uint8)
+            return pa.RecordBatch.from_pydict({"page": pa.array([page], pa.int64()), "levels": pa.array([levels.tobytes()], pa.binary())})
+
+        for batch in batches:
+            for at, spots in zip(batch["page"].to_pylist(), batch["spots"]):
+                if at != page:
+                    if page is not None:
+                        yield level()
+                    page, counts = at, np.zeros(1 << PAGE_BITS, np.int64)
+                np.add.at(counts, np.frombuffer(spots.as_buffer(), np.uint16), 1)
+        if page is not None:
+            yield level()
+
+    pages = texts.mapInArrow(placed, "page long, spots binary").repartition("page").sortWithinPartitions("page")
+    found = pages.mapInArrow(counted, "page long, levels binary").toArrow()
+    table = np.zeros((1 << (bits - PAGE_BITS), 1 << PAGE_BITS), np.uint8)
+    for page, levels in zip(found["page"].to_pylist(), found["levels"]):
+        table[page] = np.frombuffer(levels.as_buffer(), np.uint8)
+    return table.reshape(-1)
+
+
+def rarest_tokens(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest tokens of a set, one more than a set that links with it can
+    lack.  Equally common ones go by their own value, so all sets agree."""
+    bits = len(levels).bit_length() - 1
+    order = np.argsort(levels[counter_spots(tokens, bits)], kind="stable")
+    return tokens[order[: len(tokens) - -(-len(tokens) * percent // 100) + 1]]
+
+
+def _clusters(signs: DataFrame) -> DataFrame:
+    """(node, root): documents that may link, given their rarest tokens (row,
+    sign).  A token joins its documents to the smallest of them."""
+    least = signs.withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)"))
+    return connected_components(least.select(F.col("row").alias("a"), F.col("least").alias("b")))
 
 
 class CountTree:
@@ -247,20 +235,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         sets = (token_set(t.as_py(), shingle) for t in column)
         return pa.array([{"n_shingles": len(s), "code": set_code(s)} for s in sets], shape)
 
+    sizes = saved(rows.select("row", "key", measured("text").alias("m")).select("row", "key", "m.*"), "shingles")
+    sets = saved(sizes.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("row").alias("node"), F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
+
+    tokens = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = min(max(tokens.bit_length() - 2, PAGE_BITS), COUNTER_BITS)
+    distinct = rows.where(maybe_among(rows, "row", sets, "node")).select("row", "text")
+    levels = docs.sparkSession.sparkContext.broadcast(token_levels(distinct.select("text"), shingle, bits))
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, done = batch["row"].to_numpy(), 0
             for texts in text_slices(batch["text"]):
-                sets = [token_set(t, shingle) for t in texts]
-                signs = [signatures(s, percent) if len(s) else s.view(np.int64) for s in sets]
+                signs = [rarest_tokens(s, levels.value, percent) if len(s) else s for s in (token_set(t, shingle) for t in texts)]
                 row = np.repeat(own[done : done + len(texts)], [len(x) for x in signs])
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.concatenate(signs))], ["row", "sign"])
-
-    sizes = saved(rows.select("row", "key", measured("text").alias("m")).select("row", "key", "m.*"), "shingles")
-    sets = saved(sizes.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("row").alias("node"), F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
+                yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.concatenate(signs).view(np.int64))], ["row", "sign"])
 
-    clusters = _clusters(rows.select("row", "text").mapInArrow(signed, "row long, sign long"), percent)
+    clusters = _clusters(distinct.mapInArrow(signed, "row long, sign long"))
     clustered = saved(_pieces(sets.join(clusters, "node"), percent), "clusters")
 
     def verify(table: pa.Table) -> pa.Table:

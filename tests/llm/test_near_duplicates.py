@@ -54,15 +54,23 @@ def test_equals_all_pairs(spark, scratch, monkeypatch, shingle, percent, task_to
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_linked_sets_share_more_signatures_than_both_may_drop(percent):
+def test_linked_sets_share_a_rarest_token(percent):
     rng = np.random.default_rng(percent)
-    spare = np.array(nd.spare_links(percent))
-    for size in np.repeat([70, 150, 400, 1000, 5000], 60):
+    levels = rng.integers(0, 5, 1 << nd.PAGE_BITS).astype(np.uint8)
+    for size in [1, 2, 9, 10, 19, 70, 400, 5000] * 30:
         lost = size * (100 - percent) // (100 + percent)
-        tokens = rng.integers(0, 1 << 63, size + lost, dtype=np.uint64)
-        a, b = (nd.signatures(np.sort(x), percent) for x in (tokens[:size], tokens[lost:]))
-        shared = np.bincount(np.intersect1d(a, b) & nd.CLASS_MASK, minlength=len(spare))
-        assert (shared > 2 * spare)[shared > 0].any()
+        tokens = rng.integers(0, 1 << 63, size + lost, dtype=np.uint64) * np.uint64(2)
+        a, b = (nd.rarest_tokens(np.sort(x), levels, percent) for x in (tokens[:size], tokens[lost:]))
+        assert len(np.intersect1d(a, b))
+
+
+def test_levels_follow_the_number_of_sets(spark):
+    # Texts of one word each, made up for the test.
+    texts = ["often"] * 40 + ["twice"] * 2 + ["once", "", None]
+    levels = nd.token_levels(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), 5, 20)
+    often, twice, once = (levels[nd.counter_spots(nd.token_set(w, 5), 20)[0]] for w in ("often", "twice", "once"))
+    assert often > twice > once > 0
+    assert np.count_nonzero(levels) == 3
 
 
 def test_no_documents(spark, scratch):
