@@ -29,14 +29,14 @@ order, as a stored table does.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import connected_components, maybe_among, saved
+from shopfloor.llm.tables import connected_components, key_filter, maybe_among, saved
 from shopfloor.llm.texts import run_hashes, spread, text_slices, word_hashes
 
 POINT_GROUPS = 64
@@ -68,16 +68,17 @@ def counter_spots(tokens: np.ndarray, bits: int) -> np.ndarray:
     return (tokens >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def token_levels(texts: DataFrame, shingle: int, bits: int) -> np.ndarray:
+def token_levels(texts: DataFrame, held: Callable[[pa.Array], pa.Array], shingle: int, bits: int) -> np.ndarray:
     """How common tokens are: for each of ``2 ** bits`` counters, which tokens
     share by hash, the logarithm of the number of sets that hold them, as a byte.
 
-    ``texts`` has one column, text.  Two bytes a token are shuffled, by page of
+    ``texts`` has the columns text and spots; ``held`` tells from the spots which
+    rows count (see :func:`key_filter`), so that copies count once.  Two bytes a token are shuffled, by page of
     the table.  A page is counted as a stream, so memory does not follow the data."""
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch.filter(held(batch["spots"]))["text"]):
                 spots = np.sort(counter_spots(np.concatenate([token_set(t, shingle) for t in part]), bits))
                 page = spots >> PAGE_BITS
                 starts = np.flatnonzero(np.diff(page, prepend=-1))
@@ -240,11 +241,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     tokens = sets.agg(F.sum("n_shingles")).first()[0] or 0
     bits = min(max(tokens.bit_length() - 2, PAGE_BITS), COUNTER_BITS)
-    distinct = rows.where(maybe_among(rows, "row", sets, "node")).select("row", "text")
-    levels = docs.sparkSession.sparkContext.broadcast(token_levels(distinct.select("text"), shingle, bits))
+    spots, held = key_filter(sets, "node")
+    distinct = rows.select("row", "text", spots("row").alias("spots"))
+    levels = docs.sparkSession.sparkContext.broadcast(token_levels(distinct, held, shingle, bits))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(held(batch["spots"]))
             own, done = batch["row"].to_numpy(), 0
             for texts in text_slices(batch["text"]):
                 signs = [rarest_tokens(s, levels.value, percent) if len(s) else s for s in (token_set(t, shingle) for t in texts)]
@@ -263,7 +266,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         return pa.table({"a": node, "b": node[first], "links": links})
 
     texts = rows.select(F.col("row").alias("node"), "text")
-    members = clustered.join(texts.where(maybe_among(texts, "node", clustered, "node")), "node")
+    members = clustered.join(texts.where(maybe_among("node", clustered, "node")), "node")
     found = saved(members.groupBy("root", "task").applyInArrow(verify, "a long, b long, links long"), "links")
     joined = connected_components(found.select("a", "b"))
     linked = sets.join(found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left").join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -284,5 +287,5 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     key.  Documents without words all stay."""
     gone = saved(near_duplicates(docs, key, text, shingle, percent).where(~F.col("stays")).select(F.col("row").alias("_row")), "copies")
     rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    open_rows = maybe_among(rows, "_row", gone, "_row")
+    open_rows = maybe_among("_row", gone, "_row")
     return rows.where(~open_rows).union(rows.where(open_rows).join(gone, "_row", "left_anti").select(*rows.columns)).drop("_row")

@@ -29,6 +29,8 @@ from shopfloor.llm.texts import spread, text_slices
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
+#: Working memory is about a hundred bytes for each of these characters.
+ENCODED_CHARS = 500_000
 _NONE = np.iinfo(np.int32).max
 
 
@@ -205,7 +207,7 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     def encode(column: pa.Array) -> pa.Array:
         codec = load_codec(model_file)
         lists, back = [], []
-        for texts in text_slices(column):
+        for texts in text_slices(column, ENCODED_CHARS):
             flat, lengths = codec.encode(texts)
             lists.append(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(flat)))
             back.append(pa.array(codec.decode(flat, lengths) if decoded else [None] * len(texts), pa.string()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,11 +23,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def maybe_among(rows: DataFrame, row: str, keys: DataFrame, key: str) -> Column:
-    """A condition on ``rows`` that holds for every ``row`` that occurs as a
-    ``key``, and for few others: a Bloom filter of fixed size.  It keeps wide rows
-    out of a shuffle before the exact join.  With more keys than the filter can
-    tell apart it lets more rows through, and the join stays right."""
+def key_filter(keys: DataFrame, key: str) -> tuple[Callable[[str], Column], Callable[[pa.Array], pa.Array]]:
+    """A Bloom filter of fixed size over ``key``, as two functions: the spots of a
+    column's values in the filter, and, for use in a task, which of these spots
+    may belong to a key.  It holds for every key, and for few other values.  With
+    more keys than the filter can tell apart it lets more values through."""
 
     def spots(column: str) -> Column:
         return F.array(*[F.pmod(F.xxhash64(F.col(column), F.lit(k)), F.lit(FILTER_WORDS * 64)) for k in range(3)])
@@ -34,15 +36,26 @@ def maybe_among(rows: DataFrame, row: str, keys: DataFrame, key: str) -> Column:
     words = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(spot % 64 as int))")).alias("bits")).toArrow()
     data = np.zeros(FILTER_WORDS, np.int64)
     data[words["word"].to_numpy()] = words["bits"].to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(data)
+    shared = keys.sparkSession.sparkContext.broadcast(data)
 
-    @F.arrow_udf("boolean")
     def held(column: pa.Array) -> pa.Array:
         spot = column.flatten().to_numpy()
         found = shared.value[spot >> 6] >> (spot & 63) & 1
         return pa.array(found.reshape(-1, 3).all(axis=1))
 
-    return held(spots(row))
+    return spots, held
+
+
+def maybe_among(row: str, keys: DataFrame, key: str) -> Column:
+    """A condition that holds for every ``row`` that occurs as a ``key``, and for
+    few others.  It keeps wide rows out of a shuffle before the exact join."""
+    spots, held = key_filter(keys, key)
+
+    @F.arrow_udf("boolean")
+    def among(column: pa.Array) -> pa.Array:
+        return held(column)
+
+    return among(spots(row))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

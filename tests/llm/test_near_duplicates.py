@@ -67,7 +67,9 @@ def test_linked_sets_share_a_rarest_token(percent):
 def test_levels_follow_the_number_of_sets(spark):
     # Texts of one word each, made up for the test.
     texts = ["often"] * 40 + ["twice"] * 2 + ["once", "", None]
-    levels = nd.token_levels(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), 5, 20)
+    rows = spark.createDataFrame(list(enumerate([*texts, "left out"])), "row long, text string").repartition(3)
+    spots, held = nd.key_filter(rows.where("row < 45"), "row")
+    levels = nd.token_levels(rows.select("text", spots("row").alias("spots")), held, 5, 20)
     often, twice, once = (levels[nd.counter_spots(nd.token_set(w, 5), 20)[0]] for w in ("often", "twice", "once"))
     assert often > twice > once > 0
     assert np.count_nonzero(levels) == 3
