@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.texts import run_hashes, spread, word_hashes
+from shopfloor.llm.texts import run_hashes, small_batches, spread, word_hashes
 
 SHINGLE = 5
 ITEM_BLOCK = 8
@@ -157,6 +157,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     """``docs`` with the test items that each whole text contains in column
     ``leaks``, which replaces a column of that name.  The items are indexed in
     blocks of ``block_chars``; each block is matched with all documents."""
+    small_batches(docs)
     spark = docs.sparkSession.sparkContext
     found = [_matcher(spark.broadcast(ItemIndex(block)))(F.col(text)) for block in item_blocks(items, item_id, item_text, block_chars)]
     return docs.withColumn(leaks, F.concat(*found) if found else F.array().cast(LEAK_TYPE))

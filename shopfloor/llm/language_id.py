@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.texts import text_slices
+from shopfloor.llm.texts import small_batches, text_slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 12
@@ -136,6 +136,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected`` for every whole
     text.  They replace columns of those names."""
+    small_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.tables import connected_components, key_filter, maybe_among, saved
-from shopfloor.llm.texts import run_hashes, spread, text_slices, word_hashes
+from shopfloor.llm.texts import run_hashes, small_batches, spread, text_slices, word_hashes
 
 POINT_GROUPS = 64
 LEAF_POINTS = 32
@@ -228,6 +228,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     ``component_id`` (smallest key of its component) and ``n_links``, besides
     ``row``, which numbers the rows of ``docs``, and ``stays``, true for one
     document of each component."""
+    small_batches(docs)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
     shape = pa.struct([("n_shingles", pa.int64()), ("code", pa.int64())])
 

@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.texts import spread, text_slices
+from shopfloor.llm.texts import small_batches, spread, text_slices
 
 SPACE = "▁"
 CACHED_WORDS = 200_000
@@ -202,6 +202,7 @@ def encode_texts(docs: DataFrame, model_file: str, text: str = "text", ids: str
     """``docs`` with the ids of every whole text in column ``ids`` and, if a name
     is given, what these ids decode to in column ``decoded``.  Both replace
     columns of their names."""
+    small_batches(docs)
 
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(column: pa.Array) -> pa.Array:

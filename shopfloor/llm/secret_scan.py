@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.texts import small_batches
+
 KINDS = ("assign", "access", "hex", "novel")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
@@ -74,6 +76,7 @@ class NoveltyScanner:
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets", novelty: float = 0.8) -> DataFrame:
     """``docs`` with the secrets of every whole text in column ``spans``, by
     start and kind.  The column replaces one of that name."""
+    small_batches(docs)
 
     @F.arrow_udf(SPAN_TYPE)
     def scan(column: pa.Array) -> pa.Array:
@@ -98,6 +101,7 @@ def mask(text: str | None, spans: list[dict], placeholder: str) -> str | None:
 
 def mask_secrets(docs: DataFrame, text: str = "text", placeholder: str = "[secret]", novelty: float = 0.8) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced.  Nulls stay null."""
+    small_batches(docs)
 
     @F.arrow_udf("string")
     def clean(column: pa.Array) -> pa.Array:

@@ -9,8 +9,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
 
 SLICE_CHARS = 2_000_000
+BATCH_BYTES = "4m"
+
+
+def small_batches(docs: DataFrame) -> None:
+    """Let Spark hand texts to Python in batches of a few megabytes.  By default a
+    batch holds up to 64 MB, of which each running task keeps several copies.
+    This sets ``spark.sql.execution.arrow.maxBytesPerBatch`` for the session."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def text_slices(column: pa.Array, limit: int = SLICE_CHARS) -> Iterator[list[str]]:
