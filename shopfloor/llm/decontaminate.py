@@ -9,7 +9,9 @@ list is cut into blocks of items with their highest weight, and a block is score
 only if these maxima can add up to the threshold.  Common words have long lists;
 for them a block keeps the most that they give any one of its items together.
 Retrieved items are verified by their five-word shingles, which must occur in
-the document for the question and for the answer alike.
+the document for the question and for the answer alike.  One changed word takes
+up to five shingles away, often all of a short answer.  So an item also counts if
+one stretch of the document repeats enough of its words, each in its place.
 
 An item's last line or sentence counts as its answer and the rest as its
 question, unless the items come with ``question`` and ``answer`` columns.  Words
@@ -47,6 +49,7 @@ class ItemIndex:
         self.ids = [i for i, *_ in parts]
         self.step = max([SHINGLE, *(len(w) for _, w, _ in parts)])
         self.checks = [self._shingles(w, cut) for _, w, cut in parts]
+        self.words = [(w, cut) for _, w, cut in parts]
         if not parts:
             return
         item = np.repeat(np.arange(len(parts)), [len(w) for _, w, _ in parts])
@@ -76,6 +79,20 @@ class ItemIndex:
         codes = run_hashes(words, length)
         return length, [np.unique(x) for x in (codes[:cut], codes[cut:]) if len(x)]
 
+    def aligned(self, item: int, words: np.ndarray) -> float:
+        """The largest share of an item's words that one stretch of a text has in
+        the same places: the lower share of question and answer, or that of the
+        whole item if one of them is shorter than a shingle."""
+        own, cut = self.words[item]
+        cut = cut if min(cut, len(own) - cut) >= SHINGLE else 0
+        order = np.argsort(own)
+        first, last = (np.searchsorted(own[order], words, side) for side in ("left", "right"))
+        spots = order[spread(first, last - first)]
+        starts, start = np.unique(np.repeat(np.arange(len(words)), last - first) - spots, return_inverse=True)
+        sides = [(spots >= cut, len(own) - cut)] + [(spots < cut, cut)] * (cut > 0)
+        shares = [np.bincount(start[side], minlength=len(starts)) / size for side, size in sides]
+        return float(np.minimum.reduce(shares).max(initial=0.0))
+
     def search(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
         """Items of a block for which the distinct ``terms`` reach the threshold."""
         lists = spread(self.term_lists[terms], self.term_lists[terms + 1] - self.term_lists[terms])
@@ -114,8 +131,11 @@ class ItemIndex:
             if length not in own_shingles:
                 own_shingles[length] = run_hashes(words, length)
             shares = [np.isin(p, own_shingles[length]).mean() for p in parts]
-            if min(shares) >= self.overlap:
-                out.append({"item_id": self.ids[i], "score": score, "overlap": float(min(shares))})
+            overlap = float(min(shares))
+            if overlap < self.overlap:
+                overlap = self.aligned(i, words)
+            if overlap >= self.overlap:
+                out.append({"item_id": self.ids[i], "score": score, "overlap": overlap})
         return sorted(out, key=lambda x: x["item_id"])
 
 
