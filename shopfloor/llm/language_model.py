@@ -2,14 +2,16 @@
 
 Word and word-pair counts are gathered over the whole training corpus.  Counts
 are quantised to powers of two, and a word or pair with level k is entered k
-times into one Bloom filter of fixed size, which every worker gets.  A count is
+times into a Bloom filter that grows with the number of entries.  A count is
 read back by probing level after level until one is missing.  The probability of
 a word mixes its share among the words that followed the one before with its own
 share in the corpus.
 
-The filter holds as many of the most frequent entries as fit at ten bits each; its
-size bounds what is broadcast, however large the corpus.  Pairs and words seen once
-are left out.  Beside the model's score stands an
+Every word and pair is entered, with ten bits a level.  While the filter is small
+enough to broadcast, every worker gets it.  The levels of a larger corpus stay
+spread over the cluster: texts are cut into slices, a slice asks for the levels of
+its words and pairs where they lie, and is scored with the answers.  Beside the
+model's score stands an
 exact add-one unigram score.  Frequent words' counts are broadcast under the same
 kind of bound, and the rest are joined.
 
@@ -23,14 +25,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from shopfloor.llm.tables import saved
 from shopfloor.llm.texts import run_hashes, text_slices, word_hashes
 
 END = np.uint64(0x5851F42D4C957F2D)
-FILTER_BITS = 1 << 27
+#: The largest filter that is broadcast: 64 MB.
+FILTER_BITS = 1 << 29
+LEVEL_BITS = 10
+SCORE_TYPE = "struct<n_tokens:bigint,n_known:bigint,logs:double,score:double,rest:array<bigint>>"
+SCORE_ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()), ("rest", pa.list_(pa.int64()))])
 FREQUENT_WORDS = 1 << 18
 SEGMENT_PAIRS = 4_000_000
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
@@ -96,28 +104,39 @@ class CountFilter:
         return found
 
 
+class LevelTable:
+    """The levels of all codes that one slice of texts asks for, in order."""
+
+    def __init__(self, width: int, codes: np.ndarray, levels: np.ndarray):
+        self.width, self.codes, self.levels = width, codes, levels
+
+    def read(self, codes: np.ndarray) -> np.ndarray:
+        return self.levels[np.searchsorted(self.codes, codes)].astype(np.int64)
+
+
 class NgramModel:
-    """What a worker needs to score texts."""
+    """What a worker needs to score texts, besides the counts."""
 
-    def __init__(self, counts: CountFilter, total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.ndarray, pair_weight: float = 0.5):
+    def __init__(self, total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.ndarray, pair_weight: float = 0.5):
         order = np.argsort(frequent)
-        self.counts, self.space, self.pair_weight = counts, total + distinct + 1, pair_weight
+        self.space, self.pair_weight = total + distinct + 1, pair_weight
         self.frequent, self.frequent_logs = frequent[order], np.log10(frequent_counts[order] + 1.0)
 
-    def _estimates(self, codes: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def _estimates(counts: CountFilter | LevelTable, codes: np.ndarray) -> np.ndarray:
         """Counts of full codes, as the middle of their level."""
-        kinds, kind = np.unique(codes >> np.uint64(64 - self.counts.width), return_inverse=True)
-        found = self.counts.read(kinds)
+        kinds, kind = np.unique(codes >> np.uint64(64 - counts.width), return_inverse=True)
+        found = counts.read(kinds)
         return np.where(found > 1, 1.5 * 2.0 ** (found - 1), found)[kind]
 
-    def score(self, texts: list[str]) -> list[dict]:
+    def score(self, texts: list[str], counts: CountFilter | LevelTable) -> list[dict]:
         """Model score of each text, the part of its unigram score that comes
         from frequent words, and the hashes of its other words."""
         tokens, lengths = token_hashes(texts)
         starts = np.cumsum(lengths) - lengths
-        word, pair = self._estimates(word_codes(tokens)), self._estimates(pair_codes(tokens, lengths))
+        word, pair = self._estimates(counts, word_codes(tokens)), self._estimates(counts, pair_codes(tokens, lengths))
         before = np.roll(word, 1)
-        before[starts] = self._estimates(word_codes(np.array([END])))[0]
+        before[starts] = self._estimates(counts, word_codes(np.array([END])))[0]
         alone = (word + 1) / self.space
         follows = np.minimum(1.0, pair / np.maximum(before, 1.0))
         share = np.where(before > 0, self.pair_weight, 0.0)
@@ -140,8 +159,8 @@ def _by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_codes(train: DataFrame, segments: int) -> DataFrame:
-    """Levels of all words and pairs that occur twice or more, by segment of
-    the code space.  A slice of the corpus sends a segment one packed row."""
+    """Levels of all words and pairs, by segment of the code space.  A slice of
+    the corpus sends a segment one packed row."""
     bits = segments.bit_length() - 1
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +179,7 @@ def _count_codes(train: DataFrame, segments: int) -> DataFrame:
         codes, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("codes", "counts"))
         kinds, kind = np.unique(codes.view(np.uint32), return_inverse=True)
         total = np.bincount(kind, counts, len(kinds))
-        kinds, levels = kinds[total > 1], level(total[total > 1])
+        levels = level(total)
         packed = [pa.array([x], pa.list_(pa.int32())) for x in (kinds.view(np.int32), levels.astype(np.int32), np.bincount(levels, minlength=64).astype(np.int32))]
         return pa.Table.from_arrays([table["segment"].slice(0, 1), *packed], ["segment", "codes", "levels", "sizes"])
 
@@ -168,23 +187,28 @@ def _count_codes(train: DataFrame, segments: int) -> DataFrame:
     return saved(sent.groupBy("segment").applyInArrow(add_up, "segment long, codes array<int>, levels array<int>, sizes array<int>"), "ngrams")
 
 
-def _least_level(sizes: dict[int, int], capacity: int, weighted: bool) -> int:
+def _least_level(sizes: dict[int, int], capacity: int) -> int:
     """The lowest level from which on all entries fit."""
     used, least = 0, 65
     for k in sorted(sizes, reverse=True):
-        used += sizes[k] * (k if weighted else 1)
+        used += sizes[k]
         if used > capacity:
             break
         least = k
     return least
 
 
+def _filter_size(counted: DataFrame) -> int:
+    """Bits of a filter that has room for every level of every code.  In one of
+    less than 2 MB the levels of a code would share their bits."""
+    entries = counted.select(F.posexplode("sizes").alias("level", "n")).agg(F.sum(F.col("level") * F.col("n").cast("long"))).first()[0] or 0
+    return 1 << max(24, (LEVEL_BITS * entries).bit_length())
+
+
 def _fill(counted: DataFrame, segments: int, filter_bits: int) -> CountFilter:
-    """The filter with as many of the most frequent codes as fit.  Each region
-    is filled in its own task; only the regions' bits come to the driver."""
+    """The filter with all codes.  Each region is filled in its own task; only
+    the regions' bits come to the driver."""
     bits = segments.bit_length() - 1
-    sizes = counted.select(F.posexplode("sizes").alias("level", "n")).where("n > 0").groupBy("level").agg(F.sum("n").alias("n")).collect()
-    least = _least_level({r["level"]: r["n"] for r in sizes}, filter_bits // 10, True)
     region_bytes = filter_bits // 8 // CountFilter.REGIONS
 
     def fill(table: pa.Table) -> pa.Table:
@@ -193,7 +217,7 @@ def _fill(counted: DataFrame, segments: int, filter_bits: int) -> CountFilter:
         for segment, codes, levels in zip(*(table[c] for c in ("segment", "codes", "levels")), strict=True):
             codes, levels = (x.values.to_numpy() for x in (codes, levels))
             full = (np.uint64(segment.as_py()) << np.uint64(32)) | codes.view(np.uint32).astype(np.uint64)
-            own.enter(full[levels >= least], levels[levels >= least])
+            own.enter(full, levels)
         part = own.data[region * region_bytes : (region + 1) * region_bytes]
         return pa.table({"region": pa.array([region], pa.int64()), "data": pa.array([part.tobytes()], pa.binary())})
 
@@ -204,32 +228,96 @@ def _fill(counted: DataFrame, segments: int, filter_bits: int) -> CountFilter:
     return CountFilter(32 + bits, data)
 
 
+def _score_here(docs: DataFrame, model: Broadcast, counts: Broadcast) -> DataFrame:
+    """``docs`` (doc, text) as (doc, s), scored with the broadcast filter."""
+
+    @F.arrow_udf(SCORE_TYPE)
+    def scored(column: pa.Array) -> pa.Array:
+        return pa.array([row for texts in text_slices(column) for row in model.value.score(texts, counts.value)], SCORE_ARROW)
+
+    return docs.select("doc", scored("text").alias("s"))
+
+
+def _score_apart(docs: DataFrame, model: Broadcast, counted: DataFrame, segments: int) -> DataFrame:
+    """``docs`` (doc, text) as (doc, s), scored with levels that are looked up
+    in the task of their segment."""
+    width = 31 + segments.bit_length()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in text_slices(batch["text"]):
+                ends = pa.array([0, len(texts)], pa.int32())
+                own = pa.ListArray.from_arrays(ends, batch["doc"].slice(done, len(texts)))
+                done += len(texts)
+                yield pa.RecordBatch.from_arrays([own, pa.array([texts], pa.list_(pa.string()))], ["docs", "texts"])
+
+    def kinds(texts: list[str]) -> np.ndarray:
+        tokens, lengths = token_hashes(texts)
+        return np.unique(np.concatenate([word_codes(tokens), pair_codes(tokens, lengths)]) >> np.uint64(64 - width))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, texts in zip(batch["slice"], batch["texts"], strict=True):
+                codes = kinds(texts.as_py())
+                segment = (codes >> np.uint64(32)).astype(np.int64)
+                starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+                low = pa.array(codes.astype(np.uint32).view(np.int32))
+                asked = pa.ListArray.from_arrays(pa.array(np.append(starts, len(codes)), pa.int32()), low)
+                yield pa.RecordBatch.from_arrays([pa.array(segment[starts]), pa.array([key.as_py()] * len(starts), pa.int64()), asked], ["segment", "slice", "asked"])
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        codes, levels = (np.concatenate([[0], *(x.values.to_numpy() for x in known[c])]).astype(np.int32)[1:] for c in ("codes", "levels"))
+        found = []
+        for own in asked["asked"]:
+            own = own.values.to_numpy().view(np.uint32)
+            at = np.searchsorted(codes.view(np.uint32), own)
+            held = at < len(codes)
+            held[held] = codes.view(np.uint32)[at[held]] == own[held]
+            answer = np.zeros(len(own), np.uint8)
+            answer[held] = levels[at[held]]
+            found.append(answer.tobytes())
+        return pa.table({"slice": asked["slice"], "segment": asked["segment"], "levels": pa.array(found, pa.binary())})
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        own = texts["texts"][0].as_py()
+        levels = np.frombuffer(b"".join(found.sort_by("segment")["levels"].to_pylist()), np.uint8)
+        rows = model.value.score(own, LevelTable(width, kinds(own), levels))
+        return pa.table({"doc": texts["docs"].combine_chunks().flatten(), "s": pa.array(rows, SCORE_ARROW)})
+
+    packed = docs.mapInArrow(cut, StructType().add("docs", ArrayType(docs.schema["doc"].dataType)).add("texts", ArrayType(StringType())))
+    slices = saved(packed.select(F.monotonically_increasing_id().alias("slice"), "docs", "texts"), "slices")
+    asked = slices.select("slice", "texts").mapInArrow(ask, "segment long, slice long, asked array<int>")
+    found = asked.groupBy("segment").cogroup(counted.select("segment", "codes", "levels").groupBy("segment")).applyInArrow(look_up, "slice long, segment long, levels binary")
+    doc = slices.schema["docs"].dataType.elementType
+    return slices.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(score, StructType().add("doc", doc).add("s", DataType.fromDDL(SCORE_TYPE)))
+
+
 def score_texts(docs: DataFrame, held_out: Column, text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` with the scores of a model that learns from the rows where
     ``held_out`` is not true: ``held_out``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (add-one unigrams) and
-    ``score`` (the model).  These replace columns of their names."""
+    ``score`` (the model).  These replace columns of their names.  A filter of
+    more than ``filter_bits`` is not broadcast."""
     aside = F.coalesce(held_out, F.lit(False))
     train = docs.where(~aside).select(F.col(text).alias("text"))
     words = saved(train.mapInArrow(_by_word, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "words")
     by_level = words.groupBy(F.floor(F.log2("count") + 1e-12).cast("int").alias("level")).agg(F.count(F.lit(1)).alias("n"), F.sum("count").alias("total")).collect()
     total, distinct = sum(r["total"] for r in by_level), sum(r["n"] for r in by_level)
-    least = _least_level({r["level"]: r["n"] for r in by_level}, FREQUENT_WORDS, False)
+    least = _least_level({r["level"]: r["n"] for r in by_level}, FREQUENT_WORDS)
     frequent = words.where(F.floor(F.log2("count") + 1e-12) >= least).toArrow()
 
     segments = 1 << max(8, (2 * total // SEGMENT_PAIRS).bit_length())
-    counts = _fill(_count_codes(train, segments), segments, filter_bits)
-    model = docs.sparkSession.sparkContext.broadcast(NgramModel(counts, total, distinct, frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy()))
-
-    kind = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()), ("rest", pa.list_(pa.int64()))])
-
-    @F.arrow_udf("struct<n_tokens:bigint,n_known:bigint,logs:double,score:double,rest:array<bigint>>")
-    def scored(column: pa.Array) -> pa.Array:
-        return pa.array([row for texts in text_slices(column) for row in model.value.score(texts)], kind)
+    counted = _count_codes(train, segments)
+    size = _filter_size(counted)
+    share = docs.sparkSession.sparkContext.broadcast
+    model = share(NgramModel(total, distinct, frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy()))
 
     made = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (*made, text)]
-    first = saved(docs.select(F.struct(*others, aside.alias("held_out")).alias("doc"), F.monotonically_increasing_id().alias("row"), scored(F.col(text)).alias("s")), "scores")
+    chosen = docs.select(F.struct(*others, aside.alias("held_out")).alias("doc"), F.col(text).alias("text"))
+    scored = _score_here(chosen, model, share(_fill(counted, segments, size))) if size <= filter_bits else _score_apart(chosen, model, counted, segments)
+    first = saved(scored.select("doc", F.monotonically_increasing_id().alias("row"), "s"), "scores")
     rest = first.select("row", F.explode("s.rest").alias("word")).join(words, "word").groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
     more, logs = F.coalesce("more", F.lit(0)), F.coalesce("more_logs", F.lit(0.0))
     space = float(np.log10(total + distinct + 1))
