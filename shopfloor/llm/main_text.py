@@ -35,6 +35,13 @@ _BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: For elements whose end tag may be missing: the open ones that a new one ends,
+#: and the elements around them that it does not reach beyond.
+_ENDS = (
+    {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+    | dict.fromkeys(_BLOCKS - {"body", "html", "li", "dt", "dd", "td", "th", "tr", "tbody", "thead", "tfoot"}, {"p"})
+)
+_AROUND = frozenset("ul ol menu dl table article section main div blockquote body button".split())
 _PAGE = re.compile(
     r"""<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(/?)>""",
     re.S,
@@ -88,16 +95,18 @@ def page_blocks(page: str) -> tuple[list[tuple[str, float, int]], list[bool]]:
         if name in _BLOCKS:
             close()
             block = Block(block.section)
-        if tag[1]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
-            if depth is not None:
+        ended = {name} if tag[1] else _ENDS.get(name, ())
+        for depth in range(len(stack) - 1, -1, -1) if ended else ():
+            if stack[depth][0] in ended:
                 _, skipped, section = stack[depth]
                 del stack[depth:]
                 block = block if section == block.section else Block(section)
                 links = sum(x[0] == "a" for x in stack)
+                break
+            if not tag[1] and stack[depth][0] in _AROUND:
+                break
+        if tag[1]:
             continue
-        if name == "p" and stack and stack[-1][0] == "p":
-            stack.pop()
         if name in _RAW:
             end = re.compile(rf"(?i)</{name}\s*>").search(page, at)
             at = end.end() if end else len(page)
