@@ -17,6 +17,7 @@ from shopfloor.llm.piece_codec import encode_texts
 from shopfloor.llm.quality_rules import STATS, judge, measure_texts
 from shopfloor.llm.secret_scan import find_secrets
 from shopfloor.llm.token_counts import count_tokens
+from shopfloor.llm.whitening import fit_whitening, identity_error, whiten
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -100,3 +101,17 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_languages(docs.where(~_fold("doc_id", 4)))
     found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", _fold("doc_id", 4).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def embedding_components(spark: SparkSession, tables_dir: str, components: int = 32) -> DataFrame:
+    """Whitened embeddings, one row for each vector and component.  ``deviation``
+    is null where it exceeds a long, from some ten million vectors on."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, components=components)
+    error = identity_error(vectors, fit) if fit else 0.0
+    explained = F.array(*[F.lit(float(v) / fit.total_variance) for v in fit.variances]) if fit else F.array().cast("array<double>")
+    white = whiten(vectors, fit).select("vec_id", F.expr("try_cast(whitened.deviation AS long)").alias("deviation"), F.posexplode("whitened.values").alias("at", "whitened"))
+    return white.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.count if fit else 0).cast("long").alias("n"),
+        "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
