@@ -15,6 +15,7 @@ from shopfloor.llm.main_text import extract_main_text
 from shopfloor.llm.near_duplicates import near_duplicates
 from shopfloor.llm.piece_codec import encode_texts
 from shopfloor.llm.quality_rules import STATS, judge, measure_texts
+from shopfloor.llm.repeated_passages import remove_repeats
 from shopfloor.llm.secret_scan import find_secrets
 from shopfloor.llm.token_counts import count_tokens
 from shopfloor.llm.whitening import fit_whitening, identity_error, whiten
@@ -115,3 +116,13 @@ def embedding_components(spark: SparkSession, tables_dir: str, components: int =
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.count if fit else 0).cast("long").alias("n"),
         "deviation", "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What repeated passages of 100 bytes leave of every document, as digests."""
+    found = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept.data")).alias("n_removed"),
+        F.col("kept.spans").cast("long").alias("n_spans"), F.sha2("kept.data", 256).alias("kept_sha256"),
+    )

@@ -87,9 +87,9 @@ def vector_sums(vectors: DataFrame, column: str) -> tuple[int, list[int]]:
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for size in pc.unique(pc.list_value_length(batch[0])).drop_null().to_pylist():
-                _, own = whole_vectors(batch[0], size)
-                if size and len(own):
+            for size in filter(None, pc.unique(pc.list_value_length(batch[0])).to_pylist()):
+                own = whole_vectors(batch[0], size)[1]
+                if len(own):
                     sums = [len(own), *map(int, own.sum(axis=0))]
                     yield pa.RecordBatch.from_pydict({"size": pa.array([size] * (size + 1), pa.int32()), "at": pa.array(range(size + 1), pa.int32()), "total": pa.array(map(Decimal, sums), _SUM)})
 
