@@ -14,10 +14,9 @@ text, so they are sorted in two steps:
   two tokens of half the length each.
 
 In each step, sampled splitters deal the suffixes to buckets by leading token, and a
-bucket sorts its own by multikey quicksort and compares neighbours.  A token that is
-a splitter is so common that it is dealt to several buckets.  What is the first of
-its kind in one of these is compared again across them, so no bucket ever holds more
-than its share and every repeat is found.
+bucket sorts its own by multikey quicksort and compares neighbours.  A token with more
+suffixes than one bucket should hold is dealt to several.  What is the first of its
+kind in one of these is compared again across them, so every repeat is found.
 
 Null texts count as empty.  Rows that share an id, or have none, count as documents
 of their own, in the order of id (none first) and text; of equal rows one stays
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.ids import number_rows
 from shopfloor.llm.tables import maybe_among, saved
-from shopfloor.llm.texts import spread
+from shopfloor.llm.texts import small_batches, spread
 
 #: Text whose blocks one bucket sorts, and blocks whose suffixes one bucket sorts.
 BUCKET_BYTES = 1 << 26
@@ -127,17 +126,25 @@ def _changes(*keys: np.ndarray) -> np.ndarray:
     return new
 
 
-def splitters(tokens: DataFrame, buckets: int) -> np.ndarray:
-    """Bounds of the buckets, from a sample of the column ``token``."""
-    sample = np.sort(tokens.select("token").toArrow()["token"].to_numpy())
-    return sample[np.arange(1, buckets) * len(sample) // buckets] if len(sample) else sample
+class Deal:
+    """Which bucket sorts a suffix, by splitters from a sample of leading tokens.  The
+    data would fill ``full`` buckets; a token that would fill several by itself is
+    ``common`` and goes to that many, by document."""
 
+    def __init__(self, sample: DataFrame, buckets: int, full: float):
+        tokens = np.sort(sample.select("token").toArrow()["token"].to_numpy())
+        self.buckets = buckets
+        self.bounds = np.unique(tokens[np.arange(1, buckets) * len(tokens) // buckets]) if len(tokens) else tokens
+        values, counts = np.unique(tokens, return_counts=True)
+        parts = np.ceil(counts / max(len(tokens), 1) * full).astype(np.int64)
+        self.common, self.parts = values[parts > 1], parts[parts > 1]
 
-def dealt(tokens: np.ndarray, docs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bucket of each suffix.  Tokens that are bounds go to all buckets they
-    bound, by document."""
-    low, high = np.searchsorted(bounds, tokens, "left"), np.searchsorted(bounds, tokens, "right")
-    return (low + (docs.astype(np.uint64) * _BASE >> np.uint64(33)).astype(np.int64) % (high - low + 1)).astype(np.int32)
+    def bucket(self, tokens: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(self.bounds, tokens)
+        hot = np.flatnonzero(np.isin(tokens, self.common))
+        part = (docs[hot].astype(np.uint64) * _BASE >> np.uint64(33)).astype(np.int64)
+        place[hot] += part % self.parts[np.searchsorted(self.common, tokens[hot])]
+        return (place % self.buckets).astype(np.int32)
 
 
 def _columns(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
@@ -152,13 +159,13 @@ def sort_blocks(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     schema = "bucket int, token long, code long, doc long, start int, starts int"
 
-    def suffixes(rows: DataFrame, bounds: np.ndarray) -> DataFrame:
+    def suffixes(rows: DataFrame, deal: Deal | None = None) -> DataFrame:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             def batch(found: list) -> pa.RecordBatch:
                 token, code, start, starts = (np.concatenate(c) for c in list(zip(*found))[1:])
                 doc = np.repeat([f[0] for f in found], [len(f[1]) for f in found])
                 token = token.view(np.int64)
-                arrays = [dealt(token, doc, bounds), token, code.view(np.int64), doc, start.astype(np.int32), starts.astype(np.int32)]
+                arrays = [deal.bucket(token, doc) if deal else np.zeros(len(doc), np.int32), token, code.view(np.int64), doc, start.astype(np.int32), starts.astype(np.int32)]
                 return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["bucket", "token", "code", "doc", "start", "starts"])
 
             found, held = [], 0
@@ -182,13 +189,13 @@ def sort_blocks(docs: DataFrame, key: str, text: str, length: int) -> DataFrame:
         if not len(token):
             return
         first, group = _changes(token, code), np.cumsum(_changes(token)) - 1
-        unsure = first & ((np.bincount(group, first)[group] > 1) | np.isin(token, bounds))
+        unsure = first & ((np.bincount(group, first)[group] > 1) | np.isin(token, deal.common))
         out = unsure | ~first
         yield pa.RecordBatch.from_arrays([pa.array(doc[out]), pa.array(start[out]), pa.array(starts[out]), pa.array(token[out], mask=~unsure[out])], ["doc", "start", "starts", "token"])
 
     share = min(1.0, max(buckets * 2000, 1 << 22) / max(size, 1))
-    bounds = splitters(suffixes(docs.sample(share, seed=12), np.zeros(0, np.int64)), buckets)
-    return saved(suffixes(docs, bounds).repartitionById(buckets, "bucket").mapInArrow(compared, _RANGE + ", token long"), "blocks")
+    deal = Deal(suffixes(docs.sample(share, seed=12)), buckets, size / BUCKET_BYTES)
+    return saved(suffixes(docs, deal).repartitionById(buckets, "bucket").mapInArrow(compared, _RANGE + ", token long"), "blocks")
 
 
 def sort_edges(edges: DataFrame, length: int) -> DataFrame:
@@ -197,11 +204,11 @@ def sort_edges(edges: DataFrame, length: int) -> DataFrame:
     half = length // 2
     count = edges.count()
     buckets = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), count // BUCKET_BLOCKS)
-    bounds = splitters(edges.sample(min(1.0, max(buckets * 50, 10_000) / max(count, 1)), seed=12), buckets)
+    deal = Deal(edges.sample(min(1.0, max(buckets * 50, 10_000) / max(count, 1)), seed=12), buckets, count / BUCKET_BLOCKS)
 
     @F.arrow_udf("int")
     def bucket(token: pa.Array, doc: pa.Array) -> pa.Array:
-        return pa.array(dealt(token.to_numpy(), doc.to_numpy(), bounds))
+        return pa.array(deal.bucket(token.to_numpy(), doc.to_numpy()))
 
     def suffixes(batch: pa.RecordBatch) -> list[np.ndarray]:
         """Both tokens, document and start of all suffixes, and whether their
@@ -212,7 +219,7 @@ def sort_edges(edges: DataFrame, length: int) -> DataFrame:
         matrix[np.repeat(np.arange(len(batch)), sizes), spread(np.zeros(len(batch), np.int64), sizes)] = np.frombuffer(b"".join(batch["data"].to_pylist()), np.uint8)
         grams = Hashes(matrix).of(slice(matrix.shape[1] - half + 1), slice(half, None)).view(np.int64)
         row, at = np.repeat(np.arange(len(batch)), starts), spread(np.zeros(len(batch), np.int64), starts)
-        common = np.isin(batch["token"].to_numpy(), bounds)
+        common = np.isin(batch["token"].to_numpy(), deal.common)
         return [grams[row, at], grams[row, at + length - half], batch["doc"].to_numpy()[row], batch["start"].to_numpy()[row] + at, common[row]]
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,6 +272,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """``docs`` with a column ``out`` (replaced if there is one): a struct of the
     remaining ``data``, in UTF-8 but for characters that a cut may split, and the
     number of ``spans`` removed."""
+    small_batches(docs)
     columns = [F.col(f"`{c}`") for c in docs.columns if c != out]
     row, ranges = (next(n for k in range(len(docs.columns) + 1) if (n := f"{name}{k}") not in docs.columns) for name in ("row", "ranges"))
     shared = docs.groupBy(key).count().where(f"count > 1 OR `{key}` IS NULL").limit(1).count()

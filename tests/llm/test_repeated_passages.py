@@ -38,8 +38,11 @@ def made_up_rows(seed, count=60):
     return [*rows, (3000, None, None), (3001, "", None), (3002, "-" * 500, None), (3003, "ab" * 200, None), (3004, rows[0][1], None)]
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_equals_search_of_all_strings(spark, seed):
+@pytest.mark.parametrize("seed, full", [(1, 1), (2, 1), (3, 20), (4, 20)])
+def test_equals_search_of_all_strings(spark, monkeypatch, seed, full):
+    # Small buckets, so that common tokens are dealt to several.
+    monkeypatch.setattr(rp, "BUCKET_BYTES", rp.BUCKET_BYTES if full == 1 else 500)
+    monkeypatch.setattr(rp, "BUCKET_BLOCKS", rp.BUCKET_BLOCKS if full == 1 else 10)
     rows = made_up_rows(seed)
     found = rp.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5), length=30)
     assert found.columns == ["doc_id", "text", "kept"]
