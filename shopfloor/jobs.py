@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shopfloor.operators import adjustments, deletes, integrity, reports, sales, sessions, shifts, stock_guard
-from shopfloor.plans import changes, snapshots
+from shopfloor.operators import adjustments, attribution, baskets, deletes, integrity, reports, restocking, sales, sessions, shifts, stock_guard
+from shopfloor.plans import changes, retail_day, snapshots
 from shopfloor.session import join_path, run_folder
 from shopfloor.sources import ingest, layouts
 from shopfloor.sources.tables import Tables
@@ -271,6 +271,26 @@ def apply_stock_adjustments(spark: SparkSession, tables_dir: str, out: str | Non
     return adjustments.apply_stock_adjustments(_t(spark, tables_dir), out or run_folder(spark, "adjustments"))
 
 
+def insert_stock_by_name(spark: SparkSession, tables_dir: str, rows: DataFrame, out: str | None = None) -> DataFrame:
+    """Insert warehouse inventory rows that name their product, in seq order."""
+    return adjustments.insert_stock_by_name(_t(spark, tables_dir), rows, out or run_folder(spark, "stock_inserts"))
+
+
+def plan_store_restocking(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Which warehouse ships what to the stores that refused sales for lack of stock."""
+    return restocking.plan_store_restocking(_t(spark, tables_dir), out or run_folder(spark, "restocking"))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products on common invoices, with counts and lift."""
+    return baskets.products_bought_together(_t(spark, tables_dir))
+
+
+def run_retail_day(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Load, sell, adjust stock, refresh the snapshot and report per store."""
+    return retail_day.run_retail_day(_t(spark, tables_dir), out or run_folder(spark, "retail_day"), _now())
+
+
 def insert_validated(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Append the sale invoices and lines made by the sale procedure to the
     invoice tables, admitting only rows that pass every rule against the
@@ -307,6 +327,20 @@ def audit_shift_changes(spark: SparkSession, tables_dir: str, out: str | None =
     return shifts.audit_shift_changes(_t(spark, tables_dir)["operates"], log, now or _now())
 
 
+def build_operation_log(spark: SparkSession, tables_dir: str, log: str | None = None, out: str | None = None) -> DataFrame:
+    """One lasting log of shifts: every inserted one, then every one that a sale
+    updated.  A later run with the same ``log`` goes on after its highest id."""
+    t, log, now = _t(spark, tables_dir), log or run_folder(spark, "operation_log"), _now()
+    rows = shifts.audit_shift_changes(t["operates"], log, now)
+    sales.process_sale_requests(t, out or run_folder(spark, "sales"), now=now, log=log)
+    return spark.read.schema(rows.schema).parquet(log)
+
+
+def attribute_sales_to_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who was operating the register when each sale was made."""
+    return attribution.attribute_sales_to_shifts(_t(spark, tables_dir))
+
+
 def dedupe_shifts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Merge re-sent and corrected shift rows; written, then read back."""
     out = out or run_folder(spark, "operates_merged")
@@ -365,6 +399,14 @@ def capture_inventory_changes(spark: SparkSession, tables_dir: str, log: str | N
     return changes.capture_inventory_changes(_t(spark, tables_dir), log or run_folder(spark, "inventory_changes"))
 
 
+def capture_catalog_changes(spark: SparkSession, old_dir: str, new_dir: str, root: str, log: str) -> DataFrame:
+    """Product names and store locations that differ between two folders of tables,
+    appended to the change ``log`` and applied to the snapshot stored at ``root``."""
+    found = changes.capture_catalog_changes(_t(spark, old_dir), _t(spark, new_dir), log)
+    changes.refresh_catalog_columns(spark, root, found)
+    return found
+
+
 def incremental_snapshot_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Snapshot, then bring it up to date from recorded changes only."""
     t = _t(spark, tables_dir)

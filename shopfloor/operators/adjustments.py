@@ -1,4 +1,6 @@
-"""Stock adjustments: subtract a named product from a store and a warehouse.
+"""Warehouse and store rows that name their product: adjustments and inserts.
+
+Stock adjustments subtract a named product from a store and a warehouse.
 
 Each request is judged alone (its outcome does not depend on other
 requests), and accepted subtractions commute, so the whole batch is applied
@@ -20,6 +22,8 @@ UNKNOWN = "unknown_product"
 AMBIGUOUS = "ambiguous_product"
 CONSTRAINT = "constraint_violation"
 
+INSERTED = "inserted"
+
 OUTCOME_SCHEMA = "seq long, product_id long, status string, store_rows_changed long, stock_rows_changed long"
 
 
@@ -108,3 +112,36 @@ def apply_stock_adjustments(t: Tables, out: str, requests: DataFrame | None = No
     stores.select("store_id", "product_id", "quantity").write.mode("overwrite").parquet(f"{out}/store_contains")
     stocks.select("stock_id", "product_id", "quantity").write.mode("overwrite").parquet(f"{out}/stock_contains")
     return t.spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out}/outcomes")
+
+
+def insert_stock_by_name(t: Tables, rows: DataFrame, out: str) -> DataFrame:
+    """Insert rows (seq, product_name, stock_id, quantity) into the warehouse
+    inventory, one after the other in ``seq`` order, and return one outcome per seq.
+
+    A row needs a name that exactly one product carries, a quantity, a known
+    warehouse, and a (warehouse, product) pair that neither the inventory nor an
+    earlier inserted row holds.  As a rejected row changes nothing, the first row of
+    a pair that meets the other rules is inserted and all later ones are not; this
+    takes an aggregation, not a replay.  Writes ``stock_contains`` with the inserted
+    rows, and ``rejected`` rows with their status, under ``out``."""
+    pair = ["stock_id", "product_id"]
+    known = t["stock"].select(F.col("id").alias("stock_id"), F.lit(True).alias("_known")).dropDuplicates(["stock_id"])
+    held = t["stock_contains"].select(*pair).distinct().withColumn("_held", F.lit(True))
+    named = resolve_names(rows, t["product"]).withColumnRenamed("resolved_id", "product_id")
+    checked = named.join(known, "stock_id", "left").join(held, pair, "left")
+    fits = F.col("quantity").isNotNull() & F.col("_known").isNotNull() & F.col("_held").isNull()
+    ready = checked.select("seq", "product_name", "matches", *pair, "quantity", fits.alias("_fits")).transform(checkpointed)
+    first = ready.where("_fits AND product_id IS NOT NULL").groupBy(*pair).agg(F.min("seq").alias("_first"))
+    status = (
+        F.when(F.col("matches") == 0, F.lit(UNKNOWN))
+        .when(F.col("matches") > 1, F.lit(AMBIGUOUS))
+        .when(F.col("_fits") & (F.col("seq") == F.col("_first")), F.lit(INSERTED))
+        .otherwise(F.lit(CONSTRAINT))
+    )
+    columns = ["seq", "product_name", *pair, "quantity", "status"]
+    ready.join(first, pair, "left").withColumn("status", status).select(columns).write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes = t.spark.read.schema("seq long, product_name string, stock_id long, product_id long, quantity long, status string").parquet(f"{out}/outcomes")
+    inserted = outcomes.where(F.col("status") == INSERTED).select(*pair, "quantity")
+    t["stock_contains"].select(*pair, "quantity").unionByName(inserted).write.mode("overwrite").parquet(f"{out}/stock_contains")
+    outcomes.where(F.col("status") != INSERTED).write.mode("overwrite").parquet(f"{out}/rejected")
+    return outcomes.select("seq", "product_id", "status")

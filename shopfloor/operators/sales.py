@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 from shopfloor.functions.exprs import iso_date, iso_instant, poisoned_sum
 from shopfloor.functions.ids import number_rows
 from shopfloor.operators.reports import opening_stock
+from shopfloor.operators.shifts import last_log_id
 from shopfloor.operators.stock_guard import ACCEPTED, CONSTRAINT, INSUFFICIENT, NOT_STOCKED
 from shopfloor.session import checkpointed, ship_package
 from shopfloor.sources.schemas import TOTAL
@@ -272,6 +273,7 @@ def process_sale_requests(
     first_log_id: int = 0,
     opening: DataFrame | None = None,
     operates_distinct: bool = False,
+    log: str | None = None,
 ) -> DataFrame:
     """Process sale baskets and write the five changed tables under ``out``:
     ``invoice`` and ``invoice_contains`` (new rows), ``store_contains``
@@ -280,7 +282,10 @@ def process_sale_requests(
 
     ``opening`` and ``operates_distinct`` let a caller continue from tables
     an earlier run wrote: the balances it left, and its shift table, whose
-    rows stand for distinct original shifts even where they now look alike."""
+    rows stand for distinct original shifts even where they now look alike.
+
+    ``log`` names a lasting operation log that other jobs write too: the new
+    rows are then appended there, numbered after its highest id."""
     spark = t.spark
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     resolved = resolve_requests(t, t["sale_request"] if requests is None else requests, first_invoice_id)
@@ -324,14 +329,15 @@ def process_sale_requests(
     shifts = close_shift_rows(t["operates"], accepted, operates_distinct).select(
         "person_id", "cash_register_id", "start_time", "finish_time"
     )
-    log = shift_update_log(t["operates"], accepted, first_log_id, now, operates_distinct)
+    first_log_id = last_log_id(spark, log) if log else first_log_id
+    updates = shift_update_log(t["operates"], accepted, first_log_id, now, operates_distinct)
 
     outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
     new_invoices.write.mode("overwrite").parquet(f"{out}/invoice")
     new_lines.write.mode("overwrite").parquet(f"{out}/invoice_contains")
     stock.write.mode("overwrite").parquet(f"{out}/store_contains")
     shifts.write.mode("overwrite").parquet(f"{out}/operates")
-    log.write.mode("overwrite").parquet(f"{out}/operation_log")
+    updates.write.mode("append" if log else "overwrite").parquet(log or f"{out}/operation_log")
     return spark.read.schema(OUTCOME_SCHEMA).parquet(f"{out}/outcomes")
 
 

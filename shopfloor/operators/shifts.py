@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +36,18 @@ def started_log(shifts: DataFrame, first_log_id: int, now: dt.datetime) -> DataF
     )
 
 
-def audit_shift_changes(operates: DataFrame, out: str, now: dt.datetime) -> DataFrame:
-    """Append the log rows of every inserted shift to the log at ``out`` and
-    return them.  Ids continue after the highest one in the log."""
+def last_log_id(spark: SparkSession, log: str) -> int:
+    """The highest id in the operation log at ``log``, 0 if there is none yet."""
+    if not path_exists(spark, log):
+        return 0
+    return spark.read.schema("log_id long").parquet(log).agg(F.max("log_id")).first()[0] or 0
+
+
+def audit_shift_changes(operates: DataFrame, log: str, now: dt.datetime) -> DataFrame:
+    """Append a row for every inserted shift to the operation log at ``log`` and
+    return these rows.  Ids continue after the highest one in the log."""
     spark = operates.sparkSession
-    last = 0
-    if path_exists(spark, out):
-        last = spark.read.schema("log_id long").parquet(out).agg(F.max("log_id")).first()[0] or 0
-    log = started_log(operates, last, now)
-    log.write.mode("append").parquet(out)
-    return spark.read.schema(log.schema).parquet(out).filter(F.col("log_id") > last)
+    last = last_log_id(spark, log)
+    rows = started_log(operates, last, now)
+    rows.write.mode("append").parquet(log)
+    return spark.read.schema(rows.schema).parquet(log).filter(F.col("log_id") > last)

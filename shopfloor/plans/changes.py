@@ -1,11 +1,12 @@
 """Change capture between two versions of a keyed table, and the
-incremental snapshot refresh it drives."""
+incremental snapshot refreshes it drives: one from changed quantities, one from
+changed product names and store locations."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators.reports import opening_stock
@@ -16,6 +17,10 @@ from shopfloor.sources.tables import Tables
 
 CHANGE_SCHEMA = "store_id long, product_id long, op string, old_quantity long, new_quantity long"
 
+CATALOG_CHANGE_SCHEMA = "table_name string, id long, column_name string, old_value string, new_value string"
+#: Columns of the stored snapshot that come from tables of their own.
+CATALOG_COLUMNS = (("product", "name"), ("store", "location"))
+
 
 def capture_changes(before: DataFrame, after: DataFrame, keys: list[str], value: str) -> DataFrame:
     """(keys, op, old_<value>, new_<value>) for keys whose value differs,
@@ -48,9 +53,14 @@ def capture_inventory_changes(t: Tables, log_path: str) -> DataFrame:
     changes = capture_changes(before, after, ["store_id", "product_id"], "quantity").select(
         "store_id", "product_id", "op", F.col("old_quantity").cast("long"), F.col("new_quantity").cast("long")
     )
+    return _logged(changes, log_path, CHANGE_SCHEMA)
+
+
+def _logged(changes: DataFrame, log_path: str, schema: str) -> DataFrame:
+    """``changes`` appended to a change log, as a run of their own."""
     run = join_path(log_path, f"run={uuid.uuid4().hex}")
     changes.write.parquet(run)
-    return t.spark.read.schema(CHANGE_SCHEMA).parquet(run)
+    return changes.sparkSession.read.schema(schema).parquet(run)
 
 
 def incremental_snapshot_refresh(t: Tables, root: str, changes: DataFrame) -> DataFrame:
@@ -69,3 +79,31 @@ def incremental_snapshot_refresh(t: Tables, root: str, changes: DataFrame) -> Da
     inserted = recorded.where("op = 'insert'").select(*keys, F.col("new_quantity").alias("quantity"))
     store.publish(updated.select("store_id", "location", "product_id", "name", quantity).unionByName(inventory_rows(t, inserted)))
     return store.read()
+
+
+def capture_catalog_changes(before: Tables, after: Tables, log_path: str) -> DataFrame:
+    """Append the product names and store locations that differ between two
+    versions of the tables to a change log, and return them.  Ids that only one
+    version has are no change of a value."""
+    found = []
+    for table, column in CATALOG_COLUMNS:
+        old = before[table].select("id", F.col(column).alias("old_value")).dropDuplicates(["id"])
+        new = after[table].select("id", F.col(column).alias("new_value")).dropDuplicates(["id"])
+        changed = old.join(new, "id").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        found.append(changed.select(F.lit(table).alias("table_name"), "id", F.lit(column).alias("column_name"), "old_value", "new_value"))
+    return _logged(found[0].unionByName(found[1]), log_path, CATALOG_CHANGE_SCHEMA)
+
+
+def refresh_catalog_columns(spark: SparkSession, root: str, changes: DataFrame) -> DataFrame:
+    """Bring the names and locations of the stored snapshot up to date from
+    recorded changes alone, and publish the result as a new version."""
+    store = SnapshotStore(spark, root)
+    rows = store.read()
+    columns = rows.columns
+    for table, column in CATALOG_COLUMNS:
+        own = changes.where((F.col("table_name") == table) & (F.col("column_name") == column))
+        own = own.select(F.col("id").alias(f"{table}_id"), "new_value", F.lit(True).alias("changed"))
+        value = F.when(F.col("changed"), F.col("new_value")).otherwise(F.col(column))
+        rows = rows.join(own, f"{table}_id", "left").withColumn(column, value).select(columns)
+    store.publish(rows)
+    return store.read()
