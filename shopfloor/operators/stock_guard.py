@@ -4,32 +4,24 @@ A rejected line consumes nothing, so the decision for a line depends on every
 earlier decision for the same (store, product): this is a fold, not a
 running sum.  The plan keeps everything that does not need the fold in the
 JVM: unknown ids, order invoices and unstocked products are decided by joins.
-A key holding more than one task's share of the lines is hot: for it, a
-distributed running sum of demand decides the prefix of lines that fit the
-opening stock and the later lines too large for what is left (see
-:func:`scan_hot_keys`), so only the few lines that may still fit after the
-first refusal go through the fold.  Everything else goes through the fold:
-
-* candidates are hash-partitioned by (store_id, product_id) and sorted within
-  partitions, so each key's lines arrive contiguously and in replay order;
-* ``mapInPandas`` walks the sorted Arrow batches carrying (key, on-hand, last
-  accepted invoice) across batch boundaries, so memory stays at one batch
-  even for the hottest key, and no group is ever collected whole.
-
-Each key is independent, so keys spread over all tasks; the lines of one
-key are inherently sequential and are streamed by one task.
+For the rest, lines are hash-partitioned by (store_id, product_id, piece) and
+sorted, and ``mapInPandas`` walks the sorted Arrow batches carrying the balance
+across batch boundaries, so memory stays at one batch.
+
+An ordinary key is one piece.  A key holding more than one task's share of the
+lines is hot and is cut into pieces of consecutive invoices, each of which is
+folded by itself once its opening balance is known (see :func:`cut_hot_keys`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.ids import running_sum
-
 from shopfloor.operators.reports import opening_stock
 from shopfloor.session import checkpointed, ship_package
 from shopfloor.sources.tables import Tables
@@ -43,6 +35,9 @@ INSUFFICIENT = "insufficient_stock"
 LINE_OUTCOME_SCHEMA = (
     "invoice_id long, product_id long, quantity long, store_id long, status string, on_hand_after long"
 )
+_KEY = ["store_id", "product_id"]
+_PIECE = [*_KEY, "piece"]
+_LINE = ["invoice_id", "product_id", "quantity", "store_id"]
 _FOLD_SCHEMA = "invoice_id long, product_id long, quantity long, store_id long, status string, on_hand_after long"
 
 
@@ -86,7 +81,7 @@ def _stateless_status(ctx: DataFrame) -> DataFrame:
 
 
 def _fold_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk candidate lines sorted by (store, product, invoice, quantity)."""
+    """Walk candidate lines sorted by (store, product, piece, invoice, quantity)."""
     key = None
     on_hand = 0
     last_accepted_invoice = None
@@ -95,13 +90,14 @@ def _fold_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         stores = pdf["store_id"].tolist()
         prods = pdf["product_id"].tolist()
+        pieces = pdf["piece"].tolist()
         invs = pdf["invoice_id"].tolist()
         qtys = pdf["quantity"].tolist()
         opens = pdf["opening"].tolist()
         status = [None] * len(pdf)
         after = [None] * len(pdf)
         for i in range(len(pdf)):
-            k = (stores[i], prods[i])
+            k = (stores[i], prods[i], pieces[i])
             if k != key:
                 key = k
                 on_hand = int(opens[i])
@@ -131,51 +127,16 @@ def _fold_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fold_candidates(candidates: DataFrame, partitions: int | None = None) -> DataFrame:
     """Run the ordered fold over lines that passed every stateless rule.
 
-    ``candidates`` has invoice_id, product_id, quantity, store_id, opening.
+    ``candidates`` has invoice_id, product_id, quantity, store_id, piece and the
+    balance that the piece opens with.
     """
     spark = candidates.sparkSession
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = candidates.repartition(n, "store_id", "product_id").sortWithinPartitions(
-        "store_id", "product_id", "invoice_id", "quantity"
-    )
+    ordered = candidates.repartition(n, *_PIECE).sortWithinPartitions(*_PIECE, "invoice_id", "quantity")
     return ordered.mapInPandas(_fold_lines, _FOLD_SCHEMA)
 
 
-def split_by_demand(candidates: DataFrame) -> DataFrame:
-    """Mark each candidate line with ``_rep`` (the first line of its
-    (invoice, product) pair in replay order, i.e. the lowest quantity) and
-    ``_scan`` (its key can be decided by a running sum of first lines).
-
-    The later lines of a pair follow their first line directly: they are
-    duplicates when it was accepted, and too large when it was refused.  A
-    key can be scanned when its total positive demand fits its opening stock
-    (every first line is then accepted) or when every first line asks for a
-    positive quantity (the running demand then only grows, so the accepted
-    lines are exactly a prefix up to the opening stock, and the balance left
-    after it only falls)."""
-    pair = Window.partitionBy("store_id", "product_id", "invoice_id")
-    marked = candidates.withColumn("_rep", F.col("quantity") == F.min("quantity").over(pair))
-    keys = (
-        marked.filter(F.col("_rep"))
-        .groupBy("store_id", "product_id")
-        .agg(
-            ((F.sum(F.greatest(F.col("quantity"), F.lit(0))) <= F.max("opening")) | (F.min("quantity") > 0))
-            .alias("_scan")
-        )
-    )
-    return marked.join(keys, ["store_id", "product_id"])
-
-
-_KEY = ["store_id", "product_id"]
-_LINE = ["invoice_id", "product_id", "quantity", "store_id"]
-
-
-def _outcome(df: DataFrame, status: str, after=None) -> DataFrame:
-    after_col = F.lit(None).cast("long") if after is None else after.cast("long")
-    return df.select(*_LINE, F.lit(status).alias("status"), after_col.alias("on_hand_after"))
-
-
 def hot_keys(candidates: DataFrame, hot_lines: int) -> DataFrame:
     """(store_id, product_id) keys holding more than ``hot_lines`` candidate
     lines."""
@@ -193,47 +154,72 @@ def fair_share(lines: DataFrame) -> int:
     return max(lines.count() // int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def scan_hot_keys(hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide the candidate lines of hot keys without walking them in one
-    task: (decided outcomes, lines that still need the fold with the
-    balance they start from as ``opening``).
-
-    A distributed running sum of first-line quantities decides the accepted
-    prefix of scanned keys; the balance left after it (``_left``) only
-    falls, so later first lines asking for more are refused at once and only
-    those asking for at most ``_left`` are folded, starting from ``_left``.
-    Keys with a zero or negative first line are folded whole."""
-    flagged = split_by_demand(hot).transform(checkpointed)
-    scan = flagged.filter(F.col("_scan"))
-    firsts = running_sum(scan.filter(F.col("_rep")), _KEY, ["invoice_id"], "quantity", "_used")
-    in_prefix = F.col("_used") <= F.col("opening")
-    left = firsts.groupBy(*_KEY).agg(
-        (F.max("opening") - F.coalesce(F.max(F.when(in_prefix, F.col("_used"))), F.lit(0))).alias("_left")
+def _closing_balances(lines: pd.DataFrame) -> pd.DataFrame:
+    """What a piece leaves for each balance it may open with, given its first lines."""
+    lines = lines.sort_values("invoice_id")
+    first = lines.iloc[0]
+    balance = int(first["lowest"]) + np.arange(max(int(first["largest"]), 1))
+    quantities = lines["quantity"].tolist()
+    for at, quantity in enumerate(quantities):
+        if at % 64 == 0 and (balance == balance[0]).all():
+            # All openings have led to the same balance: go on with one.
+            one = int(balance[0])
+            for rest in quantities[at:]:
+                one -= rest if one >= rest else 0
+            balance = np.full(len(balance), one)
+            break
+        balance = np.where(balance >= quantity, balance - quantity, balance)
+    return pd.DataFrame({**{c: [first[c]] for c in (*_PIECE, "opening", "lowest")}, "closing": [balance.tolist()]})
+
+
+def _opening_balances(pieces: pd.DataFrame) -> pd.DataFrame:
+    """The balance each piece of one key opens with."""
+    pieces = pieces.sort_values("piece")
+    balance, opened = int(pieces["opening"].iloc[0]), []
+    for lowest, closing in zip(pieces["lowest"].tolist(), pieces["closing"].tolist()):
+        opened.append(balance)
+        balance = int(closing[balance - int(lowest)])
+    return pieces[_PIECE].assign(opening=opened)
+
+
+def cut_hot_keys(hot: DataFrame) -> DataFrame:
+    """Candidate lines of hot keys in pieces, with the balance each opens with.
+
+    If a refused line took what is left instead of nothing, the balance would follow
+    from running sums alone.  The true balance is never below that one, and less than
+    the largest quantity above it.  So each piece has few balances to open with; it
+    works out, beside the others, where each of them leads, and a walk over the pieces
+    then finds the true ones.  Lines that ask for more than there ever was are refused
+    in any case and are left out of this.  Of an invoice's lines only the smallest
+    counts: the others repeat it, or ask for more than it was refused.
+
+    A key that opens below 0 stays in one piece."""
+    spark = hot.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.when(F.col("opening") >= 0, F.col("invoice_id")).otherwise(0)
+    piece = F.when(F.col("opening") >= 0, F.spark_partition_id()).otherwise(0)
+    placed = hot.withColumn("_spread", spread).repartitionByRange(n, *_KEY, "_spread").withColumn("piece", piece).drop("_spread").transform(checkpointed)
+
+    firsts = placed.where("opening >= 0").groupBy(*_PIECE, "invoice_id").agg(F.min("quantity").alias("quantity"), F.first("opening").alias("opening"))
+    most = firsts.groupBy(*_KEY).agg((F.first("opening") - F.sum(F.least("quantity", F.lit(0)))).alias("most"))
+    able = firsts.join(most, _KEY).where("quantity <= most")
+    order = Window.partitionBy(*_PIECE).orderBy("invoice_id")
+    sums = able.withColumn("used", F.sum("quantity").over(order)).groupBy(*_PIECE).agg(
+        F.first("opening").alias("opening"), F.sum("quantity").alias("used"), F.max("used").alias("peak"), F.max("quantity").alias("largest")
     )
-    firsts = firsts.join(left, _KEY).transform(checkpointed)
-    prefix = _outcome(firsts.filter(in_prefix), ACCEPTED, F.col("opening") - F.col("_used"))
-    residual = firsts.filter(~in_prefix)
-    short = _outcome(residual.filter(F.col("quantity") > F.col("_left")), INSUFFICIENT)
-    # Later lines of a pair take their first line's fate, or join it in the fold.
-    repeats = scan.filter(~F.col("_rep")).select(*_LINE).join(
-        firsts.select("invoice_id", *_KEY, F.col("quantity").alias("_first_q"), in_prefix.alias("_first_in_prefix"),
-                      "_left"),
-        ["invoice_id", *_KEY],
-    )
-    repeats_decided = (
-        repeats.filter(F.col("_first_in_prefix") | (F.col("_first_q") > F.col("_left")))
-        .withColumn("status", F.when(F.col("_first_in_prefix"), F.lit(CONSTRAINT)).otherwise(F.lit(INSUFFICIENT)))
-        .select(*_LINE, "status", F.lit(None).cast("long").alias("on_hand_after"))
-    )
-    to_fold = (
-        residual.filter(F.col("quantity") <= F.col("_left")).select(*_LINE, F.col("_left").alias("opening"))
-        .unionByName(
-            repeats.filter(~F.col("_first_in_prefix") & (F.col("_first_q") <= F.col("_left")))
-            .select(*_LINE, F.col("_left").alias("opening"))
-        )
-        .unionByName(flagged.filter(~F.col("_scan")).select(*_LINE, "opening"))
-    )
-    return prefix.unionByName(short).unionByName(repeats_decided), to_fold
+    earlier = Window.partitionBy(*_KEY).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("used").over(earlier), F.lit(0))
+    bounds = sums.withColumn("before", before).withColumn("peak", F.max(F.col("before") + F.col("peak")).over(earlier))
+    # What refused lines would have taken beyond the stock has not left it.
+    short = F.greatest(F.coalesce("peak", F.lit(0)) - F.col("opening"), F.lit(0))
+    bounds = bounds.select(*_PIECE, (F.col("opening") - F.col("before") + short).alias("lowest"), F.max("largest").over(Window.partitionBy(*_KEY)).alias("largest"))
+
+    schema = "store_id long, product_id long, piece int, opening long"
+    closing = able.join(bounds, _PIECE).groupBy(*_PIECE).applyInPandas(_closing_balances, schema + ", lowest long, closing array<long>")
+    opened = closing.groupBy(*_KEY).applyInPandas(_opening_balances, schema).withColumnRenamed("opening", "_opened")
+    # Pieces that no line of could ever be met need no balance beyond one that refuses them all.
+    found = placed.join(opened, _PIECE, "left")
+    return found.select(*_LINE, "piece", F.coalesce("_opened", F.when(F.col("opening") >= 0, 0).otherwise(F.col("opening"))).alias("opening"))
 
 
 def judge_lines(t: Tables, lines: DataFrame, hot_lines: int | None = None) -> DataFrame:
@@ -241,11 +227,9 @@ def judge_lines(t: Tables, lines: DataFrame, hot_lines: int | None = None) -> Da
     quantity), replayed in (invoice_id, product_id, quantity) order against
     the opening store stock of ``t``.
 
-    Lines of ordinary keys are folded key by key, keys spread over all tasks.
-    Lines of hot keys (more than ``hot_lines``, by default one task's
-    :func:`fair_share` of the input lines) are first cut down by
-    :func:`scan_hot_keys`, so what reaches the fold for them is only what
-    may still fit once their stock has run short."""
+    Lines are folded key by key, keys spread over all tasks.  Hot keys (more than
+    ``hot_lines`` lines, by default one task's :func:`fair_share` of the input)
+    are first cut into pieces by :func:`cut_hot_keys`."""
     ctx = _stateless_status(line_context(t, lines.distinct()))
     decided = ctx.filter(F.col("status").isNotNull()).select(
         *_LINE, "status", F.lit(None).cast("long").alias("on_hand_after")
@@ -256,9 +240,9 @@ def judge_lines(t: Tables, lines: DataFrame, hot_lines: int | None = None) -> Da
     # partitions, so broadcasting them is bounded; a caller's own threshold
     # may select more, and then the join is left to adaptive execution.
     routed = candidates.join(F.broadcast(hot) if hot_lines is None else hot, _KEY, "left")
-    scanned, rest = scan_hot_keys(routed.filter(F.col("_hot").isNotNull()).drop("_hot"))
-    folded = fold_candidates(routed.filter(F.col("_hot").isNull()).drop("_hot").unionByName(rest))
-    return decided.unionByName(scanned).unionByName(folded)
+    pieces = cut_hot_keys(routed.filter(F.col("_hot").isNotNull()).drop("_hot"))
+    whole = routed.filter(F.col("_hot").isNull()).drop("_hot").withColumn("piece", F.lit(0))
+    return decided.unionByName(fold_candidates(whole.unionByName(pieces)))
 
 
 def guard_sale_lines(t: Tables, hot_lines: int | None = None) -> DataFrame:

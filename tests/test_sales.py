@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -233,3 +234,17 @@ def test_failure_reasons_equal_serial_replay(spark, folder):
             assert r["message"] == f"Insufficient stock for product ID {r['product_id']} in store ID {r['store_id']}"
         else:
             assert r["message"] == "Invalid product or cash register ID"
+
+
+@pytest.mark.parametrize("seed, stock", [(1, 40), (2, 0), (3, -6), (4, 5000)])
+def test_one_hot_key_with_returns_is_cut_into_pieces(spark, seed, stock):
+    rng = random.Random(seed)
+    lines = [(i, 1, rng.choice([1, 1, 1, 2, 3, 7, 0, -1, -2, -9, 10**6])) for i in range(1, 1500) for _ in range(rng.choice([1, 1, 2]))]
+    invoices = [(i, None, None, "sale", None, None, None, 100) for i in range(1, 1500)]
+    data = {"product": [(1, "a", None, None, None)], "store": [(10, "X")], "cash_register": [(100, 10)], "store_contains": [(10, 1, stock)]}
+    t = built(spark, invoice=invoices, invoice_contains=lines, **data)
+    want = brute.guard_lines(lines, [(i, "sale", 100) for i in range(1, 1500)], [(100, 10)], [(10,)], [(10, 1, stock)], [(1,)])
+    assert spark_rows(stock_guard.guard_sale_lines(t, hot_lines=100)) == normalize(want)
+    hot = spark.createDataFrame([(i, p, q, 10, stock) for i, p, q in set(lines)], "invoice_id long, product_id long, quantity long, store_id long, opening long")
+    sizes = [r["count"] for r in stock_guard.cut_hot_keys(hot).groupBy("piece").count().collect()]
+    assert max(sizes) < len(set(lines)) / 4 or stock < 0
