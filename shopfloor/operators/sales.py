@@ -16,10 +16,12 @@ Baskets couple the products of one store, so the store is the unit of the
 ordered fold.  A (store, product) wanted by no more baskets than its stock
 covers can never fail, so baskets made only of such lines are decided by
 aggregation, and the fold sees only the lines that can fail: those of
-products in short supply, and unstocked ones.  The fold input is
+products in short supply, and unstocked ones.  In a store with more such lines
+than one task should get, most baskets are decided by bounds on the balances
+first (:func:`settle_by_bounds`), and only the rest is folded.  The fold input is
 hash-partitioned by store and sorted by (store, seq, product);
-``mapInPandas`` walks it with the store's balances as state, seeded lazily
-from the opening stock each line carries.  All other steps (numbering,
+``mapInPandas`` walks it and keeps what the store's baskets have taken so far
+from the stock each line carries.  All other steps (numbering,
 pricing, shift closing, log numbering) are joins and aggregations.
 """
 
@@ -34,10 +36,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.functions.exprs import iso_date, iso_instant, poisoned_sum
-from shopfloor.functions.ids import number_rows
+from shopfloor.functions.ids import number_rows, running_sum
 from shopfloor.operators.reports import opening_stock
 from shopfloor.operators.shifts import last_log_id
-from shopfloor.operators.stock_guard import ACCEPTED, CONSTRAINT, INSUFFICIENT, NOT_STOCKED
+from shopfloor.operators.stock_guard import ACCEPTED, CONSTRAINT, INSUFFICIENT, NOT_STOCKED, fair_share
 from shopfloor.session import checkpointed, ship_package
 from shopfloor.sources.schemas import TOTAL
 from shopfloor.sources.tables import Tables
@@ -65,9 +67,9 @@ def assign_invoice_ids(t: Tables, requests: DataFrame | None = None, start: int
 
 def _fold_baskets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk basket lines sorted by (store, seq, product) and decide each
-    basket against the store's running balances."""
+    basket against the stock its lines carry, less what baskets took here."""
     store = None
-    balance: dict = {}
+    taken: dict = {}
     pending_seq = None
     pending: list = []
 
@@ -76,14 +78,10 @@ def _fold_baskets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for product, stocked, opening in lines:
             if not stocked:
                 return NOT_STOCKED, product
-            have = balance.get(product)
-            if have is None:
-                have = int(opening)
-            if have < 1:
+            if opening - taken.get(product, 0) < 1:
                 return INSUFFICIENT, product
-        for product, _, opening in lines:
-            have = balance.get(product)
-            balance[product] = (int(opening) if have is None else have) - 1
+        for product, _, _ in lines:
+            taken[product] = taken.get(product, 0) + 1
         return ACCEPTED, None
 
     out_seq: list = []
@@ -110,7 +108,7 @@ def _fold_baskets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     emit(pending_seq, pending)
                 if s != store:
                     store = s
-                    balance = {}
+                    taken = {}
                 pending_seq = q
                 pending = []
             pending.append((p, bool(st), op))
@@ -170,16 +168,77 @@ def mark_unsafe_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+_LINE = ["store_id", "seq", "product_id", "stocked", "opening"]
+_DECISION = "seq long, status string, failed_product_id long"
+
+
+def _fold(lines: DataFrame) -> DataFrame:
+    ship_package(lines.sparkSession)
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.select(*_LINE).repartition(n, "store_id").sortWithinPartitions("store_id", "seq", "product_id")
+    return ordered.mapInPandas(_fold_baskets, _DECISION)
+
+
+def _with_demand(lines: DataFrame) -> DataFrame:
+    """Add to lines, whose ``accepted`` is null while open, how many earlier baskets
+    ``took`` the product for sure and how many ``may`` have taken it."""
+    half = F.lit(1 << 32)
+    # Both counts in one number, so one running sum gives both.
+    weight = F.when(F.col("accepted"), half + 1).when(F.col("accepted").isNull(), 1).otherwise(0).cast("long")
+    summed = running_sum(lines.withColumn("_own", weight), ["store_id", "product_id"], ["seq"], "_own", "_sum")
+    before = F.col("_sum") - F.col("_own")
+    return summed.select(*_LINE, "accepted", F.shiftright(before, 32).alias("took"), (before % half).alias("may"))
+
+
+def settle_by_bounds(lines: DataFrame, enough: int, rounds: int = 8) -> DataFrame:
+    """``lines`` with ``accepted``: true or false for baskets that bounds decide, null
+    for the open ones.
+
+    A line is met for sure if the stock covers all earlier baskets that may have taken
+    the product, and refused for sure if those that did have used it up.  A basket
+    succeeds if all its lines are met and fails if one is refused, which tightens the
+    bounds of others.  Stops once no store has more than ``enough`` open lines."""
+    lines = lines.select(*_LINE, F.lit(None).cast("boolean").alias("accepted"))
+    for _ in range(rounds):
+        seen = _with_demand(lines)
+        met = F.coalesce(F.col("opening") - F.col("may") >= 1, F.lit(False))
+        refused = ~F.col("stocked") | F.coalesce(F.col("opening") - F.col("took") < 1, F.lit(False))
+        baskets = seen.where("accepted IS NULL").groupBy("seq").agg(F.every(met).alias("met"), F.some(refused).alias("refused"))
+        verdict = F.when(F.col("refused"), False).when(F.col("met"), True)
+        lines = seen.join(baskets, "seq", "left").select(*_LINE, F.coalesce("accepted", verdict).alias("accepted")).transform(checkpointed)
+        if not lines.where("accepted IS NULL").groupBy("store_id").count().where(F.col("count") > enough).limit(1).count():
+            break
+    return lines
+
+
+def _decide_hot_stores(lines: DataFrame, enough: int) -> DataFrame:
+    """Decisions on the baskets of stores with very many contested lines."""
+    settled = settle_by_bounds(lines, enough)
+    open_ = _with_demand(settled).where("accepted IS NULL").withColumn("opening", F.col("opening") - F.col("took"))
+    folded = _fold(open_).select("seq", (F.col("status") == ACCEPTED).alias("_folded"))
+    known = settled.join(folded, "seq", "left").select(*_LINE, F.coalesce("accepted", "_folded").alias("accepted"))
+    # Every basket's fate is known now, hence every balance, and which product failed first.
+    short = F.when(~F.col("stocked"), NOT_STOCKED).when(F.col("opening") - F.col("took") < 1, INSUFFICIENT)
+    failed = F.min(F.when(short.isNotNull(), F.struct(F.col("product_id"), short.alias("status"))))
+    decided = _with_demand(known).groupBy("seq").agg(F.first("accepted").alias("accepted"), failed.alias("failed"))
+    return decided.select(
+        "seq",
+        F.when(F.col("accepted"), ACCEPTED).otherwise(F.col("failed.status")).alias("status"),
+        F.when(~F.col("accepted"), F.col("failed.product_id")).alias("failed_product_id"),
+    )
+
+
+def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = None, hot_lines: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Statuses of resolved requests and their priced lines.
 
     ``opening`` is (store_id, product_id, opening); by default the opening
     stock of ``t``.  Returns (decisions: seq, status; lines: seq, store_id,
     product_id, price).  Decisions also carry ``failed_product_id``, the
     product whose line decided a failure (the lowest failing product id).
+
+    Stores with more than ``hot_lines`` contested lines, by default one task's share
+    of all basket lines, are mostly decided by bounds.
     """
-    spark = resolved.sparkSession
-    ship_package(spark)
     opening = opening_stock(t["store_contains"]) if opening is None else opening
     live = resolved.filter(F.col("pre_status").isNull())
     lines = basket_lines(t, live)
@@ -213,13 +272,13 @@ def decide_baskets(t: Tables, resolved: DataFrame, opening: DataFrame | None = N
     fold_input = marked.filter(F.col("_unsafe") | ~F.col("stocked")).join(
         per_basket.filter(F.col("_any_unsafe") == 1).select("seq"), "seq", "left_semi"
     )
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folded = (
-        fold_input.select("store_id", "seq", "product_id", "stocked", "opening")
-        .repartition(n, "store_id")
-        .sortWithinPartitions("store_id", "seq", "product_id")
-        .mapInPandas(_fold_baskets, "seq long, status string, failed_product_id long")
-    )
+    hot_lines = fair_share(marked) if hot_lines is None else hot_lines
+    hot = fold_input.groupBy("store_id").count().where(F.col("count") > hot_lines).select("store_id").transform(checkpointed)
+    if hot.limit(1).count():
+        large = _decide_hot_stores(fold_input.join(hot, "store_id", "left_semi"), hot_lines)
+        folded = _fold(fold_input.join(hot, "store_id", "left_anti")).unionByName(large)
+    else:
+        folded = _fold(fold_input)
     decisions = fixed.unionByName(empty).unionByName(storeless).unionByName(settled).unionByName(folded)
     return decisions, lines
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopfloor import jobs
 from shopfloor.operators import sales, stock_guard
+from shopfloor.session import checkpointed
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import Tables
 from tests import brute
@@ -248,3 +249,16 @@ def test_one_hot_key_with_returns_is_cut_into_pieces(spark, seed, stock):
     hot = spark.createDataFrame([(i, p, q, 10, stock) for i, p, q in set(lines)], "invoice_id long, product_id long, quantity long, store_id long, opening long")
     sizes = [r["count"] for r in stock_guard.cut_hot_keys(hot).groupBy("piece").count().collect()]
     assert max(sizes) < len(set(lines)) / 4 or stock < 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_baskets_decided_by_bounds_equal_serial_replay(spark, folder):
+    tables = sf_dir(folder)
+    t = Tables(spark, tables)
+    resolved = sales.resolve_requests(t, t["sale_request"]).transform(checkpointed)
+    decisions, _ = sales.decide_baskets(t, resolved, hot_lines=5)
+    outcomes, _, _ = brute.sales_from_folder(tables)
+    failed = {seq: product for seq, _, product, _ in brute.failures}
+    got = {r["seq"]: (r["status"], r["failed_product_id"]) for r in decisions.collect()}
+    want = {seq: (status, failed.get(seq)) for seq, _, status, _ in outcomes}
+    assert got == want and decisions.count() == len(want)

@@ -84,10 +84,15 @@ def test_stream_sale_lines_equals_guard(spark, scratch):
 def test_stream_sale_requests_equals_batch(spark, scratch):
     tables = sf_dir(FOLDER)
     out = os.path.join(scratch, "out")
-    got = run_in_two_sittings(
-        tables, "sale_request", "seq", scratch,
-        lambda src: stream_sale_requests(spark, Tables(spark, tables), src, out, max_files_per_trigger=1),
-    )
+
+    def run(src):
+        t = Tables(spark, tables)
+        if os.path.exists(out):
+            # By the second sitting, the invoice table holds the stream's own invoices.
+            t = t.with_tables(invoice=t["invoice"].unionByName(final_tables(spark, out)["invoice"]))
+        return stream_sale_requests(spark, t, src, out, max_files_per_trigger=1)
+
+    got = run_in_two_sittings(tables, "sale_request", "seq", scratch, run)
     batch_out = os.path.join(scratch, "batch")
     want = jobs.process_sale_requests(spark, tables, batch_out)
     assert spark_rows(got) == spark_rows(want)
