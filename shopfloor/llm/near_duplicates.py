@@ -6,13 +6,15 @@ link when their sets reach the similarity; linked documents form components.
 1. *Candidates.*  A set of n tokens that links can lack only a few of them in the
    other set.  Of its rarest tokens, one more than that, at least one is then
    among the rarest of the other set too.  Documents that have such a token in
-   common form candidate clusters.  Passages that many documents repeat are never
-   rare, so they do not chain unlike documents.  What counts as rare comes from a
-   table of token counts (see :func:`token_levels`).  Any order of the tokens finds
-   every link; a good one keeps the clusters small.
-2. *Count-vector R-tree.*  In a cluster, the token counts of 64 groups make each
-   set a point.  Points are packed into leaves with upper corners.  The summed
-   coordinate minima of two corners, then of two points, bound the overlap.
+   common meet.  Passages that many documents repeat are never rare, so they do
+   not bring unlike documents together.  What counts as rare comes from a table of
+   token counts (see :func:`token_levels`).  Any order of the tokens finds every
+   link; a good one keeps the meetings few.
+2. *Count vectors.*  The token counts of 64 groups make each set a point.  The summed
+   coordinate minima of two points bound the overlap.  Where documents meet, only
+   their points are sent; those that may link by this bound form clusters.  In a
+   cluster, points are packed into the leaves of an R-tree, whose upper corners bound
+   the overlap of all their points at once.
 3. *Verification.*  Surviving pairs are compared token by token.
 
 Pairs stay inside the tasks: what leaves one is a row per document with the
@@ -22,8 +24,8 @@ Equal sets are compared once and counted as copies.
 
 A text with fewer words than a shingle is one token; without words, or null, it
 is empty and links with nothing.  Repeated rows and ids are documents of their
-own.  ``docs`` is read several times and must give the same rows in the same
-order, as a stored table does.
+own.  ``docs`` is read several times: save it first if it is costly to compute.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -36,12 +38,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import connected_components, key_filter, maybe_among, saved
+from shopfloor.llm.tables import connected_components, free_name, key_filter, maybe_among, saved, with_row_ids
 from shopfloor.llm.texts import run_hashes, small_batches, spread, text_slices, word_hashes
 
 POINT_GROUPS = 64
 LEAF_POINTS = 32
 TASK_TOKENS = 1_000_000
+MEETING = 50_000
 #: The table of token counts has at most ``2 ** COUNTER_BITS`` bytes, in pages.
 COUNTER_BITS = 26
 PAGE_BITS = 16
@@ -63,6 +66,11 @@ def set_code(tokens: np.ndarray) -> int:
     return int(_mixed(_mixed(tokens).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def point(tokens: np.ndarray) -> np.ndarray:
+    """How many tokens each of the groups holds."""
+    return np.bincount((tokens & np.uint64(POINT_GROUPS - 1)).astype(np.int64), minlength=POINT_GROUPS).astype(np.int32)
+
+
 def counter_spots(tokens: np.ndarray, bits: int) -> np.ndarray:
     """Where the tokens are counted in a table of ``2 ** bits`` counters."""
     return (tokens >> np.uint64(64 - bits)).astype(np.int64)
@@ -119,11 +127,71 @@ def rarest_tokens(tokens: np.ndarray, levels: np.ndarray, percent: int) -> np.nd
     return tokens[order[: len(tokens) - -(-len(tokens) * percent // 100) + 1]]
 
 
-def _clusters(signs: DataFrame) -> DataFrame:
-    """(node, root): documents that may link, given their rarest tokens (row,
-    sign).  A token joins its documents to the smallest of them."""
-    least = signs.withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)"))
-    return connected_components(least.select(F.col("row").alias("a"), F.col("least").alias("b")))
+def may_link(size: np.ndarray, points: np.ndarray, a: np.ndarray | int, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` can link, by their sizes and points."""
+    overlap = np.minimum(points[a], points[b]).sum(axis=-1)
+    return overlap * (100 + percent) >= percent * (size[a] + size[b])
+
+
+def group_by_points(size: np.ndarray, points: np.ndarray, percent: int) -> np.ndarray:
+    """For each of some sets the first one it may hang together with."""
+    every = np.arange(len(size))
+    label = np.where(may_link(size, points, 0, every, percent), 0, every)
+    for k in np.flatnonzero(label).tolist():
+        near = np.flatnonzero((size * 100 >= size[k] * percent) & (size[k] * 100 >= size * percent))
+        own = np.unique(label[near[may_link(size, points, k, near, percent)]])
+        if len(own) > 1:
+            label[np.isin(label, own)] = own[0]
+    return label
+
+
+def _clusters(signs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root): sets that may link, given their rarest tokens (row, sign).
+
+    Each token brings its sets to the smallest of them.  There they are compared by
+    their points.  More than ``MEETING`` sets at one place are not; they stay together."""
+    meetings = signs.withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)")).select("least", "row").where("least < row").distinct()
+    meetings = meetings.union(meetings.select("least", "least").distinct())
+    placed = meetings.join(sets.select(F.col("node").alias("row"), "n_shingles", "point"), "row").repartition("least").sortWithinPartitions("least", "row")
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def edges(least: np.ndarray, row: np.ndarray, size: np.ndarray, points: np.ndarray) -> pa.RecordBatch:
+            starts = np.flatnonzero(np.diff(least, prepend=least[0] - 1))
+            first = np.repeat(starts, np.diff(np.append(starts, len(least))))
+            near = may_link(size, points, first, np.arange(len(least)), percent)
+            # A set that cannot link with the first may with others.
+            apart = np.flatnonzero(np.add.reduceat(~near, starts))
+            to = np.where(near, first, np.arange(len(least)))
+            for low, high in zip(starts[apart].tolist(), np.append(starts, len(least))[apart + 1].tolist()):
+                if high - low > 2:
+                    to[low:high] = low + group_by_points(size[low:high], points[low:high], percent)
+            return pa.RecordBatch.from_arrays([pa.array(row), pa.array(row[to])], ["a", "b"])
+
+        held: list[np.ndarray] = []
+        crowd = None
+        for batch in batches:
+            points = np.frombuffer(b"".join(batch["point"].to_pylist()), np.int32).reshape(-1, POINT_GROUPS)
+            rows = [*(batch[c].to_numpy() for c in ("least", "row", "n_shingles")), points]
+            if crowd is not None:
+                same = rows[0] == crowd
+                yield pa.RecordBatch.from_arrays([pa.array(rows[1][same]), pa.array(rows[0][same])], ["a", "b"])
+                rows = [r[~same] for r in rows]
+                crowd = crowd if same.all() else None
+            held = [np.concatenate(c) for c in zip(held, rows)] if held else rows
+            if not len(held[0]):
+                continue
+            last = int(np.searchsorted(held[0], held[0][-1]))
+            if last:
+                yield edges(*(h[:last] for h in held))
+                held = [h[last:] for h in held]
+            if len(held[0]) > MEETING:
+                crowd = held[0][0]
+                yield pa.RecordBatch.from_arrays([pa.array(held[1]), pa.array(held[0])], ["a", "b"])
+                held = []
+        if held and len(held[0]):
+            yield edges(*held)
+
+    return connected_components(placed.select("least", "row", "n_shingles", "point").mapInArrow(compared, "a long, b long"))
 
 
 class CountTree:
@@ -226,19 +294,24 @@ def _pieces(clustered: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``key``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest key of its component) and ``n_links``, besides
-    ``row``, which numbers the rows of ``docs``, and ``stays``, true for one
-    document of each component."""
+    ``row``, which tells the rows apart, and ``stays``, true for one document of
+    each component."""
+    row = free_name(docs, "row")
+    return _grouped(with_row_ids(docs, key, text, row), row, key, text, shingle, percent)
+
+
+def _grouped(docs: DataFrame, row: str, key: str, text: str, shingle: int, percent: int) -> DataFrame:
     small_batches(docs)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    shape = pa.struct([("n_shingles", pa.int64()), ("code", pa.int64())])
+    rows = docs.select(F.col(row).alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
+    shape = pa.struct([("n_shingles", pa.int64()), ("code", pa.int64()), ("point", pa.binary())])
 
-    @F.arrow_udf("struct<n_shingles:bigint,code:bigint>")
+    @F.arrow_udf("struct<n_shingles:bigint,code:bigint,point:binary>")
     def measured(column: pa.Array) -> pa.Array:
         sets = (token_set(t.as_py(), shingle) for t in column)
-        return pa.array([{"n_shingles": len(s), "code": set_code(s)} for s in sets], shape)
+        return pa.array([{"n_shingles": len(s), "code": set_code(s), "point": point(s).tobytes()} for s in sets], shape)
 
     sizes = saved(rows.select("row", "key", measured("text").alias("m")).select("row", "key", "m.*"), "shingles")
-    sets = saved(sizes.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("row").alias("node"), F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("copies")), "sets")
+    sets = saved(sizes.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("row").alias("node"), F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("point").alias("point")), "sets")
 
     tokens = sets.agg(F.sum("n_shingles")).first()[0] or 0
     bits = min(max(tokens.bit_length() - 2, PAGE_BITS), COUNTER_BITS)
@@ -256,8 +329,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                 done += len(texts)
                 yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.concatenate(signs).view(np.int64))], ["row", "sign"])
 
-    clusters = _clusters(distinct.mapInArrow(signed, "row long, sign long"))
-    clustered = saved(_pieces(sets.join(clusters, "node"), percent), "clusters")
+    clusters = _clusters(distinct.mapInArrow(signed, "row long, sign long"), sets, percent)
+    clustered = saved(_pieces(sets.drop("point").join(clusters, "node"), percent), "clusters")
 
     def verify(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
@@ -286,7 +359,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component, the one of the smallest
     key.  Documents without words all stay."""
-    gone = saved(near_duplicates(docs, key, text, shingle, percent).where(~F.col("stays")).select(F.col("row").alias("_row")), "copies")
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    open_rows = maybe_among("_row", gone, "_row")
-    return rows.where(~open_rows).union(rows.where(open_rows).join(gone, "_row", "left_anti").select(*rows.columns)).drop("_row")
+    row = free_name(docs, "row")
+    rows = with_row_ids(docs, key, text, row)
+    gone = saved(_grouped(rows, row, key, text, shingle, percent).where(~F.col("stays")).select(F.col("row").alias(row)), "copies")
+    open_rows = maybe_among(row, gone, row)
+    return rows.where(~open_rows).union(rows.where(open_rows).join(gone, row, "left_anti").select(*rows.columns)).drop(row)

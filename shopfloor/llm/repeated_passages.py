@@ -33,8 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.ids import number_rows
-from shopfloor.llm.tables import maybe_among, saved
+from shopfloor.llm.tables import free_name, maybe_among, saved, with_row_ids
 from shopfloor.llm.texts import small_batches, spread
 
 #: Text whose blocks one bucket sorts, and blocks whose suffixes one bucket sorts.
@@ -274,9 +273,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     number of ``spans`` removed."""
     small_batches(docs)
     columns = [F.col(f"`{c}`") for c in docs.columns if c != out]
-    row, ranges = (next(n for k in range(len(docs.columns) + 1) if (n := f"{name}{k}") not in docs.columns) for name in ("row", "ranges"))
-    shared = docs.groupBy(key).count().where(f"count > 1 OR `{key}` IS NULL").limit(1).count()
-    keyed = saved(number_rows(docs, [F.col(key).asc_nulls_first(), F.col(text).asc_nulls_first()], row), "numbered") if shared else docs.withColumn(row, F.col(key))
+    row, ranges = free_name(docs, "row"), free_name(docs, "ranges")
+    keyed = with_row_ids(docs, key, text, row)
     found = repeated_ranges(keyed, row, text, length)
     found = saved(found.groupBy(F.col("doc").alias(row)).agg(F.collect_list(F.struct("start", "starts")).alias(ranges)), "repeats")
     touched = maybe_among(row, found, row)

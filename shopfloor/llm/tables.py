@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.functions.ids import number_rows
 from shopfloor.session import run_folder
 
 #: 64-bit words of the filter that spares rows a shuffle: 8 MB.
@@ -23,6 +24,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the like, if ``docs`` has a column of that name."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def with_row_ids(docs: DataFrame, key: str, text: str, row: str) -> DataFrame:
+    """``docs`` with a column ``row`` that tells rows apart, however the files are
+    split when they are read again.  Whole-number keys serve as they are if each
+    stands on one row.  Otherwise rows are numbered by key (none first) and text, and
+    written once with their numbers."""
+    if dict(docs.dtypes)[key] in ("bigint", "int") and not docs.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).limit(1).count():
+        return docs.withColumn(row, F.col(key).cast("long"))
+    return saved(number_rows(docs, [F.col(key).asc_nulls_first(), F.col(text).asc_nulls_first()], row), "numbered")
+
+
 def key_filter(keys: DataFrame, key: str) -> tuple[Callable[[str], Column], Callable[[pa.Array], pa.Array]]:
     """A Bloom filter of fixed size over ``key``, as two functions: the spots of a
     column's values in the filter, and, for use in a task, which of these spots

@@ -78,3 +78,33 @@ def test_levels_follow_the_number_of_sets(spark):
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/docs")
     assert nd.near_duplicates(spark.read.parquet(f"{scratch}/docs")).count() == 0
+
+
+def test_results_do_not_depend_on_file_splits(spark, tmp_path, monkeypatch):
+    # The stored rows are read in other splits each time they are scanned.
+    path = str(tmp_path / "docs")
+    rows = made_up_rows(9)
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6).write.parquet(path)
+    docs = spark.read.parquet(path)
+    want = sorted(r["doc_id"] for r in nd.drop_near_duplicates(docs).collect())
+    keep, sizes = nd.saved, iter(range(1, 99))
+
+    def resplit(df, name):
+        out = keep(df, name)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(2000 * next(sizes)))
+        return out
+
+    monkeypatch.setattr(nd, "saved", resplit)
+    try:
+        got = sorted(r["doc_id"] for r in nd.drop_near_duplicates(docs).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == want and len(got) < len(rows)
+
+
+@pytest.mark.parametrize("meeting", [3, 50_000])
+def test_crowded_meetings(spark, monkeypatch, meeting):
+    monkeypatch.setattr(nd, "MEETING", meeting)
+    rows = made_up_rows(11)
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3, percent=90)
+    assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id", "n_links").collect())) == all_pairs(rows, 3, 90)
