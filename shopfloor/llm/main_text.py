@@ -42,8 +42,10 @@ _ENDS = (
     | dict.fromkeys(_BLOCKS - {"body", "html", "li", "dt", "dd", "td", "th", "tr", "tbody", "thead", "tfoot"}, {"p"})
 )
 _AROUND = frozenset("ul ol menu dl table article section main div blockquote body button".split())
+#: Comments, declarations and tags.  A quote without a partner ends no later than the
+#: tag's next ">", and a tag that the page's end cuts off reaches up to there.
 _PAGE = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*?)(/?)>""",
+    r"""<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+(?=>)|[^>]*)(?:>|\Z)""",
     re.S,
 )
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
@@ -111,7 +113,7 @@ def page_blocks(page: str) -> tuple[list[tuple[str, float, int]], list[bool]]:
             end = re.compile(rf"(?i)</{name}\s*>").search(page, at)
             at = end.end() if end else len(page)
             continue
-        if tag[4]:
+        if tag[3].endswith("/"):
             continue
         stack.append((name, skipped, block.section))
         links += name == "a"

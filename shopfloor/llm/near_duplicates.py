@@ -150,8 +150,8 @@ def _clusters(signs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Each token brings its sets to the smallest of them.  There they are compared by
     their points.  More than ``MEETING`` sets at one place are not; they stay together."""
-    meetings = signs.withColumn("least", F.expr("min(row) OVER (PARTITION BY sign)")).select("least", "row").where("least < row").distinct()
-    meetings = meetings.union(meetings.select("least", "least").distinct())
+    met = signs.select("row", F.expr("min(row) OVER (PARTITION BY sign)").alias("least"), F.expr("max(row) OVER (PARTITION BY sign)").alias("most"))
+    meetings = met.where("least < most").select("least", "row").distinct()
     placed = meetings.join(sets.select(F.col("node").alias("row"), "n_shingles", "point"), "row").repartition("least").sortWithinPartitions("least", "row")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
