@@ -14,7 +14,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from shopfloor.operators import adjustments, attribution, baskets, deletes, integrity, reports, restocking, sales, sessions, shifts, stock_guard
+from shopfloor.operators import (
+    adjustments, attribution, baskets, deletes, demand, integrity, masking, order_shipping, repairs, reports, restocking, sales, sessions, shifts,
+    stock_guard,
+)
 from shopfloor.plans import changes, retail_day, snapshots
 from shopfloor.session import join_path, run_folder
 from shopfloor.sources import ingest, layouts
@@ -431,6 +434,26 @@ def ingest_retail_tables(spark: SparkSession, tables_dir: str, out: str | None =
     return ingest.ingest_retail_tables(_t(spark, tables_dir), out or run_folder(spark, "typed_tables"))
 
 
+def ship_pending_orders(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Pending orders shipped whole from the warehouses, or what holds them up."""
+    return order_shipping.ship_pending_orders(_t(spark, tables_dir), out or run_folder(spark, "order_shipping"))
+
+
+def repair_text_values(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Values that break a format or type rule, with their mended spelling."""
+    return repairs.repair_text_values(_t(spark, tables_dir), out or run_folder(spark, "repaired_tables"))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str, month: str = "2025-12") -> DataFrame:
+    """Units sold per product in a month, and forecasts for it and the next one."""
+    return demand.forecast_product_demand(_t(spark, tables_dir), month)
+
+
+def share_masked_tables(spark: SparkSession, tables_dir: str, out: str | None = None, secret: str | None = None) -> DataFrame:
+    """Joinable copies of people, invoices and shifts that don't show who anyone is."""
+    return masking.share_masked_tables(_t(spark, tables_dir), out or run_folder(spark, "masked_tables"), secret)
+
+
 # ---------------------------------------------------------------- streams
 
 
