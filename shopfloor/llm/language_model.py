@@ -7,13 +7,11 @@ read back by probing level after level until one is missing.  The probability of
 a word mixes its share among the words that followed the one before with its own
 share in the corpus.
 
-Every word and pair is entered, with ten bits a level.  While the filter is small
-enough to broadcast, every worker gets it.  The levels of a larger corpus stay
-spread over the cluster: texts are cut into slices, a slice asks for the levels of
-its words and pairs where they lie, and is scored with the answers.  Beside the
-model's score stands an
-exact add-one unigram score.  Frequent words' counts are broadcast under the same
-kind of bound, and the rest are joined.
+Every word and pair is entered, with ten bits a level, so the filter grows with the
+corpus and is never held in one place.  It is cut into segments by code.  Texts are cut
+into slices; a slice sends its codes to their segments' tasks, gets their levels back
+and is scored with them.  Beside the model's score stands an exact add-one unigram score.
+Frequent words' counts are broadcast, up to a fixed number, and the rest are joined.
 
 Words are split at ASCII white space with A-Z in lower case; each text ends with
 one end token.  Null texts count as empty: they consist of that token.
@@ -25,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +33,11 @@ from shopfloor.llm.tables import saved
 from shopfloor.llm.texts import run_hashes, text_slices, word_hashes
 
 END = np.uint64(0x5851F42D4C957F2D)
-#: The largest filter that is broadcast: 64 MB.
-FILTER_BITS = 1 << 29
 LEVEL_BITS = 10
 SCORE_TYPE = "struct<n_tokens:bigint,n_known:bigint,logs:double,score:double,rest:array<bigint>>"
 SCORE_ARROW = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("logs", pa.float64()), ("score", pa.float64()), ("rest", pa.list_(pa.int64()))])
 FREQUENT_WORDS = 1 << 18
-SEGMENT_PAIRS = 4_000_000
+SEGMENT_CODES = 4_000_000
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
 
@@ -62,27 +59,33 @@ def pair_codes(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return run_hashes(run_hashes(before, 1) ^ tokens, 1)
 
 
+def slice_codes(tokens: np.ndarray, lengths: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of a slice in order, cut to ``bits`` and 32 more, and which of
+    them each word, then each pair, has."""
+    codes = np.concatenate([word_codes(tokens), pair_codes(tokens, lengths)])
+    return np.unique(codes >> np.uint64(32 - bits), return_inverse=True)
+
+
 def level(counts: np.ndarray) -> np.ndarray:
     """Quantised counts: 1 for 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
     return np.frexp(counts.astype(float))[1]
 
 
 class CountFilter:
-    """A Bloom filter over (code, level), made of 256 equal regions.  The top
-    eight of a code's ``width`` bits name its region."""
+    """A Bloom filter over (code, level) with room for ``entries``."""
 
-    REGIONS = 256
+    #: With fewer bits the levels of a code would share theirs.
+    LEAST_BITS = 1 << 16
 
-    def __init__(self, width: int, data: np.ndarray):
-        self.width, self.data = width, data
-        self.region_bits = np.uint64(len(data) * 8 // self.REGIONS)
+    def __init__(self, entries: int):
+        bits = max(self.LEAST_BITS, 1 << (LEVEL_BITS * entries).bit_length())
+        self.mask, self.data = np.uint64(bits - 1), np.zeros(bits // 8, np.uint8)
 
     def _probes(self, codes: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Byte positions and bits of a code at a level."""
-        region = (codes >> np.uint64(self.width - 8)) * self.region_bits
         for odd in _ODD:
             x = (codes + np.uint64(k << 40)) * np.uint64(odd)
-            spot = region + ((x ^ (x >> np.uint64(32))) & (self.region_bits - np.uint64(1)))
+            spot = (x ^ (x >> np.uint64(32))) & self.mask
             yield (spot >> np.uint64(3)).astype(np.int64), np.uint8(1) << (spot & np.uint64(7)).astype(np.uint8)
 
     def enter(self, codes: np.ndarray, levels: np.ndarray) -> None:
@@ -92,7 +95,7 @@ class CountFilter:
 
     def read(self, codes: np.ndarray) -> np.ndarray:
         """The highest level up to which each code is entered."""
-        found = np.zeros(len(codes), np.int64)
+        found = np.zeros(len(codes), np.uint8)
         live, k = np.arange(len(codes)), 0
         while len(live):
             k += 1
@@ -104,39 +107,26 @@ class CountFilter:
         return found
 
 
-class LevelTable:
-    """The levels of all codes that one slice of texts asks for, in order."""
-
-    def __init__(self, width: int, codes: np.ndarray, levels: np.ndarray):
-        self.width, self.codes, self.levels = width, codes, levels
-
-    def read(self, codes: np.ndarray) -> np.ndarray:
-        return self.levels[np.searchsorted(self.codes, codes)].astype(np.int64)
-
-
 class NgramModel:
     """What a worker needs to score texts, besides the counts."""
 
-    def __init__(self, total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.ndarray, pair_weight: float = 0.5):
+    def __init__(self, bits: int, total: int, distinct: int, frequent: np.ndarray, frequent_counts: np.ndarray, pair_weight: float = 0.5):
         order = np.argsort(frequent)
-        self.space, self.pair_weight = total + distinct + 1, pair_weight
+        self.bits, self.space, self.pair_weight = bits, total + distinct + 1, pair_weight
         self.frequent, self.frequent_logs = frequent[order], np.log10(frequent_counts[order] + 1.0)
 
-    @staticmethod
-    def _estimates(counts: CountFilter | LevelTable, codes: np.ndarray) -> np.ndarray:
-        """Counts of full codes, as the middle of their level."""
-        kinds, kind = np.unique(codes >> np.uint64(64 - counts.width), return_inverse=True)
-        found = counts.read(kinds)
-        return np.where(found > 1, 1.5 * 2.0 ** (found - 1), found)[kind]
-
-    def score(self, texts: list[str], counts: CountFilter | LevelTable) -> list[dict]:
+    def score(self, texts: list[str], levels: np.ndarray) -> list[dict]:
         """Model score of each text, the part of its unigram score that comes
-        from frequent words, and the hashes of its other words."""
+        from frequent words, and the hashes of its other words.  ``levels`` are
+        those of the slice's codes, in order."""
         tokens, lengths = token_hashes(texts)
         starts = np.cumsum(lengths) - lengths
-        word, pair = self._estimates(counts, word_codes(tokens)), self._estimates(counts, pair_codes(tokens, lengths))
+        _, kind = slice_codes(tokens, lengths, self.bits)
+        # A count is taken as the middle of its level.
+        counts = np.where(levels > 1, 1.5 * 2.0 ** (levels.astype(np.int64) - 1), levels)[kind]
+        word, pair = counts[: len(tokens)], counts[len(tokens) :]
         before = np.roll(word, 1)
-        before[starts] = self._estimates(counts, word_codes(np.array([END])))[0]
+        before[starts] = word[-1]  # the last token is an end
         alone = (word + 1) / self.space
         follows = np.minimum(1.0, pair / np.maximum(before, 1.0))
         share = np.where(before > 0, self.pair_weight, 0.0)
@@ -158,35 +148,6 @@ def _by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count)], ["word", "count"])
 
 
-def _count_codes(train: DataFrame, segments: int) -> DataFrame:
-    """Levels of all words and pairs, by segment of the code space.  A slice of
-    the corpus sends a segment one packed row."""
-    bits = segments.bit_length() - 1
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                tokens, lengths = token_hashes(texts)
-                codes, counts = np.unique(np.concatenate([word_codes(tokens), pair_codes(tokens, lengths)]), return_counts=True)
-                segment = (codes >> np.uint64(64 - bits)).astype(np.int64)
-                starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-                ends = pa.array(np.append(starts, len(codes)), pa.int32())
-                low = (codes >> np.uint64(32 - bits)).astype(np.uint32).view(np.int32)
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x.astype(np.int32))) for x in (low, counts)]
-                yield pa.RecordBatch.from_arrays([pa.array(segment[starts]), *lists], ["segment", "codes", "counts"])
-
-    def add_up(table: pa.Table) -> pa.Table:
-        codes, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("codes", "counts"))
-        kinds, kind = np.unique(codes.view(np.uint32), return_inverse=True)
-        total = np.bincount(kind, counts, len(kinds))
-        levels = level(total)
-        packed = [pa.array([x], pa.list_(pa.int32())) for x in (kinds.view(np.int32), levels.astype(np.int32), np.bincount(levels, minlength=64).astype(np.int32))]
-        return pa.Table.from_arrays([table["segment"].slice(0, 1), *packed], ["segment", "codes", "levels", "sizes"])
-
-    sent = train.mapInArrow(gather, "segment long, codes array<int>, counts array<int>")
-    return saved(sent.groupBy("segment").applyInArrow(add_up, "segment long, codes array<int>, levels array<int>, sizes array<int>"), "ngrams")
-
-
 def _least_level(sizes: dict[int, int], capacity: int) -> int:
     """The lowest level from which on all entries fit."""
     used, least = 0, 65
@@ -198,50 +159,8 @@ def _least_level(sizes: dict[int, int], capacity: int) -> int:
     return least
 
 
-def _filter_size(counted: DataFrame) -> int:
-    """Bits of a filter that has room for every level of every code.  In one of
-    less than 2 MB the levels of a code would share their bits."""
-    entries = counted.select(F.posexplode("sizes").alias("level", "n")).agg(F.sum(F.col("level") * F.col("n").cast("long"))).first()[0] or 0
-    return 1 << max(24, (LEVEL_BITS * entries).bit_length())
-
-
-def _fill(counted: DataFrame, segments: int, filter_bits: int) -> CountFilter:
-    """The filter with all codes.  Each region is filled in its own task; only
-    the regions' bits come to the driver."""
-    bits = segments.bit_length() - 1
-    region_bytes = filter_bits // 8 // CountFilter.REGIONS
-
-    def fill(table: pa.Table) -> pa.Table:
-        region = table["region"][0].as_py()
-        own = CountFilter(32 + bits, np.zeros(filter_bits // 8, np.uint8))
-        for segment, codes, levels in zip(*(table[c] for c in ("segment", "codes", "levels")), strict=True):
-            codes, levels = (x.values.to_numpy() for x in (codes, levels))
-            full = (np.uint64(segment.as_py()) << np.uint64(32)) | codes.view(np.uint32).astype(np.uint64)
-            own.enter(full, levels)
-        part = own.data[region * region_bytes : (region + 1) * region_bytes]
-        return pa.table({"region": pa.array([region], pa.int64()), "data": pa.array([part.tobytes()], pa.binary())})
-
-    parts = counted.withColumn("region", F.shiftright("segment", bits - 8)).groupBy("region").applyInArrow(fill, "region long, data binary").collect()
-    data = np.zeros(filter_bits // 8, np.uint8)
-    for r in parts:
-        data[r["region"] * region_bytes : (r["region"] + 1) * region_bytes] = np.frombuffer(r["data"], np.uint8)
-    return CountFilter(32 + bits, data)
-
-
-def _score_here(docs: DataFrame, model: Broadcast, counts: Broadcast) -> DataFrame:
-    """``docs`` (doc, text) as (doc, s), scored with the broadcast filter."""
-
-    @F.arrow_udf(SCORE_TYPE)
-    def scored(column: pa.Array) -> pa.Array:
-        return pa.array([row for texts in text_slices(column) for row in model.value.score(texts, counts.value)], SCORE_ARROW)
-
-    return docs.select("doc", scored("text").alias("s"))
-
-
-def _score_apart(docs: DataFrame, model: Broadcast, counted: DataFrame, segments: int) -> DataFrame:
-    """``docs`` (doc, text) as (doc, s), scored with levels that are looked up
-    in the task of their segment."""
-    width = 31 + segments.bit_length()
+def _cut(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc, text) as slices of texts, written once with their numbers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,55 +169,68 @@ def _score_apart(docs: DataFrame, model: Broadcast, counted: DataFrame, segments
                 ends = pa.array([0, len(texts)], pa.int32())
                 own = pa.ListArray.from_arrays(ends, batch["doc"].slice(done, len(texts)))
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([own, pa.array([texts], pa.list_(pa.string()))], ["docs", "texts"])
+                yield pa.RecordBatch.from_arrays([own, pa.array([texts], pa.list_(pa.string())), pa.array([sum(map(len, texts))])], ["docs", "texts", "chars"])
 
-    def kinds(texts: list[str]) -> np.ndarray:
-        tokens, lengths = token_hashes(texts)
-        return np.unique(np.concatenate([word_codes(tokens), pair_codes(tokens, lengths)]) >> np.uint64(64 - width))
+    packed = docs.mapInArrow(cut, StructType().add("docs", ArrayType(docs.schema["doc"].dataType)).add("texts", ArrayType(StringType())).add("chars", "long"))
+    return saved(packed.select(F.monotonically_increasing_id().alias("slice"), "*"), "slices")
+
+
+def _find_levels(slices: DataFrame, bits: int) -> DataFrame:
+    """(slice, segment, levels): the levels of each slice's codes, in order.
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A slice sends its codes once, each with its count in the slice's training texts.
+    The task of a segment adds the counts up, fills the segment's filter and probes it
+    for every slice.  The filter grows with the corpus, but no task holds more of it.
+    ``bits`` of a code name its segment."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, texts in zip(batch["slice"], batch["texts"], strict=True):
-                codes = kinds(texts.as_py())
+            for key, aside, texts in zip(batch["slice"], batch["aside"], batch["texts"], strict=True):
+                tokens, lengths = token_hashes(texts.as_py())
+                codes, kind = slice_codes(tokens, lengths, bits)
+                learnt = np.repeat(~np.array(aside.as_py(), bool), lengths)
+                counts = np.bincount(kind, np.concatenate([learnt, learnt]), len(codes)).astype(np.int32)
                 segment = (codes >> np.uint64(32)).astype(np.int64)
                 starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-                low = pa.array(codes.astype(np.uint32).view(np.int32))
-                asked = pa.ListArray.from_arrays(pa.array(np.append(starts, len(codes)), pa.int32()), low)
-                yield pa.RecordBatch.from_arrays([pa.array(segment[starts]), pa.array([key.as_py()] * len(starts), pa.int64()), asked], ["segment", "slice", "asked"])
-
-    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        codes, levels = (np.concatenate([[0], *(x.values.to_numpy() for x in known[c])]).astype(np.int32)[1:] for c in ("codes", "levels"))
-        found = []
-        for own in asked["asked"]:
-            own = own.values.to_numpy().view(np.uint32)
-            at = np.searchsorted(codes.view(np.uint32), own)
-            held = at < len(codes)
-            held[held] = codes.view(np.uint32)[at[held]] == own[held]
-            answer = np.zeros(len(own), np.uint8)
-            answer[held] = levels[at[held]]
-            found.append(answer.tobytes())
-        return pa.table({"slice": asked["slice"], "segment": asked["segment"], "levels": pa.array(found, pa.binary())})
+                ends = pa.array(np.append(starts, len(codes)), pa.int32())
+                low = codes.astype(np.uint32).view(np.int32)
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (low, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(segment[starts]), pa.array(np.full(len(starts), key.as_py())), *lists], ["segment", "slice", "codes", "counts"])
+
+    def probe(table: pa.Table) -> pa.Table:
+        codes, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("codes", "counts"))
+        kinds, kind = np.unique(codes.view(np.uint32), return_inverse=True)
+        levels = level(np.bincount(kind, counts, len(kinds)))
+        kinds = kinds.astype(np.uint64)
+        own = CountFilter(int(levels.sum()))
+        own.enter(kinds, levels)
+        ends = np.cumsum(pc.list_value_length(table["codes"]).to_numpy())
+        found = own.read(kinds)[kind].tobytes()
+        answers = pa.array([found[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())
+        return pa.table({"slice": table["slice"], "segment": table["segment"], "levels": answers})
+
+    sent = slices.select("slice", F.col("docs.held_out").alias("aside"), "texts").mapInArrow(send, "segment long, slice long, codes array<int>, counts array<int>")
+    return sent.groupBy("segment").applyInArrow(probe, "slice long, segment long, levels binary")
+
+
+def _score_slices(slices: DataFrame, levels: DataFrame, model: Broadcast) -> DataFrame:
+    """(doc, s) for every document of the slices."""
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        own = texts["texts"][0].as_py()
         levels = np.frombuffer(b"".join(found.sort_by("segment")["levels"].to_pylist()), np.uint8)
-        rows = model.value.score(own, LevelTable(width, kinds(own), levels))
+        rows = model.value.score(texts["texts"][0].as_py(), levels)
         return pa.table({"doc": texts["docs"].combine_chunks().flatten(), "s": pa.array(rows, SCORE_ARROW)})
 
-    packed = docs.mapInArrow(cut, StructType().add("docs", ArrayType(docs.schema["doc"].dataType)).add("texts", ArrayType(StringType())))
-    slices = saved(packed.select(F.monotonically_increasing_id().alias("slice"), "docs", "texts"), "slices")
-    asked = slices.select("slice", "texts").mapInArrow(ask, "segment long, slice long, asked array<int>")
-    found = asked.groupBy("segment").cogroup(counted.select("segment", "codes", "levels").groupBy("segment")).applyInArrow(look_up, "slice long, segment long, levels binary")
     doc = slices.schema["docs"].dataType.elementType
-    return slices.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(score, StructType().add("doc", doc).add("s", DataType.fromDDL(SCORE_TYPE)))
+    return slices.select("slice", "docs", "texts").groupBy("slice").cogroup(levels.groupBy("slice")).applyInArrow(score, StructType().add("doc", doc).add("s", DataType.fromDDL(SCORE_TYPE)))
 
 
-def score_texts(docs: DataFrame, held_out: Column, text: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, text: str = "text", segment_codes: int = SEGMENT_CODES) -> DataFrame:
     """``docs`` with the scores of a model that learns from the rows where
     ``held_out`` is not true: ``held_out``, ``n_tokens``, ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (add-one unigrams) and
-    ``score`` (the model).  These replace columns of their names.  A filter of
-    more than ``filter_bits`` is not broadcast."""
+    ``score`` (the model).  These replace columns of their names.  A
+    task gets about ``segment_codes`` codes at most."""
     aside = F.coalesce(held_out, F.lit(False))
     train = docs.where(~aside).select(F.col(text).alias("text"))
     words = saved(train.mapInArrow(_by_word, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "words")
@@ -307,16 +239,15 @@ def score_texts(docs: DataFrame, held_out: Column, text: str = "text", filter_bi
     least = _least_level({r["level"]: r["n"] for r in by_level}, FREQUENT_WORDS)
     frequent = words.where(F.floor(F.log2("count") + 1e-12) >= least).toArrow()
 
-    segments = 1 << max(8, (2 * total // SEGMENT_PAIRS).bit_length())
-    counted = _count_codes(train, segments)
-    size = _filter_size(counted)
-    share = docs.sparkSession.sparkContext.broadcast
-    model = share(NgramModel(total, distinct, frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy()))
-
     made = ("held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (*made, text)]
-    chosen = docs.select(F.struct(*others, aside.alias("held_out")).alias("doc"), F.col(text).alias("text"))
-    scored = _score_here(chosen, model, share(_fill(counted, segments, size))) if size <= filter_bits else _score_apart(chosen, model, counted, segments)
+    slices = _cut(docs.select(F.struct(*others, aside.alias("held_out")).alias("doc"), F.col(text).alias("text")))
+    # A word has about six characters, and two codes.
+    codes = (slices.agg(F.sum("chars")).first()[0] or 0) // 3
+    bits = max(8, (codes // segment_codes).bit_length())
+    model = docs.sparkSession.sparkContext.broadcast(NgramModel(bits, total, distinct, frequent["word"].to_numpy().view(np.uint64), frequent["count"].to_numpy()))
+
+    scored = _score_slices(slices, _find_levels(slices, bits), model)
     first = saved(scored.select("doc", F.monotonically_increasing_id().alias("row"), "s"), "scores")
     rest = first.select("row", F.explode("s.rest").alias("word")).join(words, "word").groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs"))
     more, logs = F.coalesce("more", F.lit(0)), F.coalesce("more_logs", F.lit(0.0))
