@@ -3,8 +3,10 @@
 Three patterns find assignments of credentials, access keys and long hex runs.
 Other long strings that follow a sensitive word are judged by novelty: the
 bytes they add to a zstandard frame of their surroundings, with a dictionary of
-common identifiers.  Names, paths and repeated values add little; random keys
-add most of their length.
+common identifiers.  Known values add little, random keys their whole length; names and
+paths that are new there are told by the length of their words.  What directly follows
+a secret, on the next line or after a dot, is judged too, and so is the body of a private
+key as a whole.
 
 Positions are code points, ends are exclusive.  Null texts count as empty.
 """
@@ -27,6 +29,9 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_KEY_BODY = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----([A-Za-z0-9+/=\s]++)-----END")
+_CONTINUED = (".", "\n", "\r\n")
+_PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _SENSITIVE = re.compile(r"(?ai:password|passwd|pwd|secret|token|key|credential|auth|bearer|private|signature)")
 
 #: Words of ordinary code and configuration, which are no news to the compressor.
@@ -44,17 +49,25 @@ IDENTIFIERS = (
 
 class NoveltyScanner:
     """Finds the spans of one text.  ``novelty`` is the least share of its own
-    length that a string must add to its compressed surroundings."""
+    length that a string must add to its compressed surroundings.  A string whose words
+    and numbers have ``name_length`` characters or more on average is a name."""
 
-    def __init__(self, novelty: float = 0.8, lead: int = 40, around: int = 400):
+    def __init__(self, novelty: float = 0.9, lead: int = 40, around: int = 400, name_length: float = 3.5):
         primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
-        self.novelty, self.lead, self.around = novelty, lead, around
-
-    def added_share(self, text: str, start: int, end: int) -> float:
-        near = (text[max(0, start - self.around) : start] + text[end : end + self.around]).encode()
-        own = text[start:end].encode()
-        return (len(self.compressor.compress(near + own)) - len(self.compressor.compress(near))) / len(own)
+        # Negative levels only look for matches.  Others also recode single characters, at
+        # a price that depends on the surroundings.
+        self.compressor = zstandard.ZstdCompressor(level=-1, dict_data=primed, write_content_size=False)
+        self.novelty, self.lead, self.around, self.name_length = novelty, lead, around, name_length
+
+    def is_new(self, text: str, start: int, end: int) -> bool:
+        own = text[start:end]
+        pieces = _PIECE.findall(own)
+        if not pieces or sum(map(len, pieces)) >= self.name_length * len(pieces):
+            return False
+        # A secret that stands there twice is no less a secret.
+        near = (text[max(0, start - self.around) : start] + text[end : end + self.around]).replace(own, "").encode()
+        added = len(self.compressor.compress(near + own.encode())) - len(self.compressor.compress(near))
+        return added >= self.novelty * len(own)
 
     def spans(self, text: str) -> list[dict]:
         found = []
@@ -63,17 +76,23 @@ class NoveltyScanner:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
         known = sorted((s, e) for _, s, e in found)
+        if "PRIVATE KEY-----" in text:
+            bodies = [(m.end(1) - len(m[1].lstrip()), m.start(1) + len(m[1].rstrip())) for m in _KEY_BODY.finditer(text) if m[1].strip()]
+            found += [("novel", *body) for body in bodies if self.is_new(text, *body)]
+            known = sorted(known + bodies)
+        last = -1  # where the last secret ends
         for m in _CANDIDATE.finditer(text):
             start, end = m.span()
-            if not _SENSITIVE.search(text, max(0, start - self.lead), start) or not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0]):
-                continue
-            if not any(s < end and start < e for s, e in known) and self.added_share(text, start, end) >= self.novelty:
+            if any(s < end and start < e for s, e in known):
+                last = end
+            elif (_SENSITIVE.search(text, max(0, start - self.lead), start) or last >= 0 and text[last:start] in _CONTINUED) and self.is_new(text, start, end):
                 found.append(("novel", start, end))
+                last = end
         found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
         return [{"kind": k, "start": s, "end": e} for k, s, e in found]
 
 
-def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets", novelty: float = 0.8) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets", novelty: float = 0.9) -> DataFrame:
     """``docs`` with the secrets of every whole text in column ``spans``, by
     start and kind.  The column replaces one of that name."""
     small_batches(docs)
@@ -99,7 +118,7 @@ def mask(text: str | None, spans: list[dict], placeholder: str) -> str | None:
     return "".join([*out, text[at:]])
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", placeholder: str = "[secret]", novelty: float = 0.8) -> DataFrame:
+def mask_secrets(docs: DataFrame, text: str = "text", placeholder: str = "[secret]", novelty: float = 0.9) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced.  Nulls stay null."""
     small_batches(docs)
 
