@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +65,16 @@ def slice_codes(tokens: np.ndarray, lengths: np.ndarray, bits: int) -> tuple[np.
     return np.unique(codes >> np.uint64(32 - bits), return_inverse=True)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """32-bit numbers, all first bytes before all second ones and so on: the zeros of
+    small numbers lie side by side, and the shuffle's compression removes them."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def level(counts: np.ndarray) -> np.ndarray:
     """Quantised counts: 1 for 1, 2 for 2 and 3, 3 for 4 to 7, and so on."""
     return np.frexp(counts.astype(float))[1]
@@ -192,24 +201,26 @@ def _find_levels(slices: DataFrame, bits: int) -> DataFrame:
                 counts = np.bincount(kind, np.concatenate([learnt, learnt]), len(codes)).astype(np.int32)
                 segment = (codes >> np.uint64(32)).astype(np.int64)
                 starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-                ends = pa.array(np.append(starts, len(codes)), pa.int32())
-                low = codes.astype(np.uint32).view(np.int32)
-                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (low, counts)]
-                yield pa.RecordBatch.from_arrays([pa.array(segment[starts]), pa.array(np.full(len(starts), key.as_py())), *lists], ["segment", "slice", "codes", "counts"])
+                parts = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(codes)], strict=True)]
+                # Codes are sorted, so their steps are smaller numbers than they are.
+                steps = [pack(np.diff(codes[p].astype(np.uint32), prepend=np.uint32(0))) for p in parts]
+                columns = [steps, [pack(counts[p]) for p in parts]]
+                yield pa.RecordBatch.from_arrays([pa.array(segment[starts]), pa.array(np.full(len(starts), key.as_py())), *[pa.array(c, pa.binary()) for c in columns]], ["segment", "slice", "steps", "counts"])
 
     def probe(table: pa.Table) -> pa.Table:
-        codes, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("codes", "counts"))
-        kinds, kind = np.unique(codes.view(np.uint32), return_inverse=True)
+        codes = [np.cumsum(unpack(x), dtype=np.uint32) for x in table["steps"].to_pylist()]
+        counts = np.concatenate([unpack(x) for x in table["counts"].to_pylist()])
+        kinds, kind = np.unique(np.concatenate(codes), return_inverse=True)
         levels = level(np.bincount(kind, counts, len(kinds)))
         kinds = kinds.astype(np.uint64)
         own = CountFilter(int(levels.sum()))
         own.enter(kinds, levels)
-        ends = np.cumsum(pc.list_value_length(table["codes"]).to_numpy())
+        ends = np.cumsum([len(x) for x in codes])
         found = own.read(kinds)[kind].tobytes()
         answers = pa.array([found[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)], pa.binary())
         return pa.table({"slice": table["slice"], "segment": table["segment"], "levels": answers})
 
-    sent = slices.select("slice", F.col("docs.held_out").alias("aside"), "texts").mapInArrow(send, "segment long, slice long, codes array<int>, counts array<int>")
+    sent = slices.select("slice", F.col("docs.held_out").alias("aside"), "texts").mapInArrow(send, "segment long, slice long, steps binary, counts binary")
     return sent.groupBy("segment").applyInArrow(probe, "slice long, segment long, levels binary")
 
 
