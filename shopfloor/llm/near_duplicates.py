@@ -45,8 +45,10 @@ POINT_GROUPS = 64
 LEAF_POINTS = 32
 TASK_TOKENS = 1_000_000
 MEETING = 50_000
-#: The table of token counts has at most ``2 ** COUNTER_BITS`` bytes, in pages.
-COUNTER_BITS = 26
+#: The table of token counts has at most ``2 ** COUNTER_BITS`` bytes, in pages.  When some
+#: twenty tokens share a counter, rare ones can't be told from common ones: long unlike texts
+#: then meet, and the work on their cluster grows with its square.
+COUNTER_BITS = 28
 PAGE_BITS = 16
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -71,6 +73,11 @@ def point(tokens: np.ndarray) -> np.ndarray:
     return np.bincount((tokens & np.uint64(POINT_GROUPS - 1)).astype(np.int64), minlength=POINT_GROUPS).astype(np.int32)
 
 
+def counter_bits(tokens: int) -> int:
+    """The size of a table for so many tokens: two to four share a counter."""
+    return min(max(tokens.bit_length() - 2, PAGE_BITS), COUNTER_BITS)
+
+
 def counter_spots(tokens: np.ndarray, bits: int) -> np.ndarray:
     """Where the tokens are counted in a table of ``2 ** bits`` counters."""
     return (tokens >> np.uint64(64 - bits)).astype(np.int64)
@@ -314,7 +321,7 @@ def _grouped(docs: DataFrame, row: str, key: str, text: str, shingle: int, perce
     sets = saved(sizes.where("n_shingles > 0").groupBy("code", "n_shingles").agg(F.min("row").alias("node"), F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row")).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("point").alias("point")), "sets")
 
     tokens = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    bits = min(max(tokens.bit_length() - 2, PAGE_BITS), COUNTER_BITS)
+    bits = counter_bits(tokens)
     spots, held = key_filter(sets, "node")
     distinct = rows.select("row", "text", spots("row").alias("spots"))
     levels = docs.sparkSession.sparkContext.broadcast(token_levels(distinct, held, shingle, bits))

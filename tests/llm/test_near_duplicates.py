@@ -108,3 +108,8 @@ def test_crowded_meetings(spark, monkeypatch, meeting):
     rows = made_up_rows(11)
     found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3, percent=90)
     assert sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id", "n_links").collect())) == all_pairs(rows, 3, 90)
+
+
+@pytest.mark.parametrize("tokens", [10**6, 10**8, 15 * 10**8])
+def test_counters_keep_up_with_the_corpus(tokens):
+    assert tokens / 2 ** nd.counter_bits(tokens) < 7
