@@ -26,6 +26,7 @@ from shopfloor.functions.exprs import (
     poisoned_sum,
     sum_non_null_or_zero,
 )
+from shopfloor.functions.partitions import dealt_by
 from shopfloor.sources.schemas import TOTAL
 from shopfloor.sources.tables import Tables
 
@@ -35,7 +36,7 @@ from shopfloor.sources.tables import Tables
 def distinct_lines(t: Tables, table: str = "invoice_contains") -> DataFrame:
     """Invoice lines with exact copies once, hash-partitioned by invoice so the
     join with invoices that follows needs no second shuffle of the lines."""
-    return t[table].repartition("invoice_id").distinct()
+    return dealt_by(t[table], "invoice_id").distinct()
 
 
 def products(t: Tables, *cols: str) -> DataFrame:

@@ -5,6 +5,10 @@ import os
 import pytest
 
 from shopfloor import jobs
+from shopfloor.functions import partitions as dealing
+from shopfloor.operators import reports
+from shopfloor.sources.schemas import SCHEMAS
+from shopfloor.sources.tables import Tables
 from tests.conftest import sf_dir
 from tests.helpers import spark_rows
 
@@ -32,3 +36,11 @@ def test_folds_and_numbering_ignore_partitioning(spark, scratch, partitions):
             spark_rows(jobs.audit_shift_changes(spark, tables, os.path.join(scratch, f"log{n}")).drop("log_time")),
         ))
     assert results[0] == results[1] == results[2]
+
+
+def test_more_rows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    lines = spark.range(3000).selectExpr("id AS invoice_id", "id % 7 AS product_id", "1L AS quantity")
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    t = Tables(spark, None, empty | {"invoice_contains": lines})
+    assert reports.distinct_lines(t).rdd.getNumPartitions() == 30
