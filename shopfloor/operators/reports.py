@@ -103,11 +103,7 @@ def location_inventory(t: Tables) -> DataFrame:
 
 
 def invoice_item_counts(t: Tables) -> DataFrame:
-    return (
-        t["invoice_contains"].distinct()
-        .groupBy("invoice_id")
-        .agg(F.count("product_id").alias("item_count"))
-    )
+    return distinct_lines(t).groupBy("invoice_id").agg(F.count("product_id").alias("item_count"))
 
 
 def customers_with_orders(t: Tables) -> DataFrame:

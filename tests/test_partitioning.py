@@ -44,3 +44,4 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
     t = Tables(spark, None, empty | {"invoice_contains": lines})
     assert reports.distinct_lines(t).rdd.getNumPartitions() == 30
+    assert reports.invoice_item_counts(t).rdd.getNumPartitions() == 30
