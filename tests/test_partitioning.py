@@ -6,7 +6,7 @@ import pytest
 
 from shopfloor import jobs
 from shopfloor.functions import partitions as dealing
-from shopfloor.operators import reports
+from shopfloor.operators import integrity, reports
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import Tables
 from tests.conftest import sf_dir
@@ -45,3 +45,6 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     t = Tables(spark, None, empty | {"invoice_contains": lines})
     assert reports.distinct_lines(t).rdd.getNumPartitions() == 30
     assert reports.invoice_item_counts(t).rdd.getNumPartitions() == 30
+    pieces = integrity.foreign_key_pieces(t, ["invoice_contains"])
+    assert [found.count() for _, found in pieces] == [3000, 3000]
+    assert all("REPARTITION_BY_NUM" in found._jdf.queryExecution().toString() for _, found in pieces)
