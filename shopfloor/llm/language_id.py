@@ -72,24 +72,33 @@ class LanguageModel:
         return self.languages[best], float(p[best]), bool(p[best] < self.least_score)
 
 
-def train(shares: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 20, rate: float = 0.5, reject: float = 0.001) -> LanguageModel:
-    """Fit on n-gram shares.  One row in five is held back for calibration;
+def train(counts: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 20, rate: float = 0.5, reject: float = 0.001) -> LanguageModel:
+    """Fit on n-gram counts.  One row in five is held back for calibration;
     ``reject`` is the share of right predictions there that may be rejected,
-    and no text with an even chance or better is."""
+    and no text with an even chance or better is.
+
+    Counts become shares a few rows at a time: all shares at once would take
+    several times the memory of the counts."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+    totals = np.maximum(1, counts.sum(axis=1, keepdims=True))
+
+    def shares(at: np.ndarray) -> np.ndarray:
+        return counts[at] / totals[at]
+
     wanted = np.array([languages.index(x) for x in labels])
     rng = np.random.default_rng(7)
     order = rng.permutation(len(wanted))
     held, rows = (order[::5], np.delete(order, np.s_[::5])) if len(order) >= 50 else (order, order)
     embedding = rng.normal(0, 0.1, (BUCKETS, dims))
     output, bias = rng.normal(0, 0.1, (dims, len(languages))), np.zeros(len(languages))
-    scale = 1 / np.maximum(shares[rows].mean(axis=0), 1e-5) ** 0.5
+    mean = sum(shares(k) for k in rows) / len(rows)
+    scale = 1 / np.maximum(mean, 1e-5) ** 0.5
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(rows), max(1, len(rows) // 32)):
-            x = shares[batch] * scale
+            x = shares(batch) * scale
             hidden = x @ embedding
             error = _softmax(hidden @ output + bias)
             error[np.arange(len(batch)), wanted[batch]] -= 1
@@ -99,7 +108,7 @@ def train(shares: np.ndarray, labels: list[str], dims: int = 16, epochs: int = 2
             bias -= step * error.sum(axis=0)
             embedding -= step * change
     model = LanguageModel(languages, scale[:, None] * (embedding @ output), bias)
-    logits, rows = model.logits(shares[held]), np.arange(len(held))
+    logits, rows = model.logits(shares(held)), np.arange(len(held))
     loss = {s: -np.log(_softmax(s * logits)[rows, wanted[held]] + 1e-12).mean() for s in np.geomspace(0.1, 10, 21)}
     model.sharpness = float(min(loss, key=loss.get))
     p = _softmax(model.sharpness * logits)
@@ -117,7 +126,7 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
     )
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample).collect()}
     if not sizes:
-        return train(np.zeros((0, BUCKETS)), [])
+        return train(np.zeros((0, BUCKETS), np.int32), [])
     each = sample / len(sizes)
     drawn = F.lit(False)
     for name, size in sizes.items():
@@ -129,8 +138,11 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
 
     rows = labelled.where(drawn).select("lang", "draw", counted("text").alias("counts")).limit(2 * sample).collect()
     rows.sort(key=lambda r: (r["draw"], r["lang"], bytes(r["counts"])))
-    shares = np.array([np.frombuffer(r["counts"], np.int32) for r in rows], np.float64).reshape(-1, BUCKETS)
-    return train(shares / np.maximum(1, shares.sum(axis=1, keepdims=True)), [r["lang"] for r in rows])
+    labels = [r["lang"] for r in rows]
+    counts = np.empty((len(rows), BUCKETS), np.int32)
+    for k in reversed(range(len(rows))):
+        counts[k] = np.frombuffer(rows.pop()["counts"], np.int32)
+    return train(counts, labels)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
