@@ -10,20 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.ids import number_rows
-from shopfloor.session import run_folder
+from shopfloor.session import saved
 
 #: 64-bit words of the filter that spares rows a shuffle: 8 MB.
 FILTER_WORDS = 1 << 20
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the session's shared checkpoint folder and read
-    back: later steps neither repeat the work nor depend on its executors."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, or the like, if ``docs`` has a column of that name."""
     while name in docs.columns:

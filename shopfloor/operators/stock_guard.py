@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.functions.partitions import dealt_by
 from shopfloor.operators.reports import opening_stock
-from shopfloor.session import checkpointed, ship_package
+from shopfloor.session import checkpointed, saved, ship_package
 from shopfloor.sources.tables import Tables
 
 ACCEPTED = "accepted"
@@ -229,8 +230,12 @@ def judge_lines(t: Tables, lines: DataFrame, hot_lines: int | None = None) -> Da
 
     Lines are folded key by key, keys spread over all tasks.  Hot keys (more than
     ``hot_lines`` lines, by default one task's :func:`fair_share` of the input)
-    are first cut into pieces by :func:`cut_hot_keys`."""
-    ctx = _stateless_status(line_context(t, lines.distinct()))
+    are first cut into pieces by :func:`cut_hot_keys`.
+
+    Lines are looked up once and written with what was found, since the count of
+    each key's lines and both kinds of keys need them."""
+    ctx = _stateless_status(line_context(t, dealt_by(lines, "invoice_id").distinct()))
+    ctx = saved(ctx.select(*_LINE, "opening", "status"), "sale_line_context")
     decided = ctx.filter(F.col("status").isNotNull()).select(
         *_LINE, "status", F.lit(None).cast("long").alias("on_hand_after")
     )

@@ -6,7 +6,7 @@ import pytest
 
 from shopfloor import jobs
 from shopfloor.functions import partitions as dealing
-from shopfloor.operators import integrity, reports
+from shopfloor.operators import integrity, reports, stock_guard
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import Tables
 from tests.conftest import sf_dir
@@ -48,3 +48,12 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     pieces = integrity.foreign_key_pieces(t, ["invoice_contains"])
     assert [found.count() for _, found in pieces] == [3000, 3000]
     assert all("REPARTITION_BY_NUM" in found._jdf.queryExecution().toString() for _, found in pieces)
+
+
+@pytest.mark.parametrize("query", [stock_guard.guard_sale_lines])
+def test_lines_are_looked_up_once(spark, query):
+    """What follows reads the written lines, not invoices and registers again."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    lines = spark.range(20).selectExpr("id AS invoice_id", "id % 7 AS product_id", "1L AS quantity")
+    plan = query(Tables(spark, None, empty | {"invoice_contains": lines}))._jdf.queryExecution().toString()
+    assert "cash_register_id" not in plan
