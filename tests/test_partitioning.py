@@ -9,6 +9,7 @@ from shopfloor.functions import partitions as dealing
 from shopfloor.operators import integrity, reports, stock_guard
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import Tables
+from shopfloor.streaming.sale_lines import judged_line_stream
 from tests.conftest import sf_dir
 from tests.helpers import spark_rows
 
@@ -50,6 +51,15 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     assert all("REPARTITION_BY_NUM" in found._jdf.queryExecution().toString() for _, found in pieces)
 
 
+def test_streamed_pairs_share_one_state_in_groups(spark, scratch):
+    """Neither a call for every pair, nor a second record of the received lines."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    lines = spark.readStream.schema(SCHEMAS["invoice_contains"]).parquet(scratch)
+    plan = judged_line_stream(Tables(spark, None, empty), lines)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("StreamingRelation") == 1
+    assert "pmod(" in plan
+
+
 @pytest.mark.parametrize("query", [stock_guard.guard_sale_lines])
 def test_lines_are_looked_up_once(spark, query):
     """What follows reads the written lines, not invoices and registers again."""
