@@ -51,6 +51,13 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     assert all("REPARTITION_BY_NUM" in found._jdf.queryExecution().toString() for _, found in pieces)
 
 
+def test_joined_lines_keep_their_tasks(spark, partitions):
+    """A join would shuffle them again if they had fewer tasks than the session's shuffles."""
+    partitions(40)
+    lines = spark.range(30).selectExpr("id AS invoice_id", "id % 7 AS product_id", "1L AS quantity")
+    assert dealing.dealt_by(lines, "invoice_id").rdd.getNumPartitions() == 40
+
+
 def test_streamed_pairs_share_one_state_in_groups(spark, scratch):
     """Neither a call for every pair, nor a second record of the received lines."""
     empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
