@@ -66,6 +66,16 @@ def sale_lines_by(t: Tables, group_cols: list[str]) -> DataFrame:
     return priced.withColumn("value", money_product(F.col("price"), F.col("quantity")))
 
 
+def priced_lines(t: Tables) -> DataFrame:
+    """Lines of known products with their ``price``, exact copies once, dealt by invoice.
+
+    Only the products of a task are held in memory for the join, and lines pass by
+    unsorted: a product on a tenth of all lines takes no more than any other."""
+    prices = products(t, "price").withColumnRenamed("id", "product_id").hint("shuffle_hash")
+    lines = t["invoice_contains"]
+    return dealt_by(lines.join(prices, "product_id"), "invoice_id", beside=lines).distinct()
+
+
 def register_stores(t: Tables) -> DataFrame:
     """cash_register_id -> store_id, location for registers of existing stores."""
     regs = t["cash_register"].select(F.col("id").alias("cash_register_id"), "store_id").dropDuplicates(["cash_register_id"])
@@ -256,8 +266,7 @@ def customer_order_counts(t: Tables) -> DataFrame:
 
 
 def invoice_totals(t: Tables) -> DataFrame:
-    lines = distinct_lines(t).join(products(t, "price").withColumnRenamed("id", "product_id"), "product_id")
-    per_invoice = lines.groupBy("invoice_id").agg(
+    per_invoice = priced_lines(t).groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("lines"),
         poisoned_sum(money_product(F.col("price"), F.col("quantity"))).alias("total"),
     )

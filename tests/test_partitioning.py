@@ -1,6 +1,7 @@
 """Results do not depend on how the work is partitioned."""
 
 import os
+import re
 
 import pytest
 
@@ -51,6 +52,19 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     assert all("REPARTITION_BY_NUM" in found._jdf.queryExecution().toString() for _, found in pieces)
 
 
+PRICED_REPORTS = [reports.invoice_totals]
+
+
+@pytest.mark.parametrize("report", PRICED_REPORTS)
+def test_lines_get_their_price_unsorted_in_tasks_of_bounded_rows(spark, monkeypatch, report):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    lines = spark.range(3000).selectExpr("id AS invoice_id", "id % 7 AS product_id", "1L AS quantity")
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    plan = report(Tables(spark, None, empty | {"invoice_contains": lines}))._jdf.queryExecution().toString()
+    assert "ShuffledHashJoin [product_id" in plan
+    assert re.search(r"hashpartitioning\(invoice_id#\d+L, 30\), REPARTITION_BY_NUM", plan)
+
+
 def test_joined_lines_keep_their_tasks(spark, partitions):
     """A join would shuffle them again if they had fewer tasks than the session's shuffles."""
     partitions(40)
