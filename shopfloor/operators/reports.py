@@ -277,14 +277,13 @@ def invoice_totals(t: Tables) -> DataFrame:
 def register_sales_summary(t: Tables) -> DataFrame:
     sales = sale_invoices(t, "cash_register_id").withColumnRenamed("id", "invoice_id")
     regs = t["cash_register"].select(F.col("id").alias("cash_register_id"), "store_id")
-    lines = distinct_lines(t).join(products(t, "price").withColumnRenamed("id", "product_id"), "product_id")
-    per_invoice = lines.groupBy("invoice_id").agg(
+    per_invoice = priced_lines(t).groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(money_product(F.col("price"), F.col("quantity"))).alias("v"),
     )
     return (
-        sales.join(regs, "cash_register_id")
-        .join(per_invoice, "invoice_id", "left")
+        dealt_by(sales.join(per_invoice, "invoice_id", "left"), "cash_register_id", beside=t["invoice_contains"])
+        .join(regs, "cash_register_id")
         .groupBy("cash_register_id", "store_id")
         .agg(
             F.count_distinct("invoice_id").alias("sales"),
