@@ -323,15 +323,10 @@ def daily_store_sales(t: Tables) -> DataFrame:
     # (register, date), and only then the small join to stores.  A NULL or
     # malformed date is just another grouping value.
     sales = sale_invoices(t, "cash_register_id", "date").withColumnRenamed("id", "invoice_id")
-    priced = (
-        distinct_lines(t)
-        .join(sales, "invoice_id")
-        .join(products(t, "price").withColumnRenamed("id", "product_id"), "product_id")
-    )
-    per_invoice = priced.groupBy("invoice_id", "cash_register_id", "date").agg(
+    per_invoice = priced_lines(t).join(sales, "invoice_id").groupBy("invoice_id", "cash_register_id", "date").agg(
         F.sum(money_product(F.col("price"), F.col("quantity"))).alias("v")
     )
-    per_register_day = per_invoice.groupBy("cash_register_id", "date").agg(
+    per_register_day = dealt_by(per_invoice, "cash_register_id", beside=t["invoice_contains"]).groupBy("cash_register_id", "date").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("v").alias("v")
     )
     return (
