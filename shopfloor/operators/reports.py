@@ -6,12 +6,11 @@ Conventions shared by every report:
   keyed dimension tables ``dropDuplicates([key])`` is used, which leaves the
   rows hash-partitioned on the key the following join needs, so the
   de-duplication costs no extra shuffle.
-* Sale revenue is ``price * quantity`` at today's price.  Lines are first
-  summed per (register, product) so the product join sees one row per pair
-  instead of one per line; ``price * sum(quantity)`` equals the sum of
-  ``price * quantity`` with NULL terms skipped.
+* Sale revenue is ``price * quantity`` at today's price.  Lines get their price
+  first (:func:`priced_lines`) and are then dealt by invoice, so all that follows
+  per invoice needs no further shuffle of the lines.
 * No broadcast is forced: adaptive execution broadcasts a side only when its
-  measured size is below the threshold and otherwise keeps a sort-merge join,
+  measured size is below the threshold and otherwise shuffles both,
   splitting skewed partitions (the flagship store, the carrier bag).
 """
 
@@ -50,22 +49,6 @@ def sale_invoices(t: Tables, *cols: str) -> DataFrame:
     return t["invoice"].filter(F.col("type") == "sale").select(*wanted).dropDuplicates(["id"])
 
 
-def sale_lines_by(t: Tables, group_cols: list[str]) -> DataFrame:
-    """Sale lines joined to their invoice and product, summed per
-    ``group_cols`` + product: columns group_cols, product_id, quantity (sum,
-    NULL when all NULL), lines, invoices, value (NULL terms skipped)."""
-    inv_cols = [c for c in group_cols if c != "product_id"]
-    lines = distinct_lines(t).join(
-        sale_invoices(t, *inv_cols).withColumnRenamed("id", "invoice_id"), "invoice_id"
-    )
-    per_pair = lines.groupBy(*inv_cols, "product_id").agg(
-        F.sum("quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("lines"),
-    )
-    priced = per_pair.join(products(t, "price").withColumnRenamed("id", "product_id"), "product_id")
-    return priced.withColumn("value", money_product(F.col("price"), F.col("quantity")))
-
-
 def priced_lines(t: Tables) -> DataFrame:
     """Lines of known products with their ``price``, exact copies once, dealt by invoice.
 
@@ -165,7 +148,10 @@ def approx_inventory_by_name_prefix(t: Tables, prefix: str = "Laptop", rsd: floa
 
 def store_sales(t: Tables) -> DataFrame:
     """store_id, location, total_sales for stores reached by a sale line."""
-    per_register = sale_lines_by(t, ["cash_register_id"]).groupBy("cash_register_id").agg(F.sum("value").alias("value"))
+    sales = sale_invoices(t, "cash_register_id").withColumnRenamed("id", "invoice_id")
+    per_register = priced_lines(t).join(sales, "invoice_id").groupBy("cash_register_id").agg(
+        F.sum(money_product(F.col("price"), F.col("quantity"))).alias("value")
+    )
     return (
         per_register.join(register_stores(t), "cash_register_id")
         .groupBy("store_id", "location")

@@ -52,7 +52,7 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     assert all("REPARTITION_BY_NUM" in found._jdf.queryExecution().toString() for _, found in pieces)
 
 
-PRICED_REPORTS = [reports.invoice_totals, reports.register_sales_summary, reports.daily_store_sales]
+PRICED_REPORTS = [reports.invoice_totals, reports.daily_store_sales, reports.register_sales_summary, reports.location_sales]
 
 
 @pytest.mark.parametrize("report", PRICED_REPORTS)
