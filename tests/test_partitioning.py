@@ -7,7 +7,7 @@ import pytest
 
 from shopfloor import jobs
 from shopfloor.functions import partitions as dealing
-from shopfloor.operators import integrity, reports, stock_guard
+from shopfloor.operators import baskets, integrity, reports, stock_guard
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import Tables
 from shopfloor.streaming.sale_lines import judged_line_stream
@@ -88,3 +88,11 @@ def test_lines_are_looked_up_once(spark, query):
     lines = spark.range(20).selectExpr("id AS invoice_id", "id % 7 AS product_id", "1L AS quantity")
     plan = query(Tables(spark, None, empty | {"invoice_contains": lines}))._jdf.queryExecution().toString()
     assert "cash_register_id" not in plan
+
+
+def test_pairs_are_counted_from_lines_gathered_once(spark):
+    """Neither are lines shuffled again to be paired, nor looked up again to be counted."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    lines = spark.range(20).selectExpr("id AS invoice_id", "id % 7 AS product_id", "1L AS quantity")
+    plan = baskets.products_bought_together(Tables(spark, None, empty | {"invoice_contains": lines}))._jdf.queryExecution().toString()
+    assert "quantity" not in plan
